@@ -15,7 +15,9 @@ EVENT_TYPES = ("new", "upgrade", "reactivation", "downgrade", "churn")
 POSITIVE_TYPES = ("new", "upgrade", "reactivation")
 NEGATIVE_TYPES = ("downgrade", "churn")
 
-_ZERO = F.lit(0).cast("decimal(18,2)")
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def _col(c: Column | str) -> Column:
@@ -24,22 +26,22 @@ def _col(c: Column | str) -> Column:
 
 def new_amount(event_type: Column | str = "event_type", delta: Column | str = "delta_mrr") -> Column:
     t, d = _col(event_type), _col(delta)
-    return F.when((t == "new") & (d > 0), d).otherwise(_ZERO)
+    return F.when((t == "new") & (d > 0), d).otherwise(_zero())
 
 
 def expansion_amount(event_type: Column | str = "event_type", delta: Column | str = "delta_mrr") -> Column:
     t, d = _col(event_type), _col(delta)
-    return F.when(t.isin("upgrade", "reactivation") & (d > 0), d).otherwise(_ZERO)
+    return F.when(t.isin("upgrade", "reactivation") & (d > 0), d).otherwise(_zero())
 
 
 def contraction_amount(event_type: Column | str = "event_type", delta: Column | str = "delta_mrr") -> Column:
     t, d = _col(event_type), _col(delta)
-    return F.when((t == "downgrade") & (d < 0), -d).otherwise(_ZERO)
+    return F.when((t == "downgrade") & (d < 0), -d).otherwise(_zero())
 
 
 def churn_amount(event_type: Column | str = "event_type", delta: Column | str = "delta_mrr") -> Column:
     t, d = _col(event_type), _col(delta)
-    return F.when((t == "churn") & (d < 0), -d).otherwise(_ZERO)
+    return F.when((t == "churn") & (d < 0), -d).otherwise(_zero())
 
 
 def net_movement(event_type: Column | str = "event_type", delta: Column | str = "delta_mrr") -> Column:

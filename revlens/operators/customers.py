@@ -275,7 +275,7 @@ def active_spells(subscriptions: DataFrame) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy("start_date")
     reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = per_day.withColumn(
-        "__new", F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), 1).otherwise(0)
+        "__new", F.when(reach.isNull() | (F.datediff(F.col("start_date"), reach) > 1), 1).otherwise(0)
     )
     numbered = flagged.withColumn("spell_no", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     spells = numbered.groupBy("customer_id", "spell_no").agg(

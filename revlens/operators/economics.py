@@ -96,6 +96,13 @@ def customer_profile(customers: DataFrame) -> DataFrame:
     return customer_cohorts(customers).join(attrs, "customer_id", "left")
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Equi-join on ``cols`` where NULL matches NULL (a NULL channel is a group of its own)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(r[f"__r_{c}"]) for c in cols]
+    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
+
+
 def _payback(customer_monthly: DataFrame, profile: DataFrame, as_of: dt.date | str,
              gross_margin: float, keys: list[str]) -> DataFrame:
     """Cumulative cohort margin by age and the first age at which it covers the cohort's CAC."""
@@ -122,12 +129,12 @@ def _payback(customer_monthly: DataFrame, profile: DataFrame, as_of: dt.date | s
     )
     key_cols = [*keys, "cohort_month"]
     w = Window.partitionBy(*key_cols).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    cum = grid.join(revenue, [*key_cols, "month_start"], "left").select(
+    cum = _join_on(grid, revenue, [*key_cols, "month_start"], "left").select(
         *key_cols,
         "month_start",
         (F.sum(F.coalesce("mrr", F.lit(0))).over(w).cast("double") * gm).alias("margin"),
     )
-    reached = cum.join(cohorts.select(*key_cols, "cohort_cac"), key_cols, "inner").groupBy(*key_cols).agg(
+    reached = _join_on(cum, cohorts.select(*key_cols, "cohort_cac"), key_cols, "inner").groupBy(*key_cols).agg(
         F.min(
             F.when(
                 F.col("margin") >= F.col("cohort_cac").cast("double"),
@@ -136,7 +143,7 @@ def _payback(customer_monthly: DataFrame, profile: DataFrame, as_of: dt.date | s
         ).alias("payback_months"),
         F.max_by("margin", "month_start").alias("realized_margin"),
     )
-    out = cohorts.join(reached, key_cols, "left")
+    out = _join_on(cohorts, reached, key_cols, "left")
     return out.select(
         *key_cols,
         F.col("customers").cast("bigint").alias("customers"),
