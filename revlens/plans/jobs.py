@@ -19,7 +19,7 @@ from revlens.operators import customers as customer_ops
 from revlens.operators import economics, quality
 from revlens.operators import events as event_ops
 from revlens.plans.model import RevenueModel
-from revlens.sources import tables
+from revlens.sources import landing, tables, workbooks
 
 AsOf = dt.date | str | None
 
@@ -274,3 +274,69 @@ def customer_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return quality.customer_conflicts(tables.load_customers(spark, location))
+
+
+# workbook ingest
+def workbook_files(spark: SparkSession, location: str) -> DataFrame:
+    """The exported workbook files (path, content, ...), spread over tasks by path.
+
+    Workbooks are decoded in Python, one per row; hashing them over the
+    cluster's default parallelism keeps one large input split from
+    serialising the decode.
+    """
+    files = tables.read_table(spark, location, "workbook_files")
+    return files.repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
+    return workbooks.read_workbooks(workbook_files(spark, location))
+
+
+def drop_empty_sheets(spark: SparkSession, location: str) -> DataFrame:
+    return workbooks.drop_empty_sheets(workbooks.decode_workbooks(workbook_files(spark, location)))
+
+
+def normalize_columns(spark: SparkSession, location: str) -> DataFrame:
+    return workbooks.normalize_columns(workbooks.decode_workbooks(workbook_files(spark, location)))
+
+
+def table_names(spark: SparkSession, location: str, rename: dict[str, str] | None = None) -> DataFrame:
+    return workbooks.table_names(workbooks.decode_workbooks(workbook_files(spark, location)), rename)
+
+
+def coerce_dates(spark: SparkSession, location: str, rename: dict[str, str] | None = None) -> DataFrame:
+    return workbooks.coerce_dates(workbooks.decode_workbooks(workbook_files(spark, location)), rename)
+
+
+def narrow_types(spark: SparkSession, location: str, rename: dict[str, str] | None = None) -> DataFrame:
+    return workbooks.narrow_types(workbooks.decode_workbooks(workbook_files(spark, location)), rename)
+
+
+def workbook_landing(
+    spark: SparkSession,
+    location: str,
+    schema: str = "raw",
+    rename: dict[str, str] | None = None,
+    mode: str = "overwrite",
+) -> DataFrame:
+    """Land every non-empty sheet as catalog table ``<schema>.<table>``; returns the per-table report."""
+    return landing.land_tables(spark, workbook_files(spark, location), schema, rename, mode)
+
+
+# An in-process Derby database: it needs no server and lives as long as the JVM.
+IN_PROCESS_DATABASE = "jdbc:derby:memory:revlens;create=true"
+
+
+def jdbc_landing(
+    spark: SparkSession,
+    location: str,
+    url: str = IN_PROCESS_DATABASE,
+    properties: dict[str, str] | None = None,
+    schema: str = "raw",
+    rename: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+) -> DataFrame:
+    """Write the landed workbook tables to a database over JDBC; returns the per-table report."""
+    return landing.write_jdbc(
+        spark, workbook_files(spark, location), url, properties, schema, rename, "overwrite", batch_size
+    )
