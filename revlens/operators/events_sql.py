@@ -80,3 +80,19 @@ union all
 select subscription_id, customer_id, end_date + 1, 'churn', (-price_mrr)::decimal(18,2)
 from linked
 where end_date is not null and (next_id is null or end_date + 1 < next_start)"""
+
+# Monthly movement totals over distinct events, every month of event_date (no spine).
+STREAM_MRR_CHANGE = """
+with e as (
+    select * from (select *, row_number() over (partition by event_id) as rn from mrr_events) where rn = 1
+)
+select date_trunc('month', event_date)::date as month_start,
+       sum(case when event_type = 'new' and delta_mrr > 0 then delta_mrr else 0 end)::decimal(38,2) as new_mrr,
+       sum(case when event_type in ('upgrade', 'reactivation') and delta_mrr > 0 then delta_mrr else 0 end)
+           ::decimal(38,2) as expansion_mrr,
+       sum(case when event_type = 'downgrade' and delta_mrr < 0 then -delta_mrr else 0 end)::decimal(38,2)
+           as contraction_mrr,
+       sum(case when event_type = 'churn' and delta_mrr < 0 then -delta_mrr else 0 end)::decimal(38,2) as churn_mrr
+from e
+where event_date is not null
+group by 1"""

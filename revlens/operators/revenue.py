@@ -221,3 +221,36 @@ def arr_revenue_bridge(spine: DataFrame, arr_df: DataFrame, arr_change_df: DataF
         "churn_arr",
         F.col("arr").alias("end_arr"),
     )
+
+
+def mrr_extension_month(
+    subscriptions: DataFrame,
+    customers: DataFrame,
+    month: dt.date,
+    as_of: dt.date | str,
+    hot_rows: int = 1_000_000,
+) -> DataFrame:
+    """The :func:`mrr_extension` rows of one month, without expanding other months.
+
+    The activity test on the month's last day is a plain filter on
+    ``start_date`` and ``end_date``, so it reaches the Parquet scan. A month
+    after the as-of month has no rows.
+    """
+    first = F.lit(month.replace(day=1))
+    end = F.last_day(first)
+    active = subscriptions.where(
+        (F.col("start_date") <= end)
+        & (F.col("end_date").isNull() | (F.col("end_date") >= end))
+        & (first <= as_of_month(as_of))
+    )
+    joined = hot_key_join(active, customer_attributes(customers), "customer_id", "left", min_rows=hot_rows)
+    return joined.select(
+        first.alias("month_start"),
+        end.alias("month_end"),
+        "subscription_id",
+        "customer_id",
+        "segment",
+        "acquisition_channel",
+        "plan",
+        "price_mrr",
+    )

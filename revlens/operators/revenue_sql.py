@@ -133,3 +133,7 @@ select date_trunc('month', end_date + 1)::date as drop_month,
 from subscriptions
 where end_date > (select as_of from params) and start_date <= end_date
 group by 1"""
+
+# The subscription-month rows of the as-of month (the default month a monthly close appends).
+SNAPSHOT_MONTH = "with " + EXT_CTES + """
+select * from ext where month_start = date_trunc('month', (select as_of from params))::date"""

@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import customers as customer_ops
 from revlens.operators import economics, quality
 from revlens.operators import events as event_ops
+from revlens import session
+from revlens.plans import publish
 from revlens.plans.model import RevenueModel
 from revlens.sources import landing, tables, workbooks
+from revlens.streaming import events as event_stream
 
 AsOf = dt.date | str | None
 
@@ -256,16 +259,36 @@ def mrr_events_dedup(spark: SparkSession, location: str) -> DataFrame:
 
 
 # data quality
-def customers_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return quality.customers_quarantine(tables.load_customers(spark, location))
+def customers_quarantine(
+    spark: SparkSession, location: str, clean_table: str | None = "clean.customers"
+) -> DataFrame:
+    """Customer rows set aside with reasons; also replaces ``clean_table`` with the rows that pass."""
+    customers = tables.load_customers(spark, location)
+    if clean_table:
+        publish.write_table(spark, quality.clean_customers(customers), clean_table)
+    return quality.customers_quarantine(customers)
 
 
-def subscriptions_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return quality.subscriptions_quarantine(tables.load_subscriptions(spark, location), tables.load_customers(spark, location))
+def subscriptions_quarantine(
+    spark: SparkSession, location: str, clean_table: str | None = "clean.subscriptions"
+) -> DataFrame:
+    """Subscription rows set aside with reasons; also replaces ``clean_table`` with the rows that pass."""
+    subscriptions = tables.load_subscriptions(spark, location)
+    customers = tables.load_customers(spark, location)
+    if clean_table:
+        publish.write_table(spark, quality.clean_subscriptions(subscriptions, customers), clean_table)
+    return quality.subscriptions_quarantine(subscriptions, customers)
 
 
-def mrr_events_quarantine(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
-    return revenue_model(spark, location, as_of).mrr_events_quarantine()
+def mrr_events_quarantine(
+    spark: SparkSession, location: str, as_of: AsOf = None, clean_table: str | None = "clean.mrr_events"
+) -> DataFrame:
+    """MRR events set aside with reasons; also replaces ``clean_table`` with one row per passing event."""
+    model = revenue_model(spark, location, as_of)
+    if clean_table:
+        clean = quality.clean_mrr_events(model.events, model.customers, model.subscriptions, model.as_of)
+        publish.write_table(spark, clean, clean_table)
+    return model.mrr_events_quarantine()
 
 
 def customer_dimension(spark: SparkSession, location: str) -> DataFrame:
@@ -340,3 +363,67 @@ def jdbc_landing(
     return landing.write_jdbc(
         spark, workbook_files(spark, location), url, properties, schema, rename, "overwrite", batch_size
     )
+
+
+# publishing
+def metric_publish(
+    spark: SparkSession,
+    location: str,
+    as_of: AsOf = None,
+    gross_margin: float = 0.80,
+    materialize: bool = False,
+    schema: str = "stg",
+) -> DataFrame:
+    """Publish the fifteen metric results by name (views, or tables in ``schema``); returns (name, rows)."""
+    model = revenue_model(spark, location, as_of, gross_margin=gross_margin).persist_core()
+    try:
+        return publish.publish_metrics(model, materialize=materialize, schema=schema)
+    finally:
+        model.customer_months.unpersist()
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    location: str,
+    as_of: AsOf = None,
+    gross_margin: float = 0.80,
+    nrr_threshold: float = 1.0,
+    payback_threshold: float = 8.0,
+    schema: str = "reports",
+) -> DataFrame:
+    """Write the four dashboard tables into ``schema``; returns (name, rows)."""
+    model = revenue_model(spark, location, as_of, gross_margin=gross_margin)
+    return publish.refresh_dashboard(model, schema, nrr_threshold, payback_threshold)
+
+
+def snapshot_month_append(
+    spark: SparkSession,
+    location: str,
+    as_of: AsOf = None,
+    close_month: dt.date | str | None = None,
+    table: str = "stg.mrr_extension_snapshot",
+) -> DataFrame:
+    """Add or replace one month (default: the as-of month) of the subscription-month snapshot table."""
+    model = revenue_model(spark, location, as_of, events=False)
+    return publish.append_snapshot_month(model, close_month or model.as_of, table)
+
+
+# streaming
+def mrr_event_stream_landing(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
+    """Land the MRR event feed as a stream (available data, then stop) and return the landed events."""
+    base = run_dir or session.work_dir(spark, "mrr_event_stream_landing")
+    query = event_stream.land_event_stream(
+        spark, location, f"{base}/events", f"{base}/checkpoint", file_pattern="mrr_events.parquet"
+    )
+    query.awaitTermination()
+    return event_stream.landed_events(spark, f"{base}/events")
+
+
+def stream_mrr_change(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
+    """Keep monthly movement totals from the event feed as a stream (available data, then stop)."""
+    base = run_dir or session.work_dir(spark, "stream_mrr_change")
+    query = event_stream.stream_movement_totals(
+        spark, location, f"{base}/totals", f"{base}/checkpoint", file_pattern="mrr_events.parquet"
+    )
+    query.awaitTermination()
+    return event_stream.movement_totals(spark, f"{base}/totals")

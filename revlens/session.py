@@ -8,6 +8,8 @@ unset, so a cluster's own configuration wins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -38,3 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    Falls back to the warehouse folder when the cluster names no checkpoint
+    folder. Each call returns a new folder, so runs never share state.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/revlens-runs/{job}/{uuid.uuid4().hex}"
