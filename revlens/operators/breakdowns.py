@@ -8,40 +8,43 @@ month and no account can overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.money import money, ratio
 from revlens.functions.movements import movement_sums
-
-
-def _dimension_months(months: DataFrame, customers: DataFrame, dim: str) -> DataFrame:
-    """Per-customer month revenue paired with each matching customers row's ``dim`` (NULL when none)."""
-    attrs = customers.where(F.col("customer_id").isNotNull()).select("customer_id", dim)
-    return months.join(attrs, "customer_id", "left")
+from revlens.operators import intervals
 
 
 def kpi_by(
     spine: DataFrame,
-    months: DataFrame,
+    customer_steps: DataFrame,
+    customer_spans: DataFrame,
     customers: DataFrame,
     dim: str,
     arr_name: str,
     arpu_name: str,
+    last_month: Column,
 ) -> DataFrame:
     """ARR, ARPU, signups and CAC per spine month and value of ``dim``, joined as the reference does.
 
-    ``months`` is per-customer month revenue (``mrr`` per month and customer
-    id). Rows exist for each ``dim`` value with active revenue in the month,
-    NULL being one value; a month without revenue gives one row with NULL
-    ``dim``. ARPU is NULL for the NULL value. Signups attach only on equal
-    month and equal non-NULL value (else 0, 0 and NULL), so signups in a
-    group with no revenue that month are not shown.
+    Rows exist for each ``dim`` value with active revenue in the month, NULL
+    being one value (customers without a row, or rows without a value); a
+    month without revenue gives one row with NULL ``dim``. ARPU is NULL for
+    the NULL value. Signups attach only on equal month and equal non-NULL
+    value (else 0, 0 and NULL), so signups in a group with no revenue that
+    month are not shown.
+
+    Revenue per value comes from per-customer revenue steps paired with each
+    customers row; distinct customers from merged customer spans paired with
+    the customer's distinct values. Neither expands periods into months.
     """
-    revenue = (
-        _dimension_months(months, customers, dim)
-        .groupBy("month_start", dim)
-        .agg(F.sum("mrr").alias("dim_mrr"), F.count_distinct("customer_id").alias("dim_customers"))
+    attrs = customers.where(F.col("customer_id").isNotNull()).select("customer_id", dim)
+    revenue = intervals.month_totals(customer_steps.join(attrs, "customer_id", "left"), [dim], last_month)
+    owners = customer_spans.join(attrs.where(F.col(dim).isNotNull()).distinct(), "customer_id", "inner")
+    counts = intervals.distinct_counts(owners, [dim], last_month, "dim_customers")
+    by_dim = revenue.join(counts, [dim, "month_start"], "left").select(
+        "month_start", dim, F.col("mrr").alias("dim_mrr"), F.coalesce("dim_customers", F.lit(0)).alias("dim_customers")
     )
     signups = (
         customers.where(F.col("signup_date").isNotNull() & F.col(dim).isNotNull())
@@ -51,7 +54,7 @@ def kpi_by(
     )
     zero = F.lit(0).cast("decimal(38,2)")
     return (
-        spine.join(revenue, "month_start", "left")
+        spine.join(by_dim, "month_start", "left")
         .join(signups, ["month_start", dim], "left")
         .select(
             "month_start",
@@ -65,38 +68,45 @@ def kpi_by(
     )
 
 
-def segment_kpi(spine: DataFrame, months: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_kpi(spine, customer_steps, customer_spans, customers, last_month) -> DataFrame:
     """:func:`kpi_by` over ``segment``: segment_arr, segment_arpu, new_customers, total_cac, cac_per_customer."""
-    return kpi_by(spine, months, customers, "segment", "segment_arr", "segment_arpu")
+    return kpi_by(spine, customer_steps, customer_spans, customers, "segment", "segment_arr", "segment_arpu", last_month)
 
 
-def channel_kpi(spine: DataFrame, months: DataFrame, customers: DataFrame) -> DataFrame:
+def channel_kpi(spine, customer_steps, customer_spans, customers, last_month) -> DataFrame:
     """:func:`kpi_by` over ``acquisition_channel``: ch_arr, ch_arpu, new_customers, total_cac, cac_per_customer."""
-    return kpi_by(spine, months, customers, "acquisition_channel", "ch_arr", "ch_arpu")
+    return kpi_by(
+        spine, customer_steps, customer_spans, customers, "acquisition_channel", "ch_arr", "ch_arpu", last_month
+    )
 
 
-def plan_kpi(plan_months: DataFrame, copies: DataFrame) -> DataFrame:
+def plan_kpi(bounds: DataFrame, copies: DataFrame, last_month: Column) -> DataFrame:
     """MRR, ARR, distinct customers and ARPU per month and plan over the subscription-month rows.
 
-    ``plan_months`` is revenue per month, customer id and plan; ``copies``
-    scales it by the number of customers rows, as the subscription-month rows
-    are. Months without active rows have no row. Plan ARR sums to the month's
-    ARR.
+    ``bounds`` are the subscription periods with their active months.
+    Revenue is scaled by the number of customers rows, as the
+    subscription-month rows are. Months without active rows have no row.
+    Plan ARR sums to the month's ARR.
     """
-    scaled = plan_months.join(copies, "customer_id", "left").withColumn(
-        "ext_mrr", F.col("mrr") * F.coalesce(F.col("copies"), F.lit(1))
+    plan_steps = intervals.steps(bounds, ["customer_id", "plan"], intervals.revenue_measures())
+    weighted = plan_steps.join(copies, "customer_id", "left").withColumn(
+        "w", F.coalesce(F.col("copies"), F.lit(1)).cast("bigint")
     )
+    revenue = intervals.month_totals(weighted, ["plan"], last_month, weight=F.col("w"))
+    spans = intervals.merged_spans(bounds.where(F.col("customer_id").isNotNull()), ["customer_id", "plan"])
+    counts = intervals.distinct_counts(spans, ["plan"], last_month, "plan_customers")
+    counts = counts.withColumnRenamed("plan", "__plan").withColumnRenamed("month_start", "__month")
+    on = revenue["plan"].eqNullSafe(counts["__plan"]) & (revenue["month_start"] == counts["__month"])
     return (
-        scaled.groupBy("month_start", "plan")
-        .agg(money(F.sum("ext_mrr")).alias("plan_mrr"), F.count("customer_id").alias("plan_customers"))
+        revenue.join(counts, on, "left")
         .select(
             "month_start",
             "plan",
-            "plan_mrr",
-            money(F.col("plan_mrr") * 12).alias("plan_arr"),
-            F.col("plan_customers").cast("bigint").alias("plan_customers"),
-            ratio("plan_mrr", "plan_customers").alias("plan_arpu"),
+            F.col("mrr").alias("plan_mrr"),
+            money(F.col("mrr") * 12).alias("plan_arr"),
+            F.coalesce("plan_customers", F.lit(0)).cast("bigint").alias("plan_customers"),
         )
+        .withColumn("plan_arpu", ratio("plan_mrr", "plan_customers"))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import months_between_whole
 from revlens.functions.money import money, ratio
 from revlens.functions.movements import movement_sums
+from revlens.operators import intervals
 from revlens.operators.calendar import as_of_month
 
 
@@ -52,27 +53,23 @@ def rates_from_opening(opened: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_pairs(months_with_copies: DataFrame, customers: DataFrame, extra: list[str]) -> DataFrame:
-    """Pairs of (subscription-month revenue, customers row) by signup cohort.
+def _cohort_table(weighted: DataFrame, customers: DataFrame, keys: list[str], last_month) -> DataFrame:
+    """Cohort revenue by age from per-customer revenue steps paired with every customers row.
 
-    ``months_with_copies`` already holds each customer's month revenue
-    multiplied by its number of customers rows (the subscription-month rows);
-    pairing with every customers row again reproduces the reference's second
-    join. NULL and unknown ids drop out, as do months before the cohort.
+    ``weighted`` holds each customer's revenue steps and ``w``, its number of
+    customers rows (the multiplicity of the subscription-month rows); pairing
+    each step with every customers row again reproduces the reference's
+    second join. NULL and unknown ids drop out, as do months before the
+    cohort.
     """
     cust = customers.where(F.col("signup_date").isNotNull() & F.col("customer_id").isNotNull()).select(
-        "customer_id", F.trunc("signup_date", "month").alias("cohort_month"), *extra
+        "customer_id", F.trunc("signup_date", "month").alias("cohort_month"), *keys
     )
-    return (
-        months_with_copies.where(F.col("customer_id").isNotNull())
-        .select("month_start", "customer_id", "ext_mrr")
-        .join(cust, "customer_id", "inner")
-        .where(F.col("month_start") >= F.col("cohort_month"))
+    paired = weighted.join(cust, "customer_id", "inner")
+    totals = intervals.month_totals(paired, [*keys, "cohort_month"], last_month, weight=F.col("w"))
+    grouped = totals.where(F.col("month_start") >= F.col("cohort_month")).select(
+        *keys, "cohort_month", "month_start", F.col("mrr").alias("cohort_mrr")
     )
-
-
-def _cohort_table(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = pairs.groupBy(*keys, "cohort_month", "month_start").agg(money(F.sum("ext_mrr")).alias("cohort_mrr"))
     age = months_between_whole(F.col("month_start"), F.col("cohort_month"))
     w = Window.partitionBy(*keys, "cohort_month")
     with_age = grouped.withColumn("months_since_signup", age)
@@ -89,7 +86,7 @@ def _cohort_table(pairs: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def retention_cohorts(months_with_copies: DataFrame, customers: DataFrame) -> DataFrame:
+def retention_cohorts(weighted: DataFrame, customers: DataFrame, last_month) -> DataFrame:
     """MRR of each signup-month cohort by months since signup, relative to its signup month.
 
     ``beg_cohort_mrr`` is the cohort's MRR at age 0 (NULL when it had none),
@@ -97,16 +94,14 @@ def retention_cohorts(months_with_copies: DataFrame, customers: DataFrame) -> Da
     base). Customers who start paying after their signup month add to later
     ages only, so retention can exceed 1.
     """
-    pairs = _cohort_pairs(months_with_copies, customers, [])
-    return _cohort_table(pairs, []).select(
+    return _cohort_table(weighted, customers, [], last_month).select(
         "cohort_month", "months_since_signup", "cohort_mrr", "beg_cohort_mrr", "retention_rate"
     )
 
 
-def segment_retention_cohorts(months_with_copies: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_retention_cohorts(weighted: DataFrame, customers: DataFrame, last_month) -> DataFrame:
     """:func:`retention_cohorts` split by the paired customers row's segment (exact text, NULL a value)."""
-    pairs = _cohort_pairs(months_with_copies, customers, ["segment"])
-    return _cohort_table(pairs, ["segment"]).select(
+    return _cohort_table(weighted, customers, ["segment"], last_month).select(
         "segment", "cohort_month", "months_since_signup", "cohort_mrr", "beg_cohort_mrr", "retention_rate"
     )
 

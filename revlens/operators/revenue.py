@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import active_month_range
 from revlens.functions.money import money
 from revlens.functions.movements import movement_sums
+from revlens.operators import intervals
 from revlens.operators.calendar import as_of_month
 from revlens.operators.skew import hot_key_join
 
@@ -149,11 +150,29 @@ def with_copies(months: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(months_with_copies: DataFrame) -> DataFrame:
-    """Per month with any active row: ``mrr`` (exact) and ``active_customers`` (distinct non-NULL ids)."""
-    return months_with_copies.groupBy("month_start").agg(
-        money(F.sum("ext_mrr")).alias("mrr"),
-        F.count("customer_id").alias("active_customers"),
+def weighted_steps(customer_steps: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per-customer revenue steps with ``w``: the customer's number of customers rows (1 when none).
+
+    Weighting by ``w`` reproduces the reference's join of subscriptions to
+    every matching customers row without joining row-level data.
+    """
+    return customer_steps.join(copies, "customer_id", "left").withColumn(
+        "w", F.coalesce(F.col("copies"), F.lit(1)).cast("bigint")
+    )
+
+
+def monthly_revenue(weighted: DataFrame, customer_spans: DataFrame, last_month) -> DataFrame:
+    """Per month with any active row: ``mrr`` (exact) and ``active_customers`` (distinct non-NULL ids).
+
+    Built from revenue steps and merged customer spans
+    (:mod:`revlens.operators.intervals`), never from subscription-months.
+    """
+    totals = intervals.month_totals(weighted, [], last_month, weight=F.col("w"))
+    active = intervals.distinct_counts(customer_spans, [], last_month, "active_customers")
+    return totals.join(active, "month_start", "left").select(
+        "month_start",
+        "mrr",
+        F.coalesce(F.col("active_customers"), F.lit(0)).cast("bigint").alias("active_customers"),
     )
 
 

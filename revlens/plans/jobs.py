@@ -379,7 +379,7 @@ def metric_publish(
     try:
         return publish.publish_metrics(model, materialize=materialize, schema=schema)
     finally:
-        model.customer_months.unpersist()
+        model.release_core()
 
 
 def dashboard_refresh(

@@ -4,8 +4,10 @@
 every metric as a lazily built ``DataFrame``. Shared intermediates (the
 spine, per-customer month revenue, monthly totals) are built once per model,
 so asking for several metrics composes one plan per result over the same
-sub-plans. Call :meth:`RevenueModel.persist_core` to keep the per-customer
-month table in memory when many results are computed from one model.
+sub-plans. Monthly metrics come from revenue steps and customer spans
+(:mod:`revlens.operators.intervals`); only customer-level analytics expand
+periods into subscription-months. Call :meth:`RevenueModel.persist_core` to
+keep the steps when many results are computed from one model.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import breakdowns, calendar, customers as cust, economics, events as ev
-from revlens.operators import quality, reports, retention, revenue
+from revlens.operators import intervals, quality, reports, retention, revenue
 
 
 class RevenueModel:
@@ -75,18 +77,40 @@ class RevenueModel:
         return revenue.customer_copies(self.customers)
 
     @cached_property
-    def months_with_copies(self) -> DataFrame:
-        return revenue.with_copies(self.customer_months, self.copies)
+    def last_month(self):
+        return calendar.as_of_month(self.as_of)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return intervals.with_active_bounds(self.subscriptions, self.as_of)
+
+    @cached_property
+    def customer_steps(self) -> DataFrame:
+        return intervals.steps(self.bounds, ["customer_id"], intervals.revenue_measures())
+
+    @cached_property
+    def weighted_steps(self) -> DataFrame:
+        return revenue.weighted_steps(self.customer_steps, self.copies)
+
+    @cached_property
+    def customer_spans(self) -> DataFrame:
+        return intervals.merged_spans(self.bounds.where("customer_id IS NOT NULL"), ["customer_id"])
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return revenue.monthly_revenue(self.months_with_copies)
+        return revenue.monthly_revenue(self.weighted_steps, self.customer_spans, self.last_month)
 
     def persist_core(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "RevenueModel":
-        """Keep the per-customer month table (the input of nearly every metric) across actions."""
-        self.customer_months.persist(level)
+        """Keep the per-customer revenue steps and spans (inputs of the monthly metrics) across actions."""
+        self.weighted_steps.persist(level)
+        self.customer_spans.persist(level)
         return self
 
+    def release_core(self) -> None:
+        """Drop what :meth:`persist_core` kept."""
+        self.weighted_steps.unpersist()
+        self.customer_spans.unpersist()
+
     # the fifteen reference results
     def assumptions(self) -> DataFrame:
         return economics.assumptions(self.spark, self.gross_margin)
@@ -156,16 +180,20 @@ class RevenueModel:
         return self._kpi
 
     def retention_cohorts(self) -> DataFrame:
-        return retention.retention_cohorts(self.months_with_copies, self.customers)
+        return retention.retention_cohorts(self.weighted_steps, self.customers, self.last_month)
 
     def active_customers(self) -> DataFrame:
         return revenue.active_customers(self.monthly)
 
     def segment_kpi(self) -> DataFrame:
-        return breakdowns.segment_kpi(self.spine, self.customer_months, self.customers)
+        return breakdowns.segment_kpi(
+            self.spine, self.customer_steps, self.customer_spans, self.customers, self.last_month
+        )
 
     def channel_kpi(self) -> DataFrame:
-        return breakdowns.channel_kpi(self.spine, self.customer_months, self.customers)
+        return breakdowns.channel_kpi(
+            self.spine, self.customer_steps, self.customer_spans, self.customers, self.last_month
+        )
 
     # dashboard tables
     def arr_waterfall(self) -> DataFrame:
@@ -181,7 +209,7 @@ class RevenueModel:
         return reports.kpi_health(self._kpi, nrr_threshold, payback_threshold)
 
     def plan_kpi(self) -> DataFrame:
-        return breakdowns.plan_kpi(self.plan_months, self.copies)
+        return breakdowns.plan_kpi(self.bounds, self.copies, self.last_month)
 
     # further breakdowns and reports
     def arr_cube(self) -> DataFrame:
@@ -249,7 +277,7 @@ class RevenueModel:
         return retention.logo_retention_cohorts(self._customer_monthly, self.customers, self.as_of)
 
     def segment_retention_cohorts(self) -> DataFrame:
-        return retention.segment_retention_cohorts(self.months_with_copies, self.customers)
+        return retention.segment_retention_cohorts(self.weighted_steps, self.customers, self.last_month)
 
     def trailing_nrr(self) -> DataFrame:
         return retention.trailing_nrr(self._customer_monthly, self.spine)
