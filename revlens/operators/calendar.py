@@ -20,13 +20,13 @@ def spine_bounds(customers: DataFrame, subscriptions: DataFrame, as_of: dt.date
 
     ``first_month`` is the month of the earliest non-NULL signup or
     subscription start (NULL when there is none); ``last_month`` is the month
-    of ``as_of``. Both inputs are reduced to a single minimum before they
-    meet, so this is two partial aggregates and a one-row join.
+    of ``as_of``. One partial aggregate over the two date columns.
     """
-    lo_c = customers.agg(F.min("signup_date").alias("lo_c"))
-    lo_s = subscriptions.agg(F.min("start_date").alias("lo_s"))
-    return lo_c.crossJoin(lo_s).select(
-        F.trunc(F.least("lo_c", "lo_s"), "month").alias("first_month"),
+    dates = customers.select(F.col("signup_date").alias("d")).unionByName(
+        subscriptions.select(F.col("start_date").alias("d"))
+    )
+    return dates.agg(
+        F.trunc(F.min("d"), "month").alias("first_month"),
         as_of_month(as_of).alias("last_month"),
     )
 
@@ -57,9 +57,9 @@ def latest_activity_date(customers: DataFrame, subscriptions: DataFrame) -> dt.d
     small aggregate and returns a single date to the caller.
     """
     row = (
-        customers.agg(F.max("signup_date").alias("a"))
-        .crossJoin(subscriptions.agg(F.max("start_date").alias("b")))
-        .select(F.greatest("a", "b").alias("d"))
+        customers.select(F.col("signup_date").alias("d"))
+        .unionByName(subscriptions.select(F.col("start_date").alias("d")))
+        .agg(F.max("d").alias("d"))
         .first()
     )
     return row["d"] if row else None

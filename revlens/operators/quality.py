@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.movements import EVENT_TYPES, NEGATIVE_TYPES, POSITIVE_TYPES
-from revlens.operators.calendar import spine_bounds
+from revlens.operators.calendar import date_spine
 from revlens.operators.skew import hot_key_join
 
 _N = "__copies"
@@ -106,23 +106,12 @@ def clean_subscriptions(subscriptions: DataFrame, customers: DataFrame) -> DataF
 
 def _event_rules() -> list[tuple[str, Column, bool]]:
     t, d = F.col("event_type"), F.col("delta_mrr")
-    month = F.trunc("event_date", "month")
     return [
         ("null_event_date", F.col("event_date").isNull(), True),
         ("null_delta", d.isNull(), True),
         ("unknown_type", t.isNull() | ~t.isin(*EVENT_TYPES), True),
         ("wrong_sign", (t.isin(*POSITIVE_TYPES) & (d < 0)) | (t.isin(*NEGATIVE_TYPES) & (d > 0)), True),
-        (
-            "out_of_span",
-            F.col("event_date").isNotNull()
-            & (
-                F.col("first_month").isNull()
-                | (month < F.col("first_month"))
-                | (month > F.col("last_month"))
-                | (F.col("first_month") > F.col("last_month"))
-            ),
-            True,
-        ),
+        ("out_of_span", F.col("event_date").isNotNull() & F.col("__span_month").isNull(), True),
         ("unknown_subscription", F.col("subscription_id").isNull() | F.col("__known").isNull(), True),
     ]
 
@@ -136,8 +125,9 @@ def _events_grouped(
         .distinct()
         .withColumn("__known", F.lit(True))
     )
-    bounds = spine_bounds(customers, subscriptions, as_of)
-    return _grouped(events).join(known, "subscription_id", "left").crossJoin(bounds)
+    months = date_spine(customers, subscriptions, as_of).select(F.col("month_start").alias("__span_month"))
+    grouped = _grouped(events).join(known, "subscription_id", "left")
+    return grouped.join(months, F.trunc(grouped["event_date"], "month") == months["__span_month"], "left")
 
 
 def mrr_events_quarantine(

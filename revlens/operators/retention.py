@@ -201,6 +201,7 @@ def nrr_as_reported(
     mrr_df: DataFrame,
     events: DataFrame,
     spine: DataFrame,
+    as_of: dt.date | str,
 ) -> DataFrame:
     """Replay each monthly close: NRR, GRR and churn rate from events recorded by then.
 
@@ -213,14 +214,14 @@ def nrr_as_reported(
     """
     w = Window.orderBy("month_start")
     opened = mrr_df.select("month_start", money(F.coalesce(F.lag("mrr").over(w), F.lit(0))).alias("beg_mrr"))
-    last = spine.agg(F.max("month_start").alias("last_month"))
+    last = as_of_month(as_of)
 
     def closes_for(first):
-        return F.when(
-            first <= F.col("last_month"), F.sequence(first, F.col("last_month"), F.expr("INTERVAL 1 MONTH"))
-        ).otherwise(F.array().cast("array<date>"))
+        return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(
+            F.array().cast("array<date>")
+        )
 
-    grid = opened.crossJoin(last).select(
+    grid = opened.select(
         F.explode(closes_for(F.col("month_start"))).alias("close_month"), "month_start", "beg_mrr"
     )
     sums = (
@@ -232,7 +233,7 @@ def nrr_as_reported(
         .agg(*movement_sums())
     )
     per_close = (
-        sums.crossJoin(last)
+        sums.join(spine, "month_start", "left_semi")
         .select(
             F.explode(closes_for(F.greatest("recorded_month", "month_start"))).alias("close_month"),
             "month_start",

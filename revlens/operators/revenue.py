@@ -4,11 +4,12 @@ Balances come from subscription periods, measured on the last day of each
 month with ``end_date`` inclusive and no proration. Movements come from the
 event log. The two are not forced to agree (see :func:`arr_revenue_bridge`).
 
-Scale notes. :func:`subscription_months` expands each period into its active
-months inside the scan (an ``explode`` with no shuffle). Every monthly metric
-then starts from :func:`customer_plan_months`, a partial aggregate to one row
-per customer, plan and month, so a reseller account that owns a tenth of all
-subscriptions shrinks to a few rows per month before any join. Only
+Scale notes. Monthly totals never expand periods into months: they come from
+revenue steps and merged customer spans (:mod:`revlens.operators.intervals`),
+summed per customer first, so a reseller account that owns a tenth of all
+subscriptions shrinks to a few rows per month before any join.
+:func:`subscription_months` (an ``explode`` inside the scan, no shuffle) feeds
+only the customer-level analytics, whose output has that grain anyway. Only
 :func:`mrr_extension`, which must return every subscription-month row, joins
 row-level data to customers, and it salts hot customer ids.
 """
@@ -123,11 +124,15 @@ def customer_plan_months(subscription_months_df: DataFrame) -> DataFrame:
     )
 
 
-def customer_months(plan_months: DataFrame) -> DataFrame:
-    """Roll :func:`customer_plan_months` up to one row per month and customer id."""
-    return plan_months.groupBy("month_start", "customer_id").agg(
-        F.sum("mrr").alias("mrr"),
-        F.sum("rows").alias("rows"),
+def customer_months(subscription_months_df: DataFrame) -> DataFrame:
+    """Month-end revenue per month and customer id: ``mrr`` (NULL prices skipped) and ``rows``.
+
+    One aggregate over the subscription-months; a hot account becomes one row
+    per month after the map-side partial aggregation.
+    """
+    return subscription_months_df.groupBy("month_start", "customer_id").agg(
+        F.sum("price_mrr").alias("mrr"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
@@ -138,18 +143,6 @@ def customer_copies(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_copies(months: DataFrame, copies: DataFrame) -> DataFrame:
-    """Scale per-customer revenue by the number of matching customers rows (1 when none).
-
-    Summing ``ext_mrr`` over any grouping that ignores customer attributes
-    gives exactly the sum of ``price_mrr`` over the matching
-    :func:`mrr_extension` rows.
-    """
-    return months.join(copies, "customer_id", "left").withColumn(
-        "ext_mrr", F.col("mrr") * F.coalesce(F.col("copies"), F.lit(1))
-    )
-
-
 def weighted_steps(customer_steps: DataFrame, copies: DataFrame) -> DataFrame:
     """Per-customer revenue steps with ``w``: the customer's number of customers rows (1 when none).
 

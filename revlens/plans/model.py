@@ -70,7 +70,7 @@ class RevenueModel:
 
     @cached_property
     def customer_months(self) -> DataFrame:
-        return revenue.customer_months(self.plan_months)
+        return revenue.customer_months(self.subscription_months)
 
     @cached_property
     def copies(self) -> DataFrame:
@@ -283,7 +283,7 @@ class RevenueModel:
         return retention.trailing_nrr(self._customer_monthly, self.spine)
 
     def nrr_as_reported(self) -> DataFrame:
-        return retention.nrr_as_reported(self._mrr, self.events, self.spine)
+        return retention.nrr_as_reported(self._mrr, self.events, self.spine, self.as_of)
 
     def realized_payback(self) -> DataFrame:
         return economics.realized_payback(self._customer_monthly, self.customers, self.as_of, self.gross_margin)
