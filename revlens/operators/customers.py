@@ -28,6 +28,8 @@ MOVEMENTS = ("new", "reactivation", "expansion", "contraction", "churn", "other"
 def customer_monthly_mrr(customer_months_df: DataFrame) -> DataFrame:
     """Each customer's month-end MRR and active subscription rows per spine month.
 
+    ``customer_months_df`` holds per-customer revenue totals by month (built
+    from revenue steps, see :func:`revlens.operators.intervals.month_totals`).
     Built from subscriptions alone, so repeated customers rows do not
     multiply. NULL prices count as 0; NULL customer ids are left out;
     unknown ids are kept.

@@ -124,18 +124,6 @@ def customer_plan_months(subscription_months_df: DataFrame) -> DataFrame:
     )
 
 
-def customer_months(subscription_months_df: DataFrame) -> DataFrame:
-    """Month-end revenue per month and customer id: ``mrr`` (NULL prices skipped) and ``rows``.
-
-    One aggregate over the subscription-months; a hot account becomes one row
-    per month after the map-side partial aggregation.
-    """
-    return subscription_months_df.groupBy("month_start", "customer_id").agg(
-        F.sum("price_mrr").alias("mrr"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def customer_copies(customers: DataFrame) -> DataFrame:
     """How many customers rows each customer id has (the factor the reference's join multiplies by)."""
     return customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(

@@ -70,7 +70,7 @@ class RevenueModel:
 
     @cached_property
     def customer_months(self) -> DataFrame:
-        return revenue.customer_months(self.subscription_months)
+        return intervals.month_totals(self.customer_steps, ["customer_id"], self.last_month)
 
     @cached_property
     def copies(self) -> DataFrame:
