@@ -110,34 +110,51 @@ def plan_kpi(bounds: DataFrame, copies: DataFrame, last_month: Column) -> DataFr
     )
 
 
-def arr_cube(plan_months: DataFrame, customers: DataFrame) -> DataFrame:
+CUBE_DIMENSIONS = ("segment", "acquisition_channel", "plan")
+
+
+def arr_cube(bounds: DataFrame, customers: DataFrame, last_month: Column) -> DataFrame:
     """ARR and active customers per month for every subset of (segment, channel, plan), with subtotals.
 
-    Uses Spark's ``cube`` on top of per-customer plan revenue paired with
-    each customers row. ``grouping()`` flags tell a rolled-up column from a
-    real NULL value.
+    For each of the eight subsets, revenue is the plan-level revenue steps of
+    each customer paired with each customers row, regrouped by the kept
+    columns; active customers come from customer spans (per plan when plan
+    is kept) paired with the customer's distinct kept values. A rolled-up
+    column is NULL with its flag true; NULL in a kept column is a value of
+    its own. No period is expanded into months.
     """
     attrs = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "segment", "acquisition_channel")
-    rows = plan_months.join(attrs, "customer_id", "left")
-    cubed = rows.cube("month_start", "segment", "acquisition_channel", "plan").agg(
-        money(F.sum("mrr") * 12).alias("arr"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.grouping("month_start").alias("__gm"),
-        F.grouping("segment").alias("__gs"),
-        F.grouping("acquisition_channel").alias("__gc"),
-        F.grouping("plan").alias("__gp"),
-    )
-    return cubed.where(F.col("__gm") == 0).select(
-        "month_start",
-        "segment",
-        "acquisition_channel",
-        "plan",
-        (F.col("__gs") == 1).alias("segment_all"),
-        (F.col("__gc") == 1).alias("channel_all"),
-        (F.col("__gp") == 1).alias("plan_all"),
-        "arr",
-        F.col("active_customers").cast("bigint").alias("active_customers"),
-    )
+    plan_steps = intervals.steps(bounds, ["customer_id", "plan"], intervals.revenue_measures())
+    fine = plan_steps.join(attrs, "customer_id", "left")
+    owned = bounds.where(F.col("customer_id").isNotNull())
+    spans_by_plan = intervals.merged_spans(owned, ["customer_id", "plan"])
+    spans = intervals.merged_spans(owned, ["customer_id"])
+    parts = []
+    for mask in range(8):
+        kept = [d for i, d in enumerate(CUBE_DIMENSIONS) if mask & (1 << i)]
+        revenue = intervals.month_totals(fine, kept, last_month)
+        customer_dims = [d for d in kept if d != "plan"]
+        base_spans = spans_by_plan if "plan" in kept else spans
+        owners = base_spans.join(attrs.select("customer_id", *customer_dims).distinct(), "customer_id", "left")
+        counts = intervals.distinct_counts(owners.select("customer_id", *kept, intervals.FIRST, intervals.LAST), kept, last_month, "n")
+        on = [F.col("r.month_start") == F.col("c.month_start")] + [F.col(f"r.{d}").eqNullSafe(F.col(f"c.{d}")) for d in kept]
+        joined = revenue.alias("r").join(counts.alias("c"), on, "left")
+        parts.append(
+            joined.select(
+                F.col("r.month_start").alias("month_start"),
+                *[
+                    (F.col(f"r.{d}") if d in kept else F.lit(None).cast("string")).alias(d)
+                    for d in CUBE_DIMENSIONS
+                ],
+                *[F.lit(d not in kept).alias(flag) for d, flag in zip(CUBE_DIMENSIONS, ("segment_all", "channel_all", "plan_all"))],
+                money(F.col("r.mrr") * 12).alias("arr"),
+                F.coalesce(F.col("c.n"), F.lit(0)).cast("bigint").alias("active_customers"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def customer_segments(customers: DataFrame) -> DataFrame:

@@ -111,19 +111,6 @@ def mrr_extension(
     )
 
 
-def customer_plan_months(subscription_months_df: DataFrame) -> DataFrame:
-    """Month-end revenue per month, customer id and plan, before any customer join.
-
-    ``mrr`` is the exact sum of ``price_mrr`` (NULL prices skipped; NULL only
-    when all are NULL); ``rows`` counts subscription rows. NULL customer ids
-    and plans form groups of their own.
-    """
-    return subscription_months_df.groupBy("month_start", "customer_id", "plan").agg(
-        F.sum("price_mrr").alias("mrr"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
 def customer_copies(customers: DataFrame) -> DataFrame:
     """How many customers rows each customer id has (the factor the reference's join multiplies by)."""
     return customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(

@@ -64,10 +64,6 @@ class RevenueModel:
     def subscription_months(self) -> DataFrame:
         return revenue.subscription_months(self.subscriptions, self.as_of)
 
-    @cached_property
-    def plan_months(self) -> DataFrame:
-        return revenue.customer_plan_months(self.subscription_months)
-
     @cached_property
     def customer_months(self) -> DataFrame:
         return intervals.month_totals(self.customer_steps, ["customer_id"], self.last_month)
@@ -213,7 +209,7 @@ class RevenueModel:
 
     # further breakdowns and reports
     def arr_cube(self) -> DataFrame:
-        return breakdowns.arr_cube(self.plan_months, self.customers)
+        return breakdowns.arr_cube(self.bounds, self.customers, self.last_month)
 
     def segment_arr_bridge(self) -> DataFrame:
         return breakdowns.segment_arr_bridge(self.events, self.spine, self.customers)
