@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
