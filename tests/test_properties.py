@@ -131,3 +131,21 @@ def test_plans_have_no_nested_loop_joins_or_python_udfs(model):
 def test_monthly_metrics_never_expand_periods_into_months(model):
     plan = _plan(model.kpi())
     assert "sequence(trunc(start_date" not in plan
+
+
+def test_salted_hot_keys_give_the_same_rows(spark):
+    from revlens.operators.quality import subscriptions_quarantine
+    from revlens.operators.skew import hot_key_join
+
+    location = data_dir("odd")
+    plain = jobs.revenue_model(spark, location, events=False)
+    salted = jobs.RevenueModel(spark, plain.customers, plain.subscriptions, as_of=plain.as_of, hot_rows=3)
+    a = sorted(map(tuple, plain.mrr_extension().collect()), key=repr)
+    b = sorted(map(tuple, salted.mrr_extension().collect()), key=repr)
+    assert a == b
+    known = plain.customers.select("customer_id").distinct()
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        x = plain.subscriptions.join(known, "customer_id", how)
+        y = hot_key_join(plain.subscriptions, known, "customer_id", how, min_rows=3, buckets=4)
+        assert sorted(map(tuple, x.collect()), key=repr) == sorted(map(tuple, y.select(*x.columns).collect()), key=repr), how
+    assert subscriptions_quarantine(plain.subscriptions, plain.customers).count() > 0
