@@ -48,13 +48,16 @@ def land_event_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str = "*.parquet",
+    files_per_month: int = 4,
 ) -> StreamingQuery:
     """Start landing the event files matching ``file_pattern`` in folder ``source`` into ``target`` (Parquet, partitioned by ``event_month``).
 
     Each micro-batch keeps one row per event id, drops ids already landed
     (looking only at the month partitions the batch touches) and appends.
     A batch replayed after a failure finds its own rows and adds nothing, so
-    every event id lands exactly once.
+    every event id lands exactly once. Each batch writes at most
+    ``files_per_month`` files into every month it touches; bound the batch
+    size with ``max_files_per_trigger`` when replaying a large backlog.
     """
 
     def land(batch: DataFrame, epoch_id: int) -> None:
@@ -67,7 +70,9 @@ def land_event_stream(
                 touched = touched | F.col("event_month").isNull()
             landed = spark.read.parquet(target).where(touched).select("event_id")
             rows = rows.join(landed, "event_id", "left_anti")
-        rows.write.mode("append").partitionBy("event_month").parquet(target)
+        # a few files per touched month rather than one per task and month
+        spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_month))
+        rows.repartition("event_month", spread).write.mode("append").partitionBy("event_month").parquet(target)
 
     query = (
         _event_stream(spark, source, max_files_per_trigger, file_pattern)
