@@ -207,15 +207,15 @@ def revenue_concentration(customer_monthly: DataFrame) -> DataFrame:
         F.sum("customer_mrr").alias("total"),
         F.sum(F.col("customer_mrr") * F.col("customer_mrr")).alias("squares"),
     )
-    k10 = stats.select("month_start", F.least(F.col("customers"), F.lit(10)).alias("k"))
-    kdec = stats.select("month_start", F.ceil(F.col("customers") / F.lit(10)).alias("k"))
-    top10 = sum_of_largest(customer_monthly, ["month_start"], "customer_mrr", k10).withColumnRenamed(
-        "top_sum", "top10"
+    ks = stats.select(
+        "month_start",
+        F.least(F.col("customers"), F.lit(10)).alias("k10"),
+        F.ceil(F.col("customers") / F.lit(10)).alias("kdec"),
     )
-    topdec = sum_of_largest(customer_monthly, ["month_start"], "customer_mrr", kdec).withColumnRenamed(
-        "top_sum", "topdec"
+    tops = sum_of_largest(customer_monthly, ["month_start"], "customer_mrr", ks, ["k10", "kdec"]).select(
+        "month_start", F.col("top_k10").alias("top10"), F.col("top_kdec").alias("topdec")
     )
-    out = stats.join(top10, "month_start", "left").join(topdec, "month_start", "left")
+    out = stats.join(tops, "month_start", "left")
     positive = F.col("total") > 0
     return out.select(
         "month_start",

@@ -43,11 +43,15 @@ def _value_bucket(x: Column) -> Column:
     return F.signum(x.cast("double")) * (mag + F.lit(1.0))
 
 
-def sum_of_largest(df: DataFrame, group: list[str], value: str, k: DataFrame, k_col: str = "k") -> DataFrame:
-    """Per group, the exact sum of the ``k`` largest values of ``value`` (all when fewer).
+def sum_of_largest(
+    df: DataFrame, group: list[str], value: str, k: DataFrame, k_cols: list[str] | tuple[str, ...] = ("k",)
+) -> DataFrame:
+    """Per group, the exact sum of the ``k`` largest values of ``value`` (all when fewer), for several ``k`` at once.
 
-    ``k`` holds ``group`` and ``k_col``. Returns ``group`` and ``top_sum``
-    (decimal, like ``value``); a group with ``k = 0`` gets 0.
+    ``k`` holds ``group`` and one column per entry of ``k_cols``. Returns
+    ``group`` and ``top_<k_col>`` for each (decimal, like ``value``); a ``k``
+    of 0 gives 0. One histogram serves every ``k``; only the boundary
+    buckets are read value by value.
     """
     x = F.col(value)
     hist = df.groupBy(*group, _value_bucket(x).alias("__b")).agg(
@@ -56,31 +60,35 @@ def sum_of_largest(df: DataFrame, group: list[str], value: str, k: DataFrame, k_
     w = Window.partitionBy(*group).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.join(k, group, "inner").withColumn("__through", F.sum("__n").over(w))
     hist = hist.withColumn("__before", F.col("__through") - F.col("__n"))
-    full = (
-        hist.where(F.col("__through") <= F.col(k_col))
-        .groupBy(*group)
-        .agg(F.sum("__s").alias("__full"))
-    )
-    boundary = hist.where((F.col("__before") < F.col(k_col)) & (F.col("__through") > F.col(k_col))).select(
-        *group, "__b", (F.col(k_col) - F.col("__before")).alias("__need")
+    full = hist.groupBy(*group).agg(
+        *[F.sum(F.when(F.col("__through") <= F.col(c), F.col("__s"))).alias(f"__full_{c}") for c in k_cols]
     )
+    boundary = None
+    for c in k_cols:
+        part = hist.where((F.col("__before") < F.col(c)) & (F.col("__through") > F.col(c))).select(
+            *group, "__b", F.lit(c).alias("__k"), (F.col(c) - F.col("__before")).alias("__need")
+        )
+        boundary = part if boundary is None else boundary.unionByName(part)
     inside = (
         df.withColumn("__b", _value_bucket(x))
         .join(boundary, [*group, "__b"], "inner")
-        .groupBy(*group, "__need", x.alias("__v"))
+        .groupBy(*group, "__k", "__need", x.alias("__v"))
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    w2 = Window.partitionBy(*group).orderBy(F.col("__v").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    w2 = Window.partitionBy(*group, "__k").orderBy(F.col("__v").desc()).rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("__upto", F.sum("__c").over(w2)).withColumn("__prior", F.col("__upto") - F.col("__c"))
     partial = (
         inside.where(F.col("__prior") < F.col("__need"))
-        .select(*group, (F.col("__v") * F.least(F.col("__c"), F.col("__need") - F.col("__prior"))).alias("__part"))
+        .select(*group, "__k", (F.col("__v") * F.least(F.col("__c"), F.col("__need") - F.col("__prior"))).alias("__part"))
         .groupBy(*group)
-        .agg(F.sum("__part").alias("__partial"))
+        .agg(*[F.sum(F.when(F.col("__k") == c, F.col("__part"))).alias(f"__partial_{c}") for c in k_cols])
     )
     zero = F.lit(0)
     out = k.select(*group).join(full, group, "left").join(partial, group, "left")
     return out.select(
         *group,
-        (F.coalesce(F.col("__full"), zero) + F.coalesce(F.col("__partial"), zero)).alias("top_sum"),
+        *[
+            (F.coalesce(F.col(f"__full_{c}"), zero) + F.coalesce(F.col(f"__partial_{c}"), zero)).alias(f"top_{c}")
+            for c in k_cols
+        ],
     )
