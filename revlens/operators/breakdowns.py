@@ -116,45 +116,58 @@ CUBE_DIMENSIONS = ("segment", "acquisition_channel", "plan")
 def arr_cube(bounds: DataFrame, customers: DataFrame, last_month: Column) -> DataFrame:
     """ARR and active customers per month for every subset of (segment, channel, plan), with subtotals.
 
-    For each of the eight subsets, revenue is the plan-level revenue steps of
-    each customer paired with each customers row, regrouped by the kept
-    columns; active customers come from customer spans (per plan when plan
-    is kept) paired with the customer's distinct kept values. A rolled-up
-    column is NULL with its flag true; NULL in a kept column is a value of
-    its own. No period is expanded into months.
+    Revenue steps are additive, so one ``cube`` over per-customer plan
+    revenue steps (paired with each customers row) gives the steps of all
+    eight subsets, and one running total over (subset, values) fills the
+    months. Active customers come from customer spans (per plan when plan
+    is kept) paired with the customer's distinct kept values, stacked for
+    all subsets and counted in one pass. A rolled-up column is NULL with its
+    flag true; NULL in a kept column is a value of its own. No period is
+    expanded into months.
     """
+    dims = list(CUBE_DIMENSIONS)
     attrs = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "segment", "acquisition_channel")
     plan_steps = intervals.steps(bounds, ["customer_id", "plan"], intervals.revenue_measures())
     fine = plan_steps.join(attrs, "customer_id", "left")
+    cubed = fine.cube(*dims, "month_start").agg(
+        F.sum("mrr").alias("mrr"),
+        F.sum("rows").alias("rows"),
+        F.sum("priced").alias("priced"),
+        *[F.grouping(d).alias(f"__g_{d}") for d in dims],
+        F.grouping("month_start").alias("__g_month"),
+    ).where(F.col("__g_month") == 0)
+    flags = [f"__g_{d}" for d in dims]
+    keys = [*flags, *dims]
+    revenue = intervals.running_totals(cubed.drop("__g_month"), keys, ["mrr", "rows", "priced"], last_month).where(
+        F.col("rows") > 0
+    )
+
     owned = bounds.where(F.col("customer_id").isNotNull())
     spans_by_plan = intervals.merged_spans(owned, ["customer_id", "plan"])
-    spans = intervals.merged_spans(owned, ["customer_id"])
-    parts = []
+    spans = intervals.merged_spans(owned, ["customer_id"]).withColumn("plan", F.lit(None).cast("string"))
+    stacked = None
     for mask in range(8):
-        kept = [d for i, d in enumerate(CUBE_DIMENSIONS) if mask & (1 << i)]
-        revenue = intervals.month_totals(fine, kept, last_month)
+        kept = [d for i, d in enumerate(dims) if mask & (1 << i)]
+        base = spans_by_plan if "plan" in kept else spans
         customer_dims = [d for d in kept if d != "plan"]
-        base_spans = spans_by_plan if "plan" in kept else spans
-        owners = base_spans.join(attrs.select("customer_id", *customer_dims).distinct(), "customer_id", "left")
-        counts = intervals.distinct_counts(owners.select("customer_id", *kept, intervals.FIRST, intervals.LAST), kept, last_month, "n")
-        on = [F.col("r.month_start") == F.col("c.month_start")] + [F.col(f"r.{d}").eqNullSafe(F.col(f"c.{d}")) for d in kept]
-        joined = revenue.alias("r").join(counts.alias("c"), on, "left")
-        parts.append(
-            joined.select(
-                F.col("r.month_start").alias("month_start"),
-                *[
-                    (F.col(f"r.{d}") if d in kept else F.lit(None).cast("string")).alias(d)
-                    for d in CUBE_DIMENSIONS
-                ],
-                *[F.lit(d not in kept).alias(flag) for d, flag in zip(CUBE_DIMENSIONS, ("segment_all", "channel_all", "plan_all"))],
-                money(F.col("r.mrr") * 12).alias("arr"),
-                F.coalesce(F.col("c.n"), F.lit(0)).cast("bigint").alias("active_customers"),
-            )
+        owners = base.join(attrs.select("customer_id", *customer_dims).distinct(), "customer_id", "left").select(
+            *[F.lit(0 if d in kept else 1).alias(f"__g_{d}") for d in dims],
+            *[(F.col(d) if d in kept else F.lit(None).cast("string")).alias(d) for d in dims],
+            intervals.FIRST,
+            intervals.LAST,
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        stacked = owners if stacked is None else stacked.unionByName(owners)
+    counts = intervals.distinct_counts(stacked, keys, last_month, "n")
+
+    on = [F.col("r.month_start") == F.col("c.month_start")] + [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+    joined = revenue.alias("r").join(counts.alias("c"), on, "left")
+    return joined.select(
+        F.col("r.month_start").alias("month_start"),
+        *[F.col(f"r.{d}").alias(d) for d in dims],
+        *[(F.col(f"r.__g_{d}") == 1).alias(flag) for d, flag in zip(dims, ("segment_all", "channel_all", "plan_all"))],
+        money(F.when(F.col("r.priced") > 0, F.col("r.mrr")) * 12).alias("arr"),
+        F.coalesce(F.col("c.n"), F.lit(0)).cast("bigint").alias("active_customers"),
+    )
 
 
 def customer_segments(customers: DataFrame) -> DataFrame:
