@@ -26,7 +26,7 @@ def kpi_by(
     arpu_name: str,
     last_month: Column,
 ) -> DataFrame:
-    """ARR, ARPU, signups and CAC per spine month and value of ``dim``, joined as the reference does.
+    """ARR, ARPU, signups and CAC per spine month and value of ``dim``, with signups joined on month and value.
 
     Rows exist for each ``dim`` value with active revenue in the month, NULL
     being one value (customers without a row, or rows without a value); a

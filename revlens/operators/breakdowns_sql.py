@@ -2,7 +2,7 @@
 
 from revlens.operators.revenue_sql import EXT_CTES
 
-# ARR, ARPU and signups per month and value of {dim}, joined as the reference joins them.
+# ARR, ARPU and signups per month and value of {dim}, with signups joined on month and non-NULL value.
 _KPI_BY = "with " + EXT_CTES + """,
 rev as (
     select month_start, {dim}, sum(price_mrr) as dim_mrr, count(distinct customer_id) as dim_customers

@@ -36,8 +36,8 @@ def date_spine(customers: DataFrame, subscriptions: DataFrame, as_of: dt.date |
 
     ``month_start`` is the first day of each month. The spine is empty when
     there is no date at all or the first month lies after the as-of month.
-    Events never move the bounds. Equivalent to the reference's date_spine
-    view with ``current_date`` replaced by ``as_of``.
+    Events never move the bounds. ``as_of`` plays the part of today's date,
+    so a rerun on the same export gives the same calendar.
     """
     bounds = spine_bounds(customers, subscriptions, as_of)
     return bounds.select(

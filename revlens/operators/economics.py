@@ -1,6 +1,6 @@
 """Unit economics: acquisition cost, ARPU, lifetime value and payback.
 
-:func:`cac_ltv` keeps the reference's formulas: LTV divides by one month's
+:func:`cac_ltv` keeps this project's established formulas: LTV divides by one month's
 revenue churn rate (60 months of margin when churn is zero) and payback
 multiplies ``cac / arpu`` by the gross margin. :func:`realized_payback`
 measures the payback a cohort actually achieved.

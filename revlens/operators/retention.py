@@ -1,6 +1,6 @@
 """Revenue and logo retention: monthly NRR/GRR, signup cohorts, trailing NRR.
 
-The monthly ratios follow the reference's definitions, which differ from the
+The monthly ratios follow this project's established definitions, which differ from the
 textbook ones: GRR ignores contraction, reactivation raises NRR, and a month
 with zero opening MRR reports 0 for all three rates. :func:`trailing_nrr`
 gives the textbook twelve-month figures beside them.
@@ -26,7 +26,7 @@ def nrr_grr(mrr_df: DataFrame, mrr_change_df: DataFrame) -> DataFrame:
     ``beg_mrr`` is the MRR of the previous row in month order (months
     without MRR are skipped), 0 for the first row. With ``beg_mrr = 0`` all
     three rates are 0; otherwise ``grr = 1 - churn/beg`` (contraction is
-    ignored, as in the reference), ``nrr = (beg - churn - contraction +
+    ignored by definition), ``nrr = (beg - churn - contraction +
     expansion)/beg`` and ``churn_rate = churn/beg``. No clamping.
     """
     w = Window.orderBy("month_start")
@@ -58,8 +58,8 @@ def _cohort_table(weighted: DataFrame, customers: DataFrame, keys: list[str], la
 
     ``weighted`` holds each customer's revenue steps and ``w``, its number of
     customers rows (the multiplicity of the subscription-month rows); pairing
-    each step with every customers row again reproduces the reference's
-    second join. NULL and unknown ids drop out, as do months before the
+    each step with every customers row again counts a subscription once per
+    (customers row, customers row) pair, as the cohort definition does. NULL and unknown ids drop out, as do months before the
     cohort.
     """
     cust = customers.where(F.col("signup_date").isNotNull() & F.col("customer_id").isNotNull()).select(

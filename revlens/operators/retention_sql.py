@@ -4,7 +4,7 @@ from revlens.operators.calendar_sql import SPINE_CTES
 from revlens.operators.customers_sql import CMM_CTES
 from revlens.operators.revenue_sql import EXT_CTES, MOVES_CTES
 
-# Opening MRR and the reference's three rates per month with MRR.
+# Opening MRR and the three monthly rates (GRR without contraction) per month with MRR.
 NRR_CTES = """,
 opened as (
     select month_start, mrr, coalesce(lag(mrr) over (order by month_start), 0) as beg_mrr from mrr_by_month

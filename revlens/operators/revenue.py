@@ -112,7 +112,7 @@ def mrr_extension(
 
 
 def customer_copies(customers: DataFrame) -> DataFrame:
-    """How many customers rows each customer id has (the factor the reference's join multiplies by)."""
+    """How many customers rows each customer id has (the factor by which pairing subscriptions with customers rows multiplies them)."""
     return customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("copies")
     )
@@ -121,8 +121,8 @@ def customer_copies(customers: DataFrame) -> DataFrame:
 def weighted_steps(customer_steps: DataFrame, copies: DataFrame) -> DataFrame:
     """Per-customer revenue steps with ``w``: the customer's number of customers rows (1 when none).
 
-    Weighting by ``w`` reproduces the reference's join of subscriptions to
-    every matching customers row without joining row-level data.
+    Weighting by ``w`` gives the same sums as pairing each subscription with
+    every matching customers row, without joining row-level data.
     """
     return customer_steps.join(copies, "customer_id", "left").withColumn(
         "w", F.coalesce(F.col("copies"), F.lit(1)).cast("bigint")

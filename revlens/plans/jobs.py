@@ -50,7 +50,7 @@ def load_mrr_events(spark: SparkSession, location: str) -> DataFrame:
     return tables.load_mrr_events(spark, location)
 
 
-# the reference's fifteen results
+# the fifteen core monthly results
 def assumptions(spark: SparkSession, location: str, gross_margin: float = 0.80) -> DataFrame:
     return economics.assumptions(spark, gross_margin)
 

@@ -107,7 +107,7 @@ class RevenueModel:
         self.weighted_steps.unpersist()
         self.customer_spans.unpersist()
 
-    # the fifteen reference results
+    # the fifteen core monthly results
     def assumptions(self) -> DataFrame:
         return economics.assumptions(self.spark, self.gross_margin)
 
@@ -340,5 +340,5 @@ class RevenueModel:
     )
 
     def published(self) -> dict[str, DataFrame]:
-        """The fifteen results of the reference's views, by name."""
+        """The fifteen core monthly results, by name."""
         return {name: getattr(self, name)() for name in self.PUBLISHED}

@@ -1,4 +1,4 @@
-"""A small hand-worked export with known answers for every reference metric.
+"""A small hand-worked export with known answers for every core monthly metric.
 
 All rows are made up for the test; as-of is 2024-06-15 and dates are in 2024
 unless written otherwise. Each row exercises one rule: activity on the last
