@@ -229,15 +229,30 @@ def revenue_concentration(customer_monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(subscription_months_df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_customers(customer_spans: DataFrame, active_months: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active customers per month from fixed-size sketches (HyperLogLog++).
 
-    Each task keeps one sketch per month, so the shuffle carries sketches,
-    not customer ids. With ``rsd = 0.01`` estimates stay well within 5%.
+    ``active_months`` lists the months with any active subscription row; a
+    month whose active rows all lack a customer id shows 0.
+
+    ``customer_spans`` are each customer's merged runs of active months, so
+    an account with many parallel subscriptions adds one row per month, not
+    one per subscription and month. Each task keeps one sketch per month and
+    the shuffle carries sketches, not customer ids. With ``rsd = 0.01``
+    estimates stay well within 5%.
     """
-    return subscription_months_df.groupBy("month_start").agg(
+    months = customer_spans.select(
+        "customer_id",
+        F.explode(F.sequence(F.col("first_month"), F.col("last_month"), F.expr("INTERVAL 1 MONTH"))).alias(
+            "month_start"
+        ),
+    )
+    sketched = months.groupBy("month_start").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_active_customers")
     )
+    return active_months.select("month_start").join(sketched, "month_start", "left").select(
+        "month_start", F.coalesce("approx_active_customers", F.lit(0.0)).alias("approx_active_customers")
+    )
 
 
 def approx_customer_mrr_quantiles(customer_monthly: DataFrame, accuracy: int = 10_000) -> DataFrame:

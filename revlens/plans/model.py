@@ -60,10 +60,6 @@ class RevenueModel:
     def spine(self) -> DataFrame:
         return calendar.date_spine(self.customers, self.subscriptions, self.as_of)
 
-    @cached_property
-    def subscription_months(self) -> DataFrame:
-        return revenue.subscription_months(self.subscriptions, self.as_of)
-
     @cached_property
     def customer_months(self) -> DataFrame:
         return intervals.month_totals(self.customer_steps, ["customer_id"], self.last_month)
@@ -254,7 +250,7 @@ class RevenueModel:
         return cust.revenue_concentration(self._customer_monthly)
 
     def approx_active_customers(self) -> DataFrame:
-        return cust.approx_active_customers(self.subscription_months)
+        return cust.approx_active_customers(self.customer_spans, self.monthly)
 
     def approx_customer_mrr_quantiles(self) -> DataFrame:
         return cust.approx_customer_mrr_quantiles(self._customer_monthly)
