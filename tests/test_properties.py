@@ -128,8 +128,13 @@ def test_plans_have_no_nested_loop_joins_or_python_udfs(model):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_monthly_metrics_never_expand_periods_into_months(model):
-    plan = _plan(model.kpi())
+@pytest.mark.parametrize(
+    "name",
+    ["kpi", "segment_kpi", "channel_kpi", "plan_kpi", "retention_cohorts", "arr_cube", "approx_active_customers",
+     "customer_monthly_mrr"],
+)
+def test_monthly_metrics_never_expand_periods_into_months(model, name):
+    plan = _plan(getattr(model, name)())
     assert "sequence(trunc(start_date" not in plan
 
 
