@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, neighbours, packing, sharding, warc
+from revlens.llm import (
+    contamination,
+    language_model,
+    neighbours,
+    packing,
+    quality,
+    repeated_text,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from revlens.llm.storage import saved
 from revlens.session import work_dir
 from revlens.sources.tables import read_table
@@ -76,3 +87,32 @@ def nearest_vectors(spark: SparkSession, location: str, k: int = 20, every: int
     """The ``k`` nearest vectors, by inner product, of each vector whose id is divisible by ``every``."""
     index = neighbours.build_index(read_table(spark, location, "embeddings"))
     return neighbours.search(index, index.where(F.col("vec_id") % every == 0), k)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from the labels of two thirds of the ids."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return quality.classify(docs, read_table(spark, location, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The probability that each document is toxic and its toxic passages, learnt from the labels of most ids."""
+    return toxicity.classify(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
+
+
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group it belongs to."""
+    groups = simhash.near_duplicates(read_table(spark, location, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is under a language model of the other documents."""
+    return language_model.score_documents(read_table(spark, location, "documents"))
+
+
+def repeated_text_report(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and the digest of what remains."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    clean = repeated_text.remove_repeats(docs)
+    return clean.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
