@@ -104,7 +104,9 @@ def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
     count = np.diff(np.r_[first, n])
     real = anchor[first] >= 0
     first, count = first[real], count[real]
-    return first, count, mixed[anchor[first]]
+    # Anchors have small hashes by choice, so these are mixed again to spread evenly.
+    hashes = mixed[anchor[first]]
+    return first, count, (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
 def place(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -120,22 +122,32 @@ def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(bucket[order[a]]), order[a:b]
 
 
+def order_of(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys of at most ``bits`` bits, and the keys in it; with room for positions, by a plain sort."""
+    room = np.uint64(max(1, len(key).bit_length()))
+    if bits + int(room) > 64:
+        order = np.argsort(key)
+        return order, key[order]
+    both = np.sort(key << room | np.arange(len(key), dtype=np.uint64))
+    return (both & ((np.uint64(1) << room) - np.uint64(1))).astype(np.int64), both >> room
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """The suffix array, by doubling the length of the sorted prefixes."""
-    n = len(text)
-    key = np.ndarray(n, ">u8", text.tobytes() + bytes(8), 0, (1,)).astype(np.uint64)
-    width = 8
+    n, width = len(text), 5
+    rank_bits = max(1, (n + 1).bit_length())
+    key = np.ndarray(n, ">u8", text.tobytes() + bytes(8), 0, (1,)).astype(np.uint64) >> np.uint64(24)
+    bits = 40
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        order, ordered = order_of(key, bits)
         ranks = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
         if width >= n or ranks[-1] == n - 1:
             return order
         rank = np.empty(n, np.uint64)
         rank[order] = ranks + 1
-        key = rank << np.uint64(32)
+        key = rank << np.uint64(rank_bits)
         key[: n - width] |= rank[width:]
-        width *= 2
+        width, bits = width * 2, 2 * rank_bits
 
 
 def earliest(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -174,6 +186,15 @@ def earliest(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def parts_of(rows: np.ndarray, group: np.ndarray, sizes: np.ndarray, most: int = 2_000_000) -> Iterator[np.ndarray]:
+    """``rows``, ordered by ``group``, in parts of whole groups with about ``most`` bytes."""
+    if len(rows):
+        part = np.cumsum(sizes[rows]) // most
+        first = np.flatnonzero(np.r_[True, np.diff(group[rows]) != 0])
+        cuts = first[np.r_[True, np.diff(part[first]) != 0]]
+        yield from np.split(rows, cuts[1:])
+
+
 FOUND = "block long, starts binary, strings binary"
 ANCHORS = "bucket int, block long, hashes binary"
 AGAIN = "block long, bucket int, hashes binary"
@@ -198,10 +219,14 @@ def repeated_strings(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         """Hashes that more than one block has."""
-        parts = [array(h, np.uint32) for h in group["hashes"].to_pylist()]
-        values = np.sort(np.concatenate([np.unique(p) for p in parts]))
-        again = np.unique(values[1:][values[1:] == values[:-1]])
-        own = [p[np.isin(p, again)].tobytes() for p in parts]
+        parts = [np.unique(array(h, np.uint32)) for h in group["hashes"].to_pylist()]
+        values = np.concatenate(parts)
+        order = np.argsort(values)
+        same = values[order[1:]] == values[order[:-1]]
+        again = np.zeros(len(values), bool)
+        again[order] = np.r_[False, same] | np.r_[same, False]
+        starts = np.cumsum([0, *map(len, parts)])
+        own = [p[again[a : a + len(p)]].tobytes() for a, p in zip(starts, parts, strict=False)]
         return pa.Table.from_batches([batch_of(AGAIN, group["block"].to_pylist(), group["bucket"].to_pylist(), own)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,8 +278,9 @@ def repeated_strings(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
         strings = np.zeros(len(distinct), np.uint64)  # a bit for each string of the first document that repeats
         _, which, times = np.unique(np.array(hashes), return_inverse=True, return_counts=True)
         several = np.flatnonzero((times > 1)[which])
-        if len(several):
-            texts = list(distinct)
+        several = several[np.argsort(which[several], kind="stable")]
+        texts = list(distinct)
+        for several in parts_of(several, which, sizes):
             joined = np.frombuffer(b"\xff".join([*(texts[i] for i in several), b""]), np.uint8)
             starts = np.r_[0, np.cumsum(sizes[several] + 1)[:-1]]
             owner = np.repeat(first[several], sizes[several] + 1)
@@ -276,7 +302,7 @@ def repeated_strings(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
     return candidates.groupBy("bucket").applyInArrow(match, FOUND)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, block_bytes: int = 1 << 22) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, block_bytes: int = 1 << 21) -> DataFrame:
     """``docs`` without the bytes of each ``text`` that repeat ``length`` bytes or more of a document with a smaller id.
 
     Overlapping strings count, and all are judged on the text as given. ``text`` becomes the remaining UTF-8 bytes or,
