@@ -253,23 +253,24 @@ def repeated_strings(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
                     hash_of = np.zeros(len(distinct), np.uint64)
                     hash_of[which] = hashes[i]
                     yield batch_of(
-                        STRETCHES, [b], [row["block"]], [b"".join(distinct)],
+                        STRETCHES, [b], [row["block"]], [squeeze(b"".join(distinct))],
                         [np.array([len(d) for d in distinct], np.uint32).tobytes()], [hash_of.tobytes()],
-                        [first[i].astype(np.uint32).tobytes()], [which.tobytes()], [doc.astype(np.int64)[i].tobytes()],
+                        [first[i].astype(np.uint32).tobytes()], [which.tobytes()],
+                        [squeeze(doc.astype(np.int64)[i].tobytes())],
                     )
 
     def match(group: pa.Table) -> pa.Table:
         distinct: dict[bytes, int] = {}
         rows, hashes = group.to_pylist(), []
         for row in rows:
-            at, own = 0, []
+            at, own, texts = 0, [], unsqueeze(row["texts"])
             for size, value in zip(array(row["sizes"], np.uint32).tolist(), array(row["hashes"], np.uint64), strict=True):
-                own.append(distinct.setdefault(row["texts"][at : at + size], len(distinct)))
+                own.append(distinct.setdefault(texts[at : at + size], len(distinct)))
                 if own[-1] == len(hashes):
                     hashes.append(value)
                 at += size
             row["which"] = np.array(own, np.int64)[array(row["which"], np.uint32)]
-            row["ids"] = array(row["ids"], np.int64)
+            row["ids"] = array(unsqueeze(row["ids"]), np.int64)
             row["texts"] = None
         first = np.full(len(distinct), NO_ID)
         for row in rows:
