@@ -166,7 +166,7 @@ def start_model(counts: DataFrame, total: int) -> Model:
     )
 
 
-def train_round(docs: DataFrame, model: Model, rate: float, batch_tokens: int = 8192) -> None:
+def train_round(docs: DataFrame, model: Model, rate: float, batch_tokens: int = 1 << 15) -> None:
     """Let every task learn from its part of ``docs`` and give ``model`` the average weights, by tokens learnt from."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
