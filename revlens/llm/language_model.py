@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from revlens.llm.storage import saved
 
-CLASSES = 32  # of frequent tokens, with as many tokens each
+CLASSES = 24  # of frequent tokens, with as many tokens each
 FREQUENT = CLASSES * CLASSES
 BUCKETS = 1 << 13
-DISTANCES = (1, 2, 3, 4)
+DISTANCES = (1, 2, 3)
 END = b"\n"  # white space, so never a word
 COMMON = 1 << 17  # tokens whose counts every task holds
 SLICES = 64  # of the weights, averaged apart from each other
@@ -70,6 +70,20 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return z / z.sum(axis=1, keepdims=True)
 
 
+class Ranks(dict):
+    """Ranks by token text, remembered for tokens seen early, which are the frequent ones."""
+
+    def __init__(self, by_key: dict[int, int], most: int = 300_000) -> None:
+        super().__init__()
+        self.by_key, self.most = by_key, most
+
+    def __missing__(self, token: bytes) -> int:
+        rank = self.by_key.get(key_of(token), COMMON)
+        if len(self) < self.most:
+            self[token] = rank
+        return rank
+
+
 @dataclass
 class Model:
     """Counts of common tokens, by falling frequency, and the weights of both softmaxes.
@@ -88,11 +102,10 @@ class Model:
         """Ranks of all tokens with start marks before each text; where the tokens are; tokens; text sizes."""
         split = [tokens_of(text) for text in texts]
         tokens = [t for own in split for t in own]
-        rank = {t: self.ranks.get(key_of(t), COMMON) for t in set(tokens)}
         sizes = np.array([len(own) for own in split], np.int64)
         at = np.arange(len(tokens)) + np.repeat(np.arange(1, len(texts) + 1) * DISTANCES[-1], sizes)
         ids = np.full(len(tokens) + (len(texts) + 1) * DISTANCES[-1], -1, np.int64)
-        ids[at] = np.fromiter(map(rank.__getitem__, tokens), np.int64, len(tokens))
+        ids[at] = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
         return ids, at, tokens, sizes
 
     def features(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -105,11 +118,14 @@ class Model:
         return (features * 37 + own * 1_000_003 + 11) % BUCKETS
 
     def chances(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class probabilities of every position, and member probabilities of those with a frequent token."""
+        """Class probabilities of every position, and member probabilities of those with a frequent token.
+
+        Members are told apart by the token before and the n-gram; the other features help to find the class.
+        """
         classes = softmax(self.bias + sum(self.weights[f] for f in features))
         frequent = np.flatnonzero(target < FREQUENT)
         own = target[frequent] // CLASSES
-        hashed = self.members(features[:, frequent], own)
+        hashed = self.members(features[[0, -1]][:, frequent], own)
         return classes, frequent, own, hashed, softmax(self.member_bias[own] + sum(self.member_weights[f] for f in hashed))
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -133,18 +149,20 @@ class Model:
             for f in where:
                 if not len(f):
                     continue
-                order = np.argsort(f, kind="stable")
-                starts = np.flatnonzero(np.r_[True, np.diff(f[order]) != 0])
+                both = np.sort(f << 32 | np.arange(len(f)))  # rows of one feature together
+                order, f = both & 0xFFFFFFFF, both >> 32
+                starts = np.flatnonzero(np.r_[True, f[1:] != f[:-1]])
                 slope = np.add.reduceat(error[order], starts, axis=0)
-                rows = f[order[starts]]
+                rows = f[starts]
                 sums[rows] += slope * slope
                 table[rows] -= rate * slope / np.sqrt(sums[rows] + 1)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "squares"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("squares", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
+        self.known = Ranks(self.ranks)
         self.squares = [np.zeros_like(self.weights), np.zeros_like(self.member_weights)]
 
 
@@ -171,11 +189,12 @@ def train_round(docs: DataFrame, model: Model, rate: float, batch_tokens: int =
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for batch in batches:
-            ids, at, _, _ = model.numbers(batch.column("text").to_pylist())
-            for first in range(0, len(at), batch_tokens):
-                model.learn(ids, at[first : first + batch_tokens], rate)
-            seen += len(at)
+        for whole in batches:
+            for start in range(0, len(whole), 500):
+                ids, at, _, _ = model.numbers(whole.column("text").slice(start, 500).to_pylist())
+                for part in np.array_split(at, -(-len(at) // batch_tokens)):
+                    model.learn(ids, part, rate)
+                seen += len(at)
         if seen:
             parts = np.array_split(np.r_[model.weights.ravel(), model.member_weights.ravel()], SLICES)
             columns = [pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES, pa.int64())]
