@@ -86,7 +86,7 @@ class Model:
 def token_weights(counts: np.ndarray, prior: float, significance: float, effect: float) -> np.ndarray:
     """Log-odds of tokens from rows of (clean, toxic) counts; 0 if below ``effect`` or ``significance`` deviations."""
     totals = counts.sum(axis=0)
-    seen = counts + prior * counts.sum(axis=1, keepdims=True)
+    seen = np.maximum(counts + prior * counts.sum(axis=1, keepdims=True), 1e-9)
     odds = np.log(seen / (totals + prior * totals.sum() - seen))
     weight = odds[:, 1] - odds[:, 0]
     clear = np.abs(weight) >= np.maximum(effect, significance * np.sqrt((1 / seen).sum(axis=1)))

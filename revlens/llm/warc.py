@@ -8,6 +8,7 @@ and reports the bytes between as a gap.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import logging
 import zlib
@@ -21,6 +22,8 @@ LOG = logging.getLogger(__name__)
 END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 VERSION, MEMBER = b"WARC/1.", b"\x1f\x8b\x08"
+#: A gzip member without content. The text writer puts it after each record's own member.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 SCANNED = (
     "file string, offset long, length long, record_type string, record_id string, refers_to string, "
     "target_uri string, payload_digest string, payload_bytes long, payload binary"
@@ -34,12 +37,12 @@ def base32_sha1(content: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, per_file: int = 1000) -> None:
-    """Write one record per row of ``pages`` (page_id, url, html) to new ``.txt``-named WARC files under ``path``.
+    """Write one gzipped record per row of ``pages`` (page_id, url, html) to new WARC files under ``path``.
 
     The payload is the html in UTF-8; NULL counts as empty. Of equal payloads the smallest page_id is written as a
     response and the others as revisits that refer to it. Rows without a page_id revisit such a response, or are
     responses where no equal payload has an id. Repeated rows give repeated records. Files hold ``per_file`` records
-    at most. The text writer ends each record with the two line ends that the format asks for.
+    at most, each a gzip member of its own, so that damage to one leaves the others readable.
     """
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     pages = pages.select(
@@ -77,8 +80,16 @@ def write_archives(pages: DataFrame, path: str, per_file: int = 1000) -> None:
         length.cast("string"),
         F.lit(END + HTTP_HEAD),
     )
-    record = F.concat(head, F.when(revisit, "").otherwise(F.col("payload").cast("string")))
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(path)
+    record = F.concat(head, F.when(revisit, "").otherwise(F.col("payload").cast("string")), F.lit(END))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [gzip.compress(r.as_py(), 6, mtime=0) for r in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+    members = rows.select(record.cast("binary").alias("record")).mapInArrow(compress, "member binary")
+    writer = members.select(F.col("member").cast("string").alias("value")).write.option("maxRecordsPerFile", per_file)
+    writer.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path)
 
 
 def parse_record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
