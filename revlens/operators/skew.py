@@ -3,8 +3,9 @@
 A billing export routinely has a reseller account that owns a tenth or more
 of all subscriptions. A plain shuffle join sends every row of that key to one
 task. :func:`hot_key_join` finds such keys with an aggregate, spreads their
-rows on the large side over ``buckets`` salt values and copies only the
-matching rows of the other side to every salt value. Keys below the threshold
+rows on the large side over salt values, more for larger keys, and copies only
+the matching rows of the other side to every salt value. Rows without a key
+match nothing and are spread over all tasks. Keys below the threshold
 join as usual. The salt is a hash of the row itself, so a recomputed task
 sends every row to the same place again. The set of hot keys is at most ``rows / min_rows`` long, so
 broadcasting it is bounded by construction.
@@ -26,7 +27,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") >= min_rows)
-        .select(key, F.lit(True).alias(_HOT))
+        .select(key, F.col("__n").alias(_HOT))
     )
 
 
@@ -36,7 +37,7 @@ def hot_key_join(
     key: str,
     how: str = "inner",
     min_rows: int = 1_000_000,
-    buckets: int = 64,
+    rows_per_salt: int = 250_000,
 ) -> DataFrame:
     """``big.join(other, key, how)`` with hot keys of ``big`` salted.
 
@@ -47,18 +48,20 @@ def hot_key_join(
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for salting: {how}")
     hot = F.broadcast(hot_keys(big, key, min_rows))
+    salts = F.ceil(F.col(_HOT) / rows_per_salt)
     big_cols = big.columns
     salted_big = big.join(hot, key, "left").withColumn(
         _SALT,
-        F.when(
-            F.col(_HOT).isNotNull(),
-            F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(buckets)),
-        ).otherwise(F.lit(0)),
+        F.when(F.col(_HOT).isNotNull(), F.pmod(F.xxhash64(*big_cols), salts))
+        .when(F.col(key).isNull(), F.xxhash64(*big_cols))
+        .otherwise(F.lit(0).cast("long")),
     ).drop(_HOT)
     salted_other = other.join(hot, key, "left").withColumn(
         _SALT,
         F.explode(
-            F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+            F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0).cast("long"), salts - 1)).otherwise(
+                F.array(F.lit(0).cast("long"))
+            )
         ),
     ).drop(_HOT)
     joined = salted_big.join(salted_other, [key, _SALT], how)

@@ -23,6 +23,7 @@ from revlens.plans import publish
 from revlens.plans.model import RevenueModel
 from revlens.sources import landing, tables, workbooks
 from revlens.streaming import events as event_stream
+from revlens.streaming import workbooks as workbook_stream
 
 AsOf = dt.date | str | None
 
@@ -412,21 +413,35 @@ def snapshot_month_append(
 
 
 # streaming
+def stream_source(location: str, name: str) -> str:
+    """A pattern for table ``name`` that file streams read whether it is one file or a folder of part files."""
+    return f"{location.rstrip('/')}/{name}[.]parquet"
+
+
 def mrr_event_stream_landing(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
-    """Land the MRR event feed as a stream (available data, then stop) and return the landed events."""
-    base = run_dir or session.work_dir(spark, "mrr_event_stream_landing")
-    query = event_stream.land_event_stream(
-        spark, location, f"{base}/events", f"{base}/checkpoint", file_pattern="mrr_events.parquet"
-    )
-    query.awaitTermination()
+    """Land the MRR event feed as a stream (available data, then stop) and return the landed events.
+
+    Progress is kept per location, so a later run reads new files only.
+    """
+    base = run_dir or session.state_dir(spark, "mrr_event_stream_landing", location)
+    source = stream_source(location, "mrr_events")
+    event_stream.land_event_stream(spark, source, f"{base}/events", f"{base}/checkpoint").awaitTermination()
     return event_stream.landed_events(spark, f"{base}/events")
 
 
 def stream_mrr_change(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
-    """Keep monthly movement totals from the event feed as a stream (available data, then stop)."""
-    base = run_dir or session.work_dir(spark, "stream_mrr_change")
-    query = event_stream.stream_movement_totals(
-        spark, location, f"{base}/totals", f"{base}/checkpoint", file_pattern="mrr_events.parquet"
-    )
-    query.awaitTermination()
-    return event_stream.movement_totals(spark, f"{base}/totals")
+    """Keep monthly movement totals from the event feed as a stream (available data, then stop); runs resume."""
+    base = run_dir or session.state_dir(spark, "stream_mrr_change", location)
+    source = stream_source(location, "mrr_events")
+    event_stream.stream_movement_totals(spark, source, base, f"{base}/checkpoint").awaitTermination()
+    return event_stream.movement_totals(spark, base)
+
+
+def workbook_stream_landing(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
+    """Land the sheet rows of exported workbooks as their files arrive (available data, then stop); runs resume."""
+    base = run_dir or session.state_dir(spark, "workbook_stream_landing", location)
+    source = stream_source(location, "workbook_files")
+    workbook_stream.land_workbook_table_stream(
+        spark, source, f"{base}/sheets", f"{base}/checkpoint"
+    ).awaitTermination()
+    return workbook_stream.landed_sheet_rows(spark, f"{base}/sheets")

@@ -43,6 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps its progress over ``source``: the same for every run, so that runs resume."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/revlens-state/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder.
 

@@ -8,6 +8,7 @@ does not stop the others; the per-table report says what happened.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -104,7 +105,7 @@ def land_tables(
                 plan.frame(table).write.mode(mode).format("parquet").saveAsTable(f"`{schema}`.`{table.name}`")
                 report.append((table.name, table.rows, len(table.columns), None))
             except Exception as exc:  # every table is tried; the failure goes into the report
-                report.append((table.name, 0, len(table.columns), f"{type(exc).__name__}: {exc}"[:1000]))
+                report.append((table.name, 0, len(table.columns), f"{type(exc).__name__}: {exc}"))
     finally:
         plan.release()
     if raise_on_error and any(r[3] is not None for r in report):
@@ -112,6 +113,16 @@ def land_tables(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def create_schema(spark: SparkSession, url: str, properties: Mapping[str, str], schema: str) -> None:
+    """Create ``schema`` in the database at ``url`` unless it exists, through Spark's catalog for JDBC."""
+    catalog = f"landing_{uuid.uuid4().hex}"
+    prefix = f"spark.sql.catalog.{catalog}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for key, value in {**properties, "url": url}.items():
+        spark.conf.set(f"{prefix}.{key}", value)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.`{schema}`")
+
+
 def write_jdbc(
     spark: SparkSession,
     files: DataFrame,
@@ -125,11 +136,12 @@ def write_jdbc(
     """Write the landed tables to a database over JDBC, replacing each, in batches.
 
     ``mode="overwrite"`` drops and recreates each table (no index column is
-    added). The database creates the schema with the first table in it.
+    added). The schema is created if it is missing.
     Returns one row per table: table_name, rows_written, error; a failed table
     does not stop the others.
     """
     plan = plan_landing(files, rename)
+    create_schema(spark, url, properties or {}, schema)
     props = {**(properties or {}), "batchsize": str(batch_size), "truncate": "false"}
     report = []
     try:
@@ -138,7 +150,7 @@ def write_jdbc(
                 plan.frame(table).write.jdbc(url, f"{schema}.{table.name}", mode=mode, properties=props)
                 report.append((table.name, table.rows, None))
             except Exception as exc:  # every table is tried; the failure goes into the report
-                report.append((table.name, 0, f"{type(exc).__name__}: {exc}"[:1000]))
+                report.append((table.name, 0, f"{type(exc).__name__}: {exc}"))
     finally:
         plan.release()
     return spark.createDataFrame(report, "table_name string, rows_written bigint, error string")

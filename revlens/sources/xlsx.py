@@ -16,6 +16,7 @@ from 1899-12-30 (or 1904-01-01 in 1904-based workbooks); booleans as
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 import io
 import posixpath
 import re
@@ -57,15 +58,18 @@ def number_text(value: float) -> str:
         return repr(value)
     if value.is_integer() and abs(value) < 1e21:
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f")
 
 
 def serial_text(serial: float, date1904: bool) -> str:
-    """A date serial as ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``."""
+    """A date serial as ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS``; the number itself if no date has it."""
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
     days = int(serial // 1)
     seconds = int(round((serial - days) * 86400))
-    stamp = base + dt.timedelta(days=days, seconds=seconds)
+    try:
+        stamp = base + dt.timedelta(days=days, seconds=seconds)
+    except OverflowError:
+        return number_text(serial)
     if stamp.hour == 0 and stamp.minute == 0 and stamp.second == 0:
         return stamp.strftime("%Y-%m-%d")
     return stamp.strftime("%Y-%m-%d %H:%M:%S")

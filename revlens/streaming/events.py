@@ -11,7 +11,7 @@ where it left off. Input files may arrive in any order and grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -22,10 +22,8 @@ from revlens.sources.tables import MRR_EVENTS
 EVENT_COLUMNS = [f.name for f in MRR_EVENTS.fields]
 
 
-def _event_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None, file_pattern: str
-) -> DataFrame:
-    reader = spark.readStream.schema(MRR_EVENTS).option("pathGlobFilter", file_pattern)
+def _event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(MRR_EVENTS).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -40,6 +38,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _land(batch: DataFrame, target: str, rows_per_file: int) -> list:
+    """Append the events of a batch that ``target`` lacks; returns the months of the batch's events."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["event_id"]).withColumn("event_month", F.trunc("event_date", "month"))
+    counts = {r["event_month"]: r["count"] for r in rows.groupBy("event_month").count().collect()}
+    if table_exists(spark, target):
+        landed = spark.read.parquet(target).where(in_months("event_month", list(counts))).select("event_id")
+        rows = rows.join(landed, "event_id", "left_anti")
+    # As many files for a month as its events need, rather than one per task and month.
+    files = F.lit(1)
+    for month, n in counts.items():
+        if n > rows_per_file:
+            files = F.when(F.col("event_month").eqNullSafe(F.lit(month)), -(-n // rows_per_file)).otherwise(files)
+    spread = F.pmod(F.xxhash64("event_id"), files)
+    rows.repartition("event_month", spread).write.mode("append").partitionBy("event_month").parquet(target)
+    return list(counts)
+
+
+def in_months(column: str, months: list) -> Column:
+    """Whether ``column`` is one of ``months``, which may hold None."""
+    known = F.coalesce(F.col(column).isin([m for m in months if m is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in months else known
+
+
 def land_event_stream(
     spark: SparkSession,
     source: str,
@@ -47,35 +69,23 @@ def land_event_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_pattern: str = "*.parquet",
-    files_per_month: int = 4,
+    rows_per_file: int = 1_000_000,
 ) -> StreamingQuery:
-    """Start landing the event files matching ``file_pattern`` in folder ``source`` into ``target`` (Parquet, partitioned by ``event_month``).
+    """Start landing the Parquet files of ``source`` into ``target`` (Parquet, partitioned by ``event_month``).
 
-    Each micro-batch keeps one row per event id, drops ids already landed
+    ``source`` is a folder or a pattern that matches files or folders. Each
+    micro-batch keeps one row per event id, drops ids already landed
     (looking only at the month partitions the batch touches) and appends.
     A batch replayed after a failure finds its own rows and adds nothing, so
-    every event id lands exactly once. Each batch writes at most
-    ``files_per_month`` files into every month it touches; bound the batch
-    size with ``max_files_per_trigger`` when replaying a large backlog.
+    every event id lands exactly once. Bound the batch size with
+    ``max_files_per_trigger`` when replaying a large backlog.
     """
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.dropDuplicates(["event_id"]).withColumn("event_month", F.trunc("event_date", "month"))
-        if table_exists(spark, target):
-            months = [r[0] for r in rows.select("event_month").distinct().collect()]
-            known = [m for m in months if m is not None]
-            touched = F.col("event_month").isin(known) if known else F.lit(False)
-            if None in months:
-                touched = touched | F.col("event_month").isNull()
-            landed = spark.read.parquet(target).where(touched).select("event_id")
-            rows = rows.join(landed, "event_id", "left_anti")
-        # a few files per touched month rather than one per task and month
-        spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_month))
-        rows.repartition("event_month", spread).write.mode("append").partitionBy("event_month").parquet(target)
+        _land(batch, target, rows_per_file)
 
     query = (
-        _event_stream(spark, source, max_files_per_trigger, file_pattern)
+        _event_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
     )
@@ -95,31 +105,36 @@ def stream_movement_totals(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    file_pattern: str = "*.parquet",
+    rows_per_file: int = 1_000_000,
 ) -> StreamingQuery:
-    """Keep monthly new, expansion, contraction and churn MRR of the feed in folder ``source`` current at ``target``.
+    """Keep monthly new, expansion, contraction and churn MRR of the feed in ``source`` current under ``target``.
 
-    Event ids are deduplicated in the state store (an id counts once however
-    often it is redelivered, also across restarts), then summed per month of
-    ``event_date``; every month appears, back-dated ones included. Each
-    trigger rewrites the month-sized result table.
+    Each micro-batch lands its new events in ``target/events``, as
+    :func:`land_event_stream` does, then sums up again the months it touched
+    and replaces only these in ``target/totals``. An id counts once however
+    often it is redelivered, and nothing is held in a state store. Every month
+    appears, back-dated ones included.
     """
-    totals = (
-        _event_stream(spark, source, max_files_per_trigger, file_pattern)
-        .dropDuplicates(["event_id"])
-        .where(F.col("event_date").isNotNull())
-        .groupBy(F.trunc("event_date", "month").alias("month_start"))
-        .agg(*movement_sums())
-    )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        months = [m for m in _land(batch, f"{target}/events", rows_per_file) if m is not None]
+        if not months:
+            return
+        events = batch.sparkSession.read.parquet(f"{target}/events").where(in_months("event_month", months))
+        totals = events.groupBy(F.col("event_month").alias("month_start")).agg(*movement_sums())
+        writer = totals.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month_start").parquet(f"{target}/totals")
 
-    query = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    query = (
+        _event_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
     return query.start()
 
 
 def movement_totals(spark: SparkSession, target: str) -> DataFrame:
     """The current monthly movement totals written by :func:`stream_movement_totals`."""
-    return spark.read.parquet(target).select("month_start", "new_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr")
+    totals = spark.read.parquet(f"{target}/totals")
+    return totals.select("month_start", "new_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr")

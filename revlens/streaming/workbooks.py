@@ -36,8 +36,27 @@ def land_workbook_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
+    return _land_files(spark, reader.load(folder), target, checkpoint, available_now)
 
+
+def land_workbook_table_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start decoding the workbooks in the Parquet files of ``source`` (path, content) as these files arrive."""
+    reader = spark.readStream.schema("path string, content binary").option("pathGlobFilter", "*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _land_files(spark, reader.parquet(source), target, checkpoint, available_now)
+
+
+def _land_files(
+    spark: SparkSession, files: DataFrame, target: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
     def land(batch: DataFrame, epoch_id: int) -> None:
         fresh = batch.select("path", "content")
         if table_exists(spark, target):

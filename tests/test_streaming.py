@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators.events import mrr_events_dedup
 from revlens.functions.movements import movement_sums
+from revlens.plans import jobs
 from revlens.sources import tables
 from revlens.streaming import events as stream
 from revlens.streaming.workbooks import land_workbook_stream, landed_sheet_rows
@@ -86,3 +87,28 @@ def test_workbook_folder_lands_each_file_once(spark, scratch_dir):
     rows = landed_sheet_rows(spark, target)
     assert rows.count() == 5
     assert rows.select("path").distinct().count() == 2
+
+
+def test_feed_jobs_read_any_layout_and_resume(spark, scratch_dir):
+    events = tables.load_mrr_events(spark, data_dir("sf0.001")).where("event_date >= '2025-10-01'")
+    folder, single = os.path.join(scratch_dir, "folder"), os.path.join(scratch_dir, "single")
+    events.repartition(3).write.parquet(os.path.join(folder, "mrr_events.parquet"))
+    os.makedirs(single)
+    _write_part(events, single, "mrr_events")
+    for job in (jobs.mrr_event_stream_landing, jobs.stream_mrr_change):
+        results = [sorted(map(repr, job(spark, place).collect())) for place in (folder, single, folder)]
+        assert results[0] and results[1] == results[0]
+        assert results[2] == results[0]
+    mrr_events_dedup(events).limit(50).withColumn("event_id", F.col("event_id") + 10**15).write.mode("append").parquet(
+        os.path.join(folder, "mrr_events.parquet")
+    )
+    assert jobs.mrr_event_stream_landing(spark, folder).count() == mrr_events_dedup(events).count() + 50
+
+
+def test_workbook_table_lands_each_file_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "workbook_files.parquet")
+    for name, rows in (("a", [["id"], [1], [2]]), ("b", [["id"], [3]])):
+        content = bytearray(workbook_bytes([("Customers", rows)]))
+        spark.createDataFrame([(f"{name}.xlsx", content)], "path string, content binary").write.mode("append").parquet(path)
+        landed = jobs.workbook_stream_landing(spark, scratch_dir)
+    assert landed.count() == 5 and landed.select("path").distinct().count() == 2
