@@ -116,10 +116,10 @@ CUBE_DIMENSIONS = ("segment", "acquisition_channel", "plan")
 def arr_cube(bounds: DataFrame, customers: DataFrame, last_month: Column) -> DataFrame:
     """ARR and active customers per month for every subset of (segment, channel, plan), with subtotals.
 
-    Revenue steps are additive, so one ``cube`` over per-customer plan
-    revenue steps (paired with each customers row) gives the steps of all
-    eight subsets, and one running total over (subset, values) fills the
-    months. Active customers come from customer spans (per plan when plan
+    Revenue steps are additive, so one pass of grouping sets over
+    per-customer plan revenue steps (paired with each customers row) gives
+    the steps of all eight subsets by month, and one running total over
+    (subset, values) fills the months. Active customers come from customer spans (per plan when plan
     is kept) paired with the customer's distinct kept values, stacked for
     all subsets and counted in one pass. A rolled-up column is NULL with its
     flag true; NULL in a kept column is a value of its own. No period is
@@ -129,25 +129,22 @@ def arr_cube(bounds: DataFrame, customers: DataFrame, last_month: Column) -> Dat
     attrs = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "segment", "acquisition_channel")
     plan_steps = intervals.steps(bounds, ["customer_id", "plan"], intervals.revenue_measures())
     fine = plan_steps.join(attrs, "customer_id", "left")
-    cubed = fine.cube(*dims, "month_start").agg(
+    subsets = [[d for i, d in enumerate(dims) if mask & (1 << i)] for mask in range(8)]
+    cubed = fine.groupingSets([[*kept, "month_start"] for kept in subsets], *dims, "month_start").agg(
         F.sum("mrr").alias("mrr"),
         F.sum("rows").alias("rows"),
         F.sum("priced").alias("priced"),
         *[F.grouping(d).alias(f"__g_{d}") for d in dims],
-        F.grouping("month_start").alias("__g_month"),
-    ).where(F.col("__g_month") == 0)
+    )
     flags = [f"__g_{d}" for d in dims]
     keys = [*flags, *dims]
-    revenue = intervals.running_totals(cubed.drop("__g_month"), keys, ["mrr", "rows", "priced"], last_month).where(
-        F.col("rows") > 0
-    )
+    revenue = intervals.running_totals(cubed, keys, ["mrr", "rows", "priced"], last_month).where(F.col("rows") > 0)
 
     owned = bounds.where(F.col("customer_id").isNotNull())
     spans_by_plan = intervals.merged_spans(owned, ["customer_id", "plan"])
     spans = intervals.merged_spans(owned, ["customer_id"]).withColumn("plan", F.lit(None).cast("string"))
     stacked = None
-    for mask in range(8):
-        kept = [d for i, d in enumerate(dims) if mask & (1 << i)]
+    for kept in subsets:
         base = spans_by_plan if "plan" in kept else spans
         customer_dims = [d for d in kept if d != "plan"]
         owners = base.join(attrs.select("customer_id", *customer_dims).distinct(), "customer_id", "left").select(

@@ -19,6 +19,7 @@ from revlens.functions.dates import to_date_lit
 from revlens.functions.money import money, ratio
 from revlens.operators.breakdowns import customer_segments
 from revlens.operators.calendar import as_of_month
+from revlens.operators.intervals import FIRST, LAST
 from revlens.operators.ranking import sum_of_largest, top_k_per_group
 from revlens.operators.sequence import neighbours_in_order
 
@@ -229,29 +230,21 @@ def revenue_concentration(customer_monthly: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(customer_spans: DataFrame, active_months: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active customers per month from fixed-size sketches (HyperLogLog++).
+def approx_active_customers(bounds: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct active customers per month from fixed-size sketches (HyperLogLog).
 
-    ``active_months`` lists the months with any active subscription row; a
-    month whose active rows all lack a customer id shows 0.
-
-    ``customer_spans`` are each customer's merged runs of active months, so
-    an account with many parallel subscriptions adds one row per month, not
-    one per subscription and month. Each task keeps one sketch per month and
-    the shuffle carries sketches, not customer ids. With ``rsd = 0.01``
-    estimates stay well within 5%.
+    ``bounds`` are the subscription periods with their active months. Ids are
+    sketched once per pair of first and last month; the few sketches, not the
+    ids, are shuffled, repeated for each month they cover and merged. A month
+    whose active rows all lack a customer id shows 0. With ``2 ** 14``
+    registers the standard error is below 1%.
     """
-    months = customer_spans.select(
-        "customer_id",
-        F.explode(F.sequence(F.col("first_month"), F.col("last_month"), F.expr("INTERVAL 1 MONTH"))).alias(
-            "month_start"
-        ),
-    )
-    sketched = months.groupBy("month_start").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_active_customers")
+    runs = bounds.groupBy(FIRST, LAST).agg(F.hll_sketch_agg("customer_id", F.lit(lg_size)).alias("sketch"))
+    months = runs.select(
+        F.explode(F.sequence(F.col(FIRST), F.col(LAST), F.expr("INTERVAL 1 MONTH"))).alias("month_start"), "sketch"
     )
-    return active_months.select("month_start").join(sketched, "month_start", "left").select(
-        "month_start", F.coalesce("approx_active_customers", F.lit(0.0)).alias("approx_active_customers")
+    return months.groupBy("month_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_active_customers")
     )
 
 

@@ -1,6 +1,6 @@
 """Unit economics: acquisition cost, ARPU, lifetime value and payback.
 
-:func:`cac_ltv` keeps this project's established formulas: LTV divides by one month's
+:func:`unit_economics` keeps this project's established formulas: LTV divides by one month's
 revenue churn rate (60 months of margin when churn is zero) and payback
 multiplies ``cac / arpu`` by the gross margin. :func:`realized_payback`
 measures the payback a cohort actually achieved.
@@ -39,30 +39,27 @@ def monthly_acquisition(customers: DataFrame) -> DataFrame:
     )
 
 
-def cac_ltv(
+def unit_economics(
     spine: DataFrame,
     customers: DataFrame,
-    monthly: DataFrame,
-    nrr_grr_df: DataFrame,
+    rates: DataFrame,
     gross_margin: float = GROSS_MARGIN,
     no_churn_months: int = NO_CHURN_MONTHS,
 ) -> DataFrame:
-    """Monthly signups, CAC, ARPU, LTV and payback on every spine month.
-
-    ``monthly`` holds ``mrr`` and ``active_customers`` per month. Months
-    without signups have NULL signup figures; ``arpu`` is ``mrr /
-    active_customers``. ``ltv = arpu * margin * no_churn_months`` when the
-    month's churn rate is 0, else ``arpu * margin / churn_rate``;
-    ``payback_period = cac_per_customer / arpu * margin``. Any NULL input
-    or zero divisor gives NULL.
+    """Monthly signups, CAC, ARPU, LTV and payback on every spine month, beside MRR, NRR and GRR.
+
+    ``rates`` is :func:`revlens.operators.retention.month_rates` over ``mrr``
+    and ``active_customers`` per month. Months without signups have NULL
+    signup figures; ``arpu`` is ``mrr / active_customers``. ``ltv = arpu *
+    margin * no_churn_months`` when the month's churn rate is 0, else ``arpu
+    * margin / churn_rate``; ``payback_period = cac_per_customer / arpu *
+    margin``. Any NULL input or zero divisor gives NULL.
     """
     gm = F.lit(float(gross_margin))
-    arpu = monthly.select("month_start", ratio("mrr", "active_customers").alias("arpu"))
-    joined = (
-        spine.join(monthly_acquisition(customers), "month_start", "left")
-        .join(arpu, "month_start", "left")
-        .join(nrr_grr_df.select("month_start", "churn_rate"), "month_start", "left")
+    months = rates.select(
+        "month_start", "mrr", "nrr", "grr", "churn_rate", ratio("mrr", "active_customers").alias("arpu")
     )
+    joined = spine.join(monthly_acquisition(customers), "month_start", "left").join(months, "month_start", "left")
     ltv = F.when(F.col("churn_rate") == 0, F.col("arpu") * gm * F.lit(float(no_churn_months))).otherwise(
         F.try_divide(F.col("arpu") * gm, F.col("churn_rate"))
     )
@@ -76,9 +73,17 @@ def cac_ltv(
         "churn_rate",
         ltv.alias("ltv"),
         (F.try_divide(F.col("cac_per_customer"), F.col("arpu")) * gm).alias("payback_period"),
+        "mrr",
+        "nrr",
+        "grr",
     )
 
 
+def cac_ltv(economics: DataFrame) -> DataFrame:
+    """:func:`unit_economics` without MRR and retention."""
+    return economics.drop("mrr", "nrr", "grr")
+
+
 def customer_profile(customers: DataFrame) -> DataFrame:
     """One row per customer id: cohort month, and the single distinct non-NULL cac, channel and segment.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from revlens.functions.money import money, ratio
 from revlens.functions.movements import net_movement
 from revlens.operators.sequence import neighbours_in_order
-from revlens.operators.skew import hot_key_join
 
 EVENT_COLUMNS = ["event_id", "subscription_id", "customer_id", "event_date", "event_type", "delta_mrr", "recorded_at"]
 
@@ -92,11 +91,8 @@ def event_subscription_orphans(events: DataFrame, subscriptions: DataFrame) -> D
         .groupBy("subscription_id")
         .agg(F.min("start_date").alias("start_date"))
     )
-    event_keys = events.where(F.col("subscription_id").isNotNull() & F.col("event_date").isNotNull()).select(
-        "subscription_id", F.col("event_date").alias("start_date")
-    )
-    covered = starts.join(event_keys, ["subscription_id", "start_date"], "left_semi").select("subscription_id")
-    missing = starts.join(covered, "subscription_id", "left_anti").select(
+    event_days = events.select("subscription_id", F.col("event_date").alias("start_date"))
+    missing = starts.join(event_days, ["subscription_id", "start_date"], "left_anti").select(
         F.lit("subscription_without_start_event").alias("kind"),
         "subscription_id",
         F.lit(None).cast("bigint").alias("event_id"),
@@ -150,9 +146,3 @@ def events_from_subscriptions(subscriptions: DataFrame) -> DataFrame:
         (-price).cast("decimal(18,2)").alias("delta_mrr"),
     )
     return start_events.unionByName(churn_events)
-
-
-def subscriptions_with_known_customers(subscriptions: DataFrame, customers: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join of subscriptions to known customer ids, salting hot accounts."""
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return hot_key_join(subscriptions, known, "customer_id", how)

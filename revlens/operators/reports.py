@@ -14,30 +14,22 @@ from revlens.functions.money import money, ratio
 WATERFALL_STEPS = ("opening", "new", "expansion", "contraction", "churn", "closing")
 
 
-def kpi(spine: DataFrame, arr_df: DataFrame, nrr_grr_df: DataFrame, cac_ltv_df: DataFrame) -> DataFrame:
-    """The flagship monthly summary on every spine month; gaps stay NULL, nothing is filled forward."""
-    return (
-        spine.join(arr_df, "month_start", "left")
-        .join(nrr_grr_df.select("month_start", "nrr", "grr"), "month_start", "left")
-        .join(
-            cac_ltv_df.select(
-                "month_start", "new_customers", "cac_total", "cac_per_customer", "arpu", "ltv", "payback_period"
-            ),
-            "month_start",
-            "left",
-        )
-        .select(
-            "month_start",
-            "arr",
-            "nrr",
-            "grr",
-            "new_customers",
-            "cac_total",
-            "cac_per_customer",
-            "arpu",
-            "ltv",
-            "payback_period",
-        )
+def kpi(economics: DataFrame) -> DataFrame:
+    """The flagship monthly summary on every spine month; gaps stay NULL, nothing is filled forward.
+
+    ``economics`` is :func:`revlens.operators.economics.unit_economics`, which holds every figure.
+    """
+    return economics.select(
+        "month_start",
+        money(F.col("mrr") * 12).alias("arr"),
+        "nrr",
+        "grr",
+        "new_customers",
+        "cac_total",
+        "cac_per_customer",
+        "arpu",
+        "ltv",
+        "payback_period",
     )
 
 

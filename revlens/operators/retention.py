@@ -20,8 +20,8 @@ from revlens.operators import intervals
 from revlens.operators.calendar import as_of_month
 
 
-def nrr_grr(mrr_df: DataFrame, mrr_change_df: DataFrame) -> DataFrame:
-    """Opening MRR, movements, GRR, NRR and revenue churn rate per month with MRR.
+def month_rates(monthly: DataFrame, mrr_change_df: DataFrame) -> DataFrame:
+    """``monthly`` with opening MRR, movements, GRR, NRR and revenue churn rate, per month with MRR.
 
     ``beg_mrr`` is the MRR of the previous row in month order (months
     without MRR are skipped), 0 for the first row. With ``beg_mrr = 0`` all
@@ -30,10 +30,15 @@ def nrr_grr(mrr_df: DataFrame, mrr_change_df: DataFrame) -> DataFrame:
     expansion)/beg`` and ``churn_rate = churn/beg``. No clamping.
     """
     w = Window.orderBy("month_start")
-    opened = mrr_df.select(
-        "month_start", money(F.coalesce(F.lag("mrr").over(w), F.lit(0))).alias("beg_mrr")
-    ).join(mrr_change_df, "month_start", "left")
-    return rates_from_opening(opened)
+    opened = monthly.withColumn("beg_mrr", money(F.coalesce(F.lag("mrr").over(w), F.lit(0))))
+    return rates_from_opening(opened.join(mrr_change_df, "month_start", "left"))
+
+
+def nrr_grr(rates: DataFrame) -> DataFrame:
+    """The retention columns of :func:`month_rates`."""
+    return rates.select(
+        "month_start", "beg_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr", "grr", "nrr", "churn_rate"
+    )
 
 
 def rates_from_opening(opened: DataFrame) -> DataFrame:
@@ -156,19 +161,17 @@ def trailing_nrr(customer_monthly: DataFrame, spine: DataFrame) -> DataFrame:
     For spine month ``m`` with ``b = m - 12 months`` also in the spine: base
     customers have ``customer_mrr > 0`` in ``b``; ``nrr_12m`` is their MRR in
     ``m`` over their MRR in ``b``; ``grr_12m`` caps each customer at its base
-    and floors at 0. NULL ratios when the base is 0. Both sides are one row
-    per customer and month, so the join is on (customer, month) and balanced.
+    and floors at 0. NULL ratios when the base is 0. One window per customer,
+    over at most one row per calendar month, looks twelve months ahead.
     """
-    base = customer_monthly.where(F.col("customer_mrr") > 0).select(
-        F.add_months("month_start", 12).alias("month_start"),
-        "customer_id",
-        F.col("customer_mrr").alias("base_value"),
-    )
-    later = customer_monthly.select("month_start", "customer_id", F.col("customer_mrr").alias("now_value"))
-    paired = base.join(later, ["month_start", "customer_id"], "left").select(
-        "month_start",
-        "base_value",
-        F.coalesce("now_value", F.lit(0)).alias("now_value"),
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    year_later = Window.partitionBy("customer_id").orderBy(month_no).rangeBetween(12, 12)
+    paired = (
+        customer_monthly.withColumn("now_value", F.coalesce(F.sum("customer_mrr").over(year_later), F.lit(0)))
+        .where(F.col("customer_mrr") > 0)
+        .select(
+            F.add_months("month_start", 12).alias("month_start"), F.col("customer_mrr").alias("base_value"), "now_value"
+        )
     )
     per_month = paired.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("base_customers"),

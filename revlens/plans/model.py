@@ -93,15 +93,23 @@ class RevenueModel:
         return revenue.monthly_revenue(self.weighted_steps, self.customer_spans, self.last_month)
 
     def persist_core(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "RevenueModel":
-        """Keep the per-customer revenue steps and spans (inputs of the monthly metrics) across actions."""
-        self.weighted_steps.persist(level)
-        self.customer_spans.persist(level)
+        """Keep the inputs of the monthly metrics across actions.
+
+        These are the per-customer revenue steps and spans and, with one row
+        per month, the revenue totals and the movements of the event log.
+        """
+        for shared in self._core():
+            shared.persist(level)
         return self
 
     def release_core(self) -> None:
         """Drop what :meth:`persist_core` kept."""
-        self.weighted_steps.unpersist()
-        self.customer_spans.unpersist()
+        for shared in self._core():
+            shared.unpersist()
+
+    def _core(self) -> list[DataFrame]:
+        movements = [] if self._events is None else [self._mrr_change]
+        return [self.weighted_steps, self.customer_spans, self.monthly, *movements]
 
     # the fifteen core monthly results
     def assumptions(self) -> DataFrame:
@@ -135,20 +143,20 @@ class RevenueModel:
         return self._mrr_change
 
     @cached_property
-    def _nrr_grr(self) -> DataFrame:
-        return retention.nrr_grr(self._mrr, self._mrr_change)
+    def _rates(self) -> DataFrame:
+        return retention.month_rates(self.monthly, self._mrr_change)
 
     def nrr_grr(self) -> DataFrame:
-        return self._nrr_grr
+        return retention.nrr_grr(self._rates)
 
     @cached_property
-    def _cac_ltv(self) -> DataFrame:
-        return economics.cac_ltv(
-            self.spine, self.customers, self.monthly, self._nrr_grr, self.gross_margin, self.no_churn_months
+    def _economics(self) -> DataFrame:
+        return economics.unit_economics(
+            self.spine, self.customers, self._rates, self.gross_margin, self.no_churn_months
         )
 
     def cac_ltv(self) -> DataFrame:
-        return self._cac_ltv
+        return economics.cac_ltv(self._economics)
 
     @cached_property
     def _arr_change(self) -> DataFrame:
@@ -166,7 +174,7 @@ class RevenueModel:
 
     @cached_property
     def _kpi(self) -> DataFrame:
-        return reports.kpi(self.spine, self._arr, self._nrr_grr, self._cac_ltv)
+        return reports.kpi(self._economics)
 
     def kpi(self) -> DataFrame:
         return self._kpi
@@ -192,7 +200,7 @@ class RevenueModel:
         return reports.arr_waterfall(self._bridge)
 
     def retention_trend(self) -> DataFrame:
-        return reports.retention_trend(self._nrr_grr)
+        return reports.retention_trend(self._rates)
 
     def revenue_trend(self) -> DataFrame:
         return reports.revenue_trend(self._mrr)
@@ -250,7 +258,7 @@ class RevenueModel:
         return cust.revenue_concentration(self._customer_monthly)
 
     def approx_active_customers(self) -> DataFrame:
-        return cust.approx_active_customers(self.customer_spans, self.monthly)
+        return cust.approx_active_customers(self.bounds)
 
     def approx_customer_mrr_quantiles(self) -> DataFrame:
         return cust.approx_customer_mrr_quantiles(self._customer_monthly)

@@ -31,11 +31,11 @@ RESERVED_TABLE_NAMES = ("user", "order", "select", "table", "group", "where")
 # Column-name fragments that mark a column as a date candidate.
 DATE_NAME_HINTS = ("date", "dt", "timestamp", "time")
 
-# Accepted date texts: pattern of the text and the Spark format that parses it.
+# Accepted date texts: pattern of the text and its parts in the order year, month, day.
 DATE_TEXT_FORMATS = (
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
+    (r"^(\d{4}-\d{2}-\d{2})\z", "$1"),
+    (r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\z", "$1"),
+    (r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$1-$2"),
 )
 
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -230,20 +230,17 @@ def _date_like(name: Column) -> Column:
     return out
 
 
-def _valid_date_text(value: Column) -> Column:
-    ok = F.lit(False)
-    for pattern, fmt in DATE_TEXT_FORMATS:
-        ok = ok | (value.rlike(pattern) & F.try_to_timestamp(value, F.lit(fmt)).isNotNull())
-    return ok
-
-
 def parse_date_text(value: Column) -> Column:
-    """A date text in one of the accepted formats as a timestamp without time zone, else NULL."""
-    out = None
-    for pattern, fmt in DATE_TEXT_FORMATS:
-        parsed = F.when(value.rlike(pattern), F.try_to_timestamp(value, F.lit(fmt)))
-        out = parsed if out is None else F.coalesce(out, parsed)
-    return out.cast("timestamp_ntz")
+    """A date text in one of the accepted formats as a timestamp without time zone, else NULL.
+
+    The session's time zone plays no part, so hours that it skips are kept.
+    """
+    return F.coalesce(
+        *[
+            F.when(value.rlike(pattern), F.regexp_replace(value, pattern, parts).try_cast("timestamp_ntz"))
+            for pattern, parts in DATE_TEXT_FORMATS
+        ]
+    )
 
 
 def column_profiles(decoded: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
@@ -268,7 +265,7 @@ def column_profiles(decoded: DataFrame, rename: Mapping[str, str] | None = None)
         .groupBy("table_name", "column_name")
         .agg(
             F.count(v).alias("values"),
-            F.count(F.when(present & ~_valid_date_text(v), 1)).alias("not_date"),
+            F.count(F.when(present & parse_date_text(v).isNull(), 1)).alias("not_date"),
             F.count(F.when(present & ~number, 1)).alias("not_number"),
             F.count(F.when(present & number & (as_double != F.floor(as_double)), 1)).alias("fractional"),
             F.count(F.when(present & ~v.isin("TRUE", "FALSE"), 1)).alias("not_boolean"),
