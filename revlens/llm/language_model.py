@@ -27,7 +27,7 @@ from revlens.llm.storage import saved
 
 CLASSES = 24  # of frequent tokens, with as many tokens each
 FREQUENT = CLASSES * CLASSES
-BUCKETS = 1 << 13
+BUCKETS = 1 << 13  # a power of two
 DISTANCES = (1, 2, 3)
 END = b"\n"  # white space, so never a word
 COMMON = 1 << 17  # tokens whose counts every task holds
@@ -66,8 +66,9 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    return z / z.sum(axis=1, keepdims=True)
+    """Probabilities by row. The bounds, far beyond trained weights, keep sums of single-precision powers finite."""
+    z = np.exp(np.clip(z, -80, 80))
+    return z / (z @ np.ones(z.shape[1], z.dtype))[:, None]
 
 
 class Ranks(dict):
@@ -112,21 +113,22 @@ class Model:
         """Hashed features of the tokens before each position ``at``: a column for each."""
         before = [np.minimum(ids[at - d], FREQUENT) + 1 for d in DISTANCES]
         mixed = [b * 31 + d for b, d in zip(before, DISTANCES, strict=True)] + [before[0] * 40_503 + before[1] * 7 + 977]
-        return np.stack([(m * 2_654_435_761 >> 7) % BUCKETS for m in mixed])
+        return np.stack([m * 2_654_435_761 >> 7 & BUCKETS - 1 for m in mixed])
 
     def members(self, features: np.ndarray, own: np.ndarray) -> np.ndarray:
-        return (features * 37 + own * 1_000_003 + 11) % BUCKETS
+        return features * 37 + own * 1_000_003 + 11 & BUCKETS - 1
 
     def chances(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities of every position, and member probabilities of those with a frequent token.
 
         Members are told apart by the token before and the n-gram; the other features help to find the class.
         """
-        classes = softmax(self.bias + sum(self.weights[f] for f in features))
+        classes = softmax(self.bias + sum(self.weights.take(f, axis=0) for f in features))
         frequent = np.flatnonzero(target < FREQUENT)
         own = target[frequent] // CLASSES
         hashed = self.members(features[[0, -1]][:, frequent], own)
-        return classes, frequent, own, hashed, softmax(self.member_bias[own] + sum(self.member_weights[f] for f in hashed))
+        members = self.member_bias.take(own, axis=0) + sum(self.member_weights.take(f, axis=0) for f in hashed)
+        return classes, frequent, own, hashed, softmax(members)
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log10 probability of each token; for rare ones, of their class only."""
