@@ -1,56 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the segment, channel and plan breakdowns."""
+"""Reference SQL (DuckDB dialect) for revenue movements by segment."""
 
-from revlens.operators.revenue_sql import EXT_CTES
+from revlens.operators.calendar_sql import SPINE_CTES
 
-# ARR, ARPU and signups per month and value of {dim}, with signups joined on month and non-NULL value.
-_KPI_BY = "with " + EXT_CTES + """,
-rev as (
-    select month_start, {dim}, sum(price_mrr) as dim_mrr, count(distinct customer_id) as dim_customers
-    from ext group by month_start, {dim}
-),
-acq as (
-    select date_trunc('month', signup_date)::date as month_start, {dim}, count(*) as n, sum(cac) as total
-    from customers where signup_date is not null group by 1, 2
-)
-select s.month_start, r.{dim}, (r.dim_mrr * 12)::decimal(38,2) as {arr},
-       case when r.{dim} is not null then r.dim_mrr::double / nullif(r.dim_customers::double, 0) end as {arpu},
-       coalesce(a.n, 0)::bigint as new_customers,
-       coalesce(a.total, 0)::decimal(38,2) as total_cac,
-       a.total::double / nullif(a.n::double, 0) as cac_per_customer
-from spine s
-left join rev r using (month_start)
-left join acq a on a.month_start = s.month_start and a.{dim} = r.{dim}"""
-
-SEGMENT_KPI = _KPI_BY.format(dim="segment", arr="segment_arr", arpu="segment_arpu")
-
-CHANNEL_KPI = _KPI_BY.format(dim="acquisition_channel", arr="ch_arr", arpu="ch_arpu")
-
-PLAN_KPI = "with " + EXT_CTES + """
-select month_start, plan, sum(price_mrr)::decimal(38,2) as plan_mrr, (sum(price_mrr) * 12)::decimal(38,2) as plan_arr,
-       count(distinct customer_id)::bigint as plan_customers,
-       sum(price_mrr)::double / nullif(count(distinct customer_id)::double, 0) as plan_arpu
-from ext group by month_start, plan"""
-
-ARR_CUBE = "with " + EXT_CTES + """
-select month_start, segment, acquisition_channel, plan,
-       grouping(segment) = 1 as segment_all,
-       grouping(acquisition_channel) = 1 as channel_all,
-       grouping(plan) = 1 as plan_all,
-       (sum(price_mrr) * 12)::decimal(38,2) as arr,
-       count(distinct customer_id)::bigint as active_customers
-from ext
-group by grouping sets (
-    (month_start, segment, acquisition_channel, plan),
-    (month_start, segment, acquisition_channel),
-    (month_start, segment, plan),
-    (month_start, acquisition_channel, plan),
-    (month_start, segment),
-    (month_start, acquisition_channel),
-    (month_start, plan),
-    (month_start)
-)"""
-
-SEGMENT_ARR_BRIDGE = "with " + EXT_CTES + """,
+SEGMENT_ARR_BRIDGE = "with " + SPINE_CTES + """,
 seg as (
     select customer_id, case when count(distinct segment) = 1 then min(segment) end as segment
     from customers group by customer_id

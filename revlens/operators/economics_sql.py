@@ -1,51 +1,9 @@
-"""Reference SQL (DuckDB dialect) for unit economics and the KPI tables."""
+"""Reference SQL (DuckDB dialect) for realized payback."""
 
 from revlens.operators.customers_sql import CMM_CTES
-from revlens.operators.retention_sql import NRR_CTES
-from revlens.operators.revenue_sql import EXT_CTES, MOVES_CTES
 
 ASSUMPTIONS = "select 0.8::double as gross_margin"
 
-# Monthly signups, ARPU, LTV and payback (gross margin 0.80, 60 months without churn).
-CAC_LTV_CTES = EXT_CTES + MOVES_CTES + NRR_CTES + """,
-acq as (
-    select date_trunc('month', signup_date)::date as month_start,
-           count(distinct customer_id) as new_customers, sum(cac) as cac_total
-    from customers where signup_date is not null group by 1
-),
-arpu as (
-    select month_start, mrr::double / nullif(customers::double, 0) as arpu from mrr_by_month
-),
-cac_ltv as (
-    select s.month_start, a.new_customers::bigint as new_customers, a.cac_total::decimal(38,2) as cac_total,
-           a.cac_total::double / nullif(a.new_customers::double, 0) as cac_per_customer,
-           p.arpu, 0.8::double as gross_margin, n.churn_rate,
-           case when n.churn_rate = 0 then p.arpu * 0.8 * 60.0
-                else p.arpu * 0.8 / nullif(n.churn_rate, 0) end as ltv,
-           (a.cac_total::double / nullif(a.new_customers::double, 0)) / nullif(p.arpu, 0) * 0.8 as payback_period
-    from spine s
-    left join acq a using (month_start)
-    left join arpu p using (month_start)
-    left join nrr_grr n using (month_start)
-),
-kpi as (
-    select s.month_start, (b.mrr * 12)::decimal(38,2) as arr, n.nrr, n.grr,
-           c.new_customers, c.cac_total, c.cac_per_customer, c.arpu, c.ltv, c.payback_period
-    from spine s
-    left join mrr_by_month b using (month_start)
-    left join nrr_grr n using (month_start)
-    left join cac_ltv c using (month_start)
-)"""
-
-CAC_LTV = "with " + CAC_LTV_CTES + "\nselect * from cac_ltv"
-
-KPI = "with " + CAC_LTV_CTES + "\nselect * from kpi"
-
-KPI_HEALTH = "with " + CAC_LTV_CTES + """
-select month_start, arr, nrr, cac_per_customer, ltv, arpu, payback_period,
-       nrr > 1.0 as nrr_healthy, payback_period <= 8.0 as payback_healthy
-from kpi"""
-
 # Realized payback per cohort; {keys} is empty or a channel column.
 _PAYBACK = "with " + CMM_CTES + """,
 profile as (

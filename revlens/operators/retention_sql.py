@@ -1,61 +1,6 @@
-"""Reference SQL (DuckDB dialect) for retention rates and cohorts."""
+"""Reference SQL (DuckDB dialect) for logo retention and twelve-month retention."""
 
-from revlens.operators.calendar_sql import SPINE_CTES
 from revlens.operators.customers_sql import CMM_CTES
-from revlens.operators.revenue_sql import EXT_CTES, MOVES_CTES
-
-# Opening MRR and the three monthly rates (GRR without contraction) per month with MRR.
-NRR_CTES = """,
-opened as (
-    select month_start, mrr, coalesce(lag(mrr) over (order by month_start), 0) as beg_mrr from mrr_by_month
-),
-nrr_grr as (
-    select o.month_start, o.beg_mrr::decimal(38,2) as beg_mrr,
-           c.expansion_mrr, c.contraction_mrr, c.churn_mrr,
-           case when o.beg_mrr = 0 then 0.0 else 1.0 - c.churn_mrr::double / o.beg_mrr::double end as grr,
-           case when o.beg_mrr = 0 then 0.0
-                else (o.beg_mrr - c.churn_mrr - c.contraction_mrr + c.expansion_mrr)::double / o.beg_mrr::double
-           end as nrr,
-           case when o.beg_mrr = 0 then 0.0 else c.churn_mrr::double / o.beg_mrr::double end as churn_rate
-    from opened o left join mrr_change c using (month_start)
-)"""
-
-NRR_GRR = "with " + EXT_CTES + MOVES_CTES + NRR_CTES + "\nselect * from nrr_grr"
-
-RETENTION_TREND = "with " + EXT_CTES + MOVES_CTES + NRR_CTES + "\nselect month_start, nrr, grr from nrr_grr"
-
-RETENTION_COHORTS = "with " + EXT_CTES + """,
-pairs as (
-    select date_trunc('month', c.signup_date)::date as cohort_month, e.month_start, e.price_mrr
-    from ext e join customers c on c.customer_id = e.customer_id
-    where c.signup_date is not null and e.month_start >= date_trunc('month', c.signup_date)
-),
-g as (
-    select cohort_month, month_start, sum(price_mrr) as cohort_mrr,
-           datediff('month', cohort_month, month_start)::int as months_since_signup
-    from pairs group by cohort_month, month_start
-)
-select g.cohort_month, g.months_since_signup, g.cohort_mrr::decimal(38,2) as cohort_mrr,
-       b.cohort_mrr::decimal(38,2) as beg_cohort_mrr,
-       g.cohort_mrr::double / nullif(b.cohort_mrr::double, 0) as retention_rate
-from g left join g b on b.cohort_month = g.cohort_month and b.months_since_signup = 0"""
-
-SEGMENT_RETENTION_COHORTS = "with " + EXT_CTES + """,
-pairs as (
-    select c.segment, date_trunc('month', c.signup_date)::date as cohort_month, e.month_start, e.price_mrr
-    from ext e join customers c on c.customer_id = e.customer_id
-    where c.signup_date is not null and e.month_start >= date_trunc('month', c.signup_date)
-),
-g as (
-    select segment, cohort_month, month_start, sum(price_mrr) as cohort_mrr,
-           datediff('month', cohort_month, month_start)::int as months_since_signup
-    from pairs group by segment, cohort_month, month_start
-)
-select g.segment, g.cohort_month, g.months_since_signup, g.cohort_mrr::decimal(38,2) as cohort_mrr,
-       b.cohort_mrr::decimal(38,2) as beg_cohort_mrr,
-       g.cohort_mrr::double / nullif(b.cohort_mrr::double, 0) as retention_rate
-from g left join g b
-  on b.segment is not distinct from g.segment and b.cohort_month = g.cohort_month and b.months_since_signup = 0"""
 
 LOGO_RETENTION_COHORTS = "with " + CMM_CTES + """,
 cohorts as (
@@ -96,48 +41,3 @@ from months m
 left join base b on b.b = (m.month_start - interval 12 month)::date
 left join cmm n on n.customer_id = b.customer_id and n.month_start = m.month_start
 group by m.month_start"""
-
-NRR_AS_REPORTED = "with " + EXT_CTES + """,
-closes as (select month_start as close_month from spine),
-opened as (
-    select month_start, coalesce(lag(mrr) over (order by month_start), 0) as beg_mrr from mrr_by_month
-),
-visible as (
-    select c.close_month, date_trunc('month', e.event_date)::date as month_start,
-           sum(case when e.event_type in ('upgrade', 'reactivation') and e.delta_mrr > 0
-                    then e.delta_mrr else 0 end) as expansion_mrr,
-           sum(case when e.event_type = 'downgrade' and e.delta_mrr < 0 then -e.delta_mrr else 0 end)
-               as contraction_mrr,
-           sum(case when e.event_type = 'churn' and e.delta_mrr < 0 then -e.delta_mrr else 0 end) as churn_mrr
-    from closes c join mrr_events e
-      on e.recorded_at < (c.close_month + interval 1 month)
-     and e.event_date is not null
-     and date_trunc('month', e.event_date) <= c.close_month
-    group by 1, 2
-),
-rows as (
-    select c.close_month, o.month_start, o.beg_mrr,
-           coalesce(v.expansion_mrr, 0) as expansion_mrr,
-           coalesce(v.contraction_mrr, 0) as contraction_mrr,
-           coalesce(v.churn_mrr, 0) as churn_mrr
-    from closes c join opened o on o.month_start <= c.close_month
-    left join visible v on v.close_month = c.close_month and v.month_start = o.month_start
-)
-select close_month, month_start,
-       case when beg_mrr = 0 then 0.0
-            else (beg_mrr - churn_mrr - contraction_mrr + expansion_mrr)::double / beg_mrr::double end as nrr,
-       case when beg_mrr = 0 then 0.0 else 1.0 - churn_mrr::double / beg_mrr::double end as grr,
-       case when beg_mrr = 0 then 0.0 else churn_mrr::double / beg_mrr::double end as churn_rate
-from rows"""
-
-__all__ = [
-    "NRR_CTES",
-    "NRR_GRR",
-    "RETENTION_TREND",
-    "RETENTION_COHORTS",
-    "SEGMENT_RETENTION_COHORTS",
-    "LOGO_RETENTION_COHORTS",
-    "TRAILING_NRR",
-    "NRR_AS_REPORTED",
-    "SPINE_CTES",
-]

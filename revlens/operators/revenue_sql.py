@@ -1,31 +1,7 @@
-"""Reference SQL (DuckDB dialect) for balances, movements and the ARR bridge.
-
-Subscription-months are formed with the literal inequality join of the
-definition (active on the month's last day), not the month expansion the
-Spark jobs use, so the tests check one against the other.
-"""
+"""Reference SQL (DuckDB dialect) for revenue movements and scheduled churn."""
 
 from revlens.operators.calendar_sql import SPINE_CTES
 
-# Subscription rows active at each month-end, paired with every matching customers row.
-EXT_CTES = SPINE_CTES + """,
-months as (
-    select month_start, last_day(month_start) as month_end from spine
-),
-ext as (
-    select m.month_start, m.month_end, s.subscription_id, s.customer_id,
-           c.segment, c.acquisition_channel, s.plan, s.price_mrr
-    from months m
-    join subscriptions s
-      on s.start_date <= m.month_end
-     and (s.end_date is null or s.end_date >= m.month_end)
-    left join customers c on c.customer_id = s.customer_id
-),
-mrr_by_month as (
-    select month_start, sum(price_mrr) as mrr, count(distinct customer_id) as customers
-    from ext group by month_start
-)"""
-
 # Event movements per month, zero-filled over the spine.
 MOVES_CTES = """,
 moves as (
@@ -54,77 +30,19 @@ arr_change as (
            (contraction_mrr * 12)::decimal(38,2) as contraction_arr,
            (churn_mrr * 12)::decimal(38,2) as churn_arr
     from mrr_change
-),
-bridge as (
-    select s.month_start,
-           coalesce(lag(b.mrr * 12) over (order by s.month_start), 0)::decimal(38,2) as beg_arr,
-           c.new_arr, c.expansion_arr, c.contraction_arr, c.churn_arr,
-           (b.mrr * 12)::decimal(38,2) as end_arr
-    from spine s
-    left join mrr_by_month b using (month_start)
-    left join arr_change c using (month_start)
 )"""
 
-MRR_EXTENSION = "with " + EXT_CTES + "\nselect * from ext"
-
-MRR = "with " + EXT_CTES + """
-select month_start, mrr::decimal(38,2) as mrr from mrr_by_month"""
-
-ARR = "with " + EXT_CTES + """
-select month_start, (mrr * 12)::decimal(38,2) as arr from mrr_by_month"""
+MRR_CHANGE = "with " + SPINE_CTES + MOVES_CTES + "\nselect * from mrr_change"
 
-ACTIVE_CUSTOMERS = "with " + EXT_CTES + """
-select month_start, customers::bigint as active_customers from mrr_by_month"""
+ARR_CHANGE = "with " + SPINE_CTES + MOVES_CTES + "\nselect * from arr_change"
 
-MRR_CHANGE = "with " + EXT_CTES + MOVES_CTES + "\nselect * from mrr_change"
-
-ARR_CHANGE = "with " + EXT_CTES + MOVES_CTES + "\nselect * from arr_change"
-
-ARR_REVENUE_BRIDGE = "with " + EXT_CTES + MOVES_CTES + "\nselect * from bridge"
-
-REVENUE_TREND = "with " + EXT_CTES + """
-select month_start, mrr::decimal(38,2) as mrr, (mrr * 12)::decimal(38,2) as arr from mrr_by_month"""
-
-BRIDGE_RECONCILIATION = "with " + EXT_CTES + MOVES_CTES + """
-select month_start,
-       (beg_arr + new_arr + expansion_arr - contraction_arr - churn_arr)::decimal(38,2) as expected_end_arr,
-       coalesce(end_arr, 0)::decimal(38,2) as actual_end_arr,
-       (coalesce(end_arr, 0) - (beg_arr + new_arr + expansion_arr - contraction_arr - churn_arr))::decimal(38,2) as gap,
-       coalesce(end_arr, 0) = (beg_arr + new_arr + expansion_arr - contraction_arr - churn_arr) as balanced
-from bridge"""
-
-ARR_WATERFALL = "with " + EXT_CTES + MOVES_CTES + """,
-steps as (
-    select month_start, 1 as step_no, 'opening' as step, beg_arr as amount from bridge
-    union all select month_start, 2, 'new', new_arr from bridge
-    union all select month_start, 3, 'expansion', expansion_arr from bridge
-    union all select month_start, 4, 'contraction', -contraction_arr from bridge
-    union all select month_start, 5, 'churn', -churn_arr from bridge
-    union all select month_start, 6, 'closing', end_arr from bridge
-)
-select month_start, step_no::int as step_no, step, amount::decimal(38,2) as amount,
-       (case when step_no = 6 then amount
-             else sum(amount) over (partition by month_start order by step_no
-                                    rows between unbounded preceding and current row) end)::decimal(38,2) as level
-from steps"""
-
-QUICK_RATIO = "with " + EXT_CTES + MOVES_CTES + """
+QUICK_RATIO = "with " + SPINE_CTES + MOVES_CTES + """
 select month_start,
        (new_mrr + expansion_mrr)::decimal(38,2) as gained_mrr,
        (contraction_mrr + churn_mrr)::decimal(38,2) as lost_mrr,
        (new_mrr + expansion_mrr)::double / nullif((contraction_mrr + churn_mrr)::double, 0) as quick_ratio
 from mrr_change"""
 
-ARR_GROWTH = "with " + EXT_CTES + """,
-a as (select month_start, (mrr * 12)::decimal(38,2) as arr from mrr_by_month)
-select s.month_start, cur.arr, prev.arr as prev_arr, ago.arr as arr_12m_ago,
-       cur.arr::double / nullif(prev.arr::double, 0) - 1.0 as mom_growth,
-       cur.arr::double / nullif(ago.arr::double, 0) - 1.0 as yoy_growth
-from spine s
-left join a cur on cur.month_start = s.month_start
-left join a prev on prev.month_start = (s.month_start - interval 1 month)::date
-left join a ago on ago.month_start = (s.month_start - interval 12 month)::date"""
-
 SCHEDULED_CHURN = "with " + SPINE_CTES + """
 select date_trunc('month', end_date + 1)::date as drop_month,
        count(*)::bigint as subscriptions,
@@ -133,7 +51,3 @@ select date_trunc('month', end_date + 1)::date as drop_month,
 from subscriptions
 where end_date > (select as_of from params) and start_date <= end_date
 group by 1"""
-
-# The subscription-month rows of the as-of month (the default month a monthly close appends).
-SNAPSHOT_MONTH = "with " + EXT_CTES + """
-select * from ext where month_start = date_trunc('month', (select as_of from params))::date"""

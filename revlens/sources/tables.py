@@ -116,12 +116,3 @@ def load_subscriptions(spark: SparkSession, location: str) -> DataFrame:
 def load_mrr_events(spark: SparkSession, location: str) -> DataFrame:
     """Every MRR event row, typed; ``delta_mrr`` is signed."""
     return conform(read_table(spark, location, "mrr_events"), MRR_EVENTS, "mrr_events")
-
-
-def load_sources(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three typed inputs: customers, subscriptions, mrr_events."""
-    return (
-        load_customers(spark, location),
-        load_subscriptions(spark, location),
-        load_mrr_events(spark, location),
-    )

@@ -178,3 +178,14 @@ def test_real_exports_decode_and_land(spark):
     assert kept.count() > 0
     types = wb.narrow_types(wb.decode_workbooks(files))
     assert types.where(F.col("column_name") == "customer_id").select("data_type").distinct().collect()[0][0] == "bigint"
+
+
+def test_date_texts_keep_hours_that_the_session_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = spark.createDataFrame([("2024-03-10 02:30:00",), ("01/05/2024",), ("2024-02-30",), ("soon",)], "t string")
+        parsed = [r.d for r in texts.select(wb.parse_date_text(F.col("t")).cast("string").alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert parsed == ["2024-03-10 02:30:00", "2024-01-05 00:00:00", None, None]
