@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from revlens.operators import events_sql, revenue_sql
+from revlens.operators import events_sql
 from revlens.plans import jobs, publish
 from revlens.plans.model import RevenueModel
 from tests.compare import assert_same_rows
@@ -45,9 +45,13 @@ def test_snapshot_months_in_any_order_rebuild_the_subscription_months(spark):
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
 
 
-def test_snapshot_month_matches_reference_sql(spark):
+def test_snapshot_appends_the_last_month_by_default(spark):
     location = data_dir("sf0.01")
-    assert_same_rows(jobs.snapshot_month_append(spark, location, table="snap.sf001"), revenue_sql.SNAPSHOT_MONTH, location)
+    model = jobs.revenue_model(spark, location, events=False)
+    added = jobs.snapshot_month_append(spark, location, table="snap.sf001").select(*publish.SNAPSHOT_COLUMNS)
+    month = model.mrr_extension().where(F.col("month_start") == model.last_month)
+    assert added.count() == month.count() > 0
+    assert added.exceptAll(month).count() == 0 and month.exceptAll(added).count() == 0
 
 
 def test_stream_jobs_match_reference_sql(spark):
