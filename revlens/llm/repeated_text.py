@@ -299,7 +299,7 @@ def repeated_strings(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
 
     again = blocks.select("block", "ends", "text").mapInArrow(anchors, ANCHORS).groupBy("bucket").applyInArrow(compare, AGAIN)
     again = again.groupBy("block").agg(F.collect_list(F.struct("bucket", "hashes")).alias("again"))
-    candidates = blocks.select("block", "ids", "ends", "text").join(again, "block", "left").mapInArrow(cut, STRETCHES)
+    candidates = blocks.join(again, "block", "left").mapInArrow(cut, STRETCHES)
     return candidates.groupBy("bucket").applyInArrow(match, FOUND)
 
 
@@ -311,6 +311,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, blo
     and ``n_spans``, the number of stretches removed; columns with these names are replaced. NULL counts as empty.
     Rows without a doc_id come after all others; rows with equal ids don't repeat each other. ``length`` is from 17 to
     78 bytes.
+
+    The search is part of the returned plan: write the result before using it more than once.
     """
     if not ANCHOR < length < ANCHOR + 63:
         raise ValueError("length must be from 17 to 78 bytes")
@@ -320,7 +322,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, blo
     spark = docs.sparkSession
     size = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size >> 25, 1)
-    found = saved(repeated_strings(blocks, length, buckets), "repeated-strings")
+    found = repeated_strings(blocks, length, buckets)
     found = found.groupBy("block").agg(F.collect_list(F.struct("starts", "strings")).alias("found"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -355,4 +357,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, as_text: bool = False, blo
     kind = StringType() if as_text else BinaryType()
     fields = [StructField("text", kind) if f.name == "text" else f for f in docs.schema.fields]
     schema = StructType([*fields, *[StructField(name, LongType()) for name in added]])
-    return blocks.select("block", "rows", "ends", "text").join(found, "block", "left").mapInArrow(clean, schema)
+    # The same columns and key as in the search, so that Spark shuffles the blocks once for both joins.
+    return blocks.join(found, "block", "left").mapInArrow(clean, schema)
