@@ -196,3 +196,15 @@ def test_language_model_beats_frequencies_on_held_out_texts(spark):
     held = [r for r in got if r.held_out]
     assert len(got) == 402 and sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert all(r.n_known <= r.n_tokens for r in got)
+
+
+def test_language_model_tells_words_of_a_class_apart_by_the_fourth_word_before(spark):
+    draw = random.Random(3)
+    text = lambda pairs: " ".join(
+        " ".join([first, *(draw.choice("pqrstu") for _ in range(3)), last]) for first, last in pairs
+    )
+    rows = [(i, text(draw.choices([("left", "west"), ("right", "east")], k=30)), "x", None) for i in range(600)]
+    rows += [(1000, text([("left", "west"), ("right", "east")] * 20), "x", None)]
+    rows += [(1001, text([("left", "east"), ("right", "west")] * 20), "x", None)]
+    score = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert score[1000] > score[1001] + 10
