@@ -2,8 +2,9 @@
 
 The most frequent tokens are dealt into classes; all others form one more class. A token's probability is that of its
 class times that of the token within it. Both are softmax models over hashed features of the tokens before it: each
-of the last few at its distance (skip features) and the last two together (n-gram). Tokens of the last class follow
-their smoothed frequency. Weights start at the frequencies and learn by gradient steps on all parts of the training
+of the last few at its distance (skip features) and the last two together (n-gram). Every token counts as context,
+however rare, and the classes and weights grow with the vocabulary. Tokens of the last class follow their smoothed
+frequency. Weights start at the frequencies and learn by gradient steps on all parts of the training
 texts at once; after each round the parts' weights are averaged in slices.
 
 Rare tokens are too many to send to every task. A task therefore reports the rare tokens of its documents, and their
@@ -12,6 +13,7 @@ frequencies come from a join.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,13 +27,13 @@ from pyspark.sql import functions as F
 
 from revlens.llm.storage import saved
 
-CLASSES = 32  # of frequent tokens, with as many tokens each
-FREQUENT = CLASSES * CLASSES
-BUCKETS = 1 << 13  # a power of two
 DISTANCES = (1, 2, 3, 4)
 END = b"\n"  # white space, so never a word
 COMMON = 1 << 17  # tokens whose counts every task holds
-SLICES = 64  # of the weights, averaged apart from each other
+RANK = (1 << 18) - 1  # the bits of a token's number that hold its rank; the others are a hash of its text
+HALF = (1 << 32) - 1
+MIX = 0x1E3779B97F4A7C15
+SLICE = 1 << 17  # weights that are averaged together, apart from all others
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, chance double, "
     "rare array<struct<token: long, times: long>>"
@@ -65,31 +67,40 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return saved(counted.groupBy("token").agg(F.sum("times").alias("times")), "token-counts")
 
 
+def sizes_for(vocabulary: int) -> tuple[int, int]:
+    """How many classes of frequent tokens, with as many tokens each, and how many rows of weights.
+
+    Both grow more slowly than the vocabulary, since every task that learns holds all weights.
+    """
+    return max(32, math.ceil(vocabulary**0.25)), max(1 << 13, math.ceil(64 * vocabulary**0.5))
+
+
 def softmax(z: np.ndarray) -> np.ndarray:
     """Probabilities by row. The bounds, far beyond trained weights, keep sums of single-precision powers finite."""
     z = np.exp(np.clip(z, -80, 80))
     return z / (z @ np.ones(z.shape[1], z.dtype))[:, None]
 
 
-class Ranks(dict):
-    """Ranks by token text, remembered for tokens seen early, which are the frequent ones."""
+class Numbers(dict):
+    """Rank and hash in one number by token text, remembered for tokens seen early, which are the frequent ones."""
 
     def __init__(self, by_key: dict[int, int], most: int = 300_000) -> None:
         super().__init__()
         self.by_key, self.most = by_key, most
 
     def __missing__(self, token: bytes) -> int:
-        rank = self.by_key.get(key_of(token), COMMON)
+        key = key_of(token)
+        number = (key & (1 << 45) - 1) << 18 | self.by_key.get(key, COMMON)
         if len(self) < self.most:
-            self[token] = rank
-        return rank
+            self[token] = number
+        return number
 
 
 @dataclass
 class Model:
     """Counts of common tokens, by falling frequency, and the weights of both softmaxes.
 
-    The first ``FREQUENT`` tokens belong to class ``rank // CLASSES``.
+    The first ``frequent`` tokens belong to class ``rank // classes``.
     """
 
     ranks: dict[int, int]
@@ -99,8 +110,16 @@ class Model:
     weights: np.ndarray  # by feature and class
     member_weights: np.ndarray  # by feature with class, and member
 
+    @property
+    def classes(self) -> int:
+        return self.member_weights.shape[1]
+
+    @property
+    def frequent(self) -> int:
+        return self.classes**2
+
     def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-        """Ranks of all tokens with start marks before each text; where the tokens are; tokens; text sizes."""
+        """Numbers of all tokens with start marks before each text; where the tokens are; tokens; text sizes."""
         split = [tokens_of(text) for text in texts]
         tokens = [t for own in split for t in own]
         sizes = np.array([len(own) for own in split], np.int64)
@@ -110,40 +129,44 @@ class Model:
         return ids, at, tokens, sizes
 
     def features(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Hashed features of the tokens before each position ``at``: a column for each."""
-        before = [np.minimum(ids[at - d], FREQUENT) + 1 for d in DISTANCES]
-        mixed = [b * 31 + d for b, d in zip(before, DISTANCES, strict=True)] + [before[0] * 40_503 + before[1] * 7 + 977]
-        return np.stack([m * 2_654_435_761 >> 7 & BUCKETS - 1 for m in mixed])
+        """32-bit hashes of the tokens before each position ``at``: a row for each feature."""
+        before = [ids[at - d] >> 18 for d in DISTANCES]
+        mixed = [b * (MIX + 2 * d * HALF) for b, d in zip(before, DISTANCES, strict=True)]
+        return np.stack([m >> 32 & HALF for m in [*mixed, (mixed[0] >> 20) * MIX + mixed[1]]])
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes * len(self.weights) >> 32
 
     def members(self, features: np.ndarray, own: np.ndarray) -> np.ndarray:
-        return features * 37 + own * 1_000_003 + 11 & BUCKETS - 1
+        return self.rows(features * 1_640_531_527 + own * 1_000_000_007 & HALF)
 
     def chances(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities of every position, and member probabilities of those with a frequent token."""
-        classes = softmax(self.bias + sum(self.weights.take(f, axis=0) for f in features))
-        frequent = np.flatnonzero(target < FREQUENT)
-        own = target[frequent] // CLASSES
+        rows = self.rows(features)
+        classes = softmax(self.bias + sum(self.weights.take(f, axis=0) for f in rows))
+        frequent = np.flatnonzero(target < self.frequent)
+        own = target[frequent] // self.classes
         hashed = self.members(features[:, frequent], own)
         members = self.member_bias.take(own, axis=0) + sum(self.member_weights.take(f, axis=0) for f in hashed)
-        return classes, frequent, own, hashed, softmax(members)
+        return rows, classes, frequent, own, hashed, softmax(members)
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log10 probability of each token; for rare ones, of their class only."""
-        target = ids[at]
-        classes, frequent, own, _, members = self.chances(self.features(ids, at), target)
-        chance = classes[:, CLASSES].astype(np.float64)
-        chance[frequent] = classes[frequent, own].astype(np.float64) * members[np.arange(len(own)), target[frequent] % CLASSES]
+        target = ids[at] & RANK
+        _, classes, frequent, own, _, members = self.chances(self.features(ids, at), target)
+        chance = classes[:, self.classes].astype(np.float64)
+        within = members[np.arange(len(own)), target[frequent] % self.classes]
+        chance[frequent] = classes[frequent, own].astype(np.float64) * within
         return np.log10(np.maximum(chance, 1e-30))
 
     def learn(self, ids: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One gradient step on a minibatch, each weight with its own step size."""
-        target, n = ids[at], len(at)
-        features = self.features(ids, at)
-        classes, frequent, own, hashed, members = self.chances(features, target)
-        classes[np.arange(n), np.minimum(target // CLASSES, CLASSES)] -= 1
-        members[np.arange(len(own)), target[frequent] % CLASSES] -= 1
+        target, n = ids[at] & RANK, len(at)
+        rows, classes, frequent, own, hashed, members = self.chances(self.features(ids, at), target)
+        classes[np.arange(n), np.minimum(target // self.classes, self.classes)] -= 1
+        members[np.arange(len(own)), target[frequent] % self.classes] -= 1
         for table, sums, where, error in (
-            (self.weights, self.squares[0], features, classes), (self.member_weights, self.squares[1], hashed, members),
+            (self.weights, self.squares[0], rows, classes), (self.member_weights, self.squares[1], hashed, members),
         ):
             for f in where:
                 if not len(f):
@@ -151,40 +174,58 @@ class Model:
                 both = np.sort(f << 32 | np.arange(len(f)))  # rows of one feature together
                 order, f = both & 0xFFFFFFFF, both >> 32
                 starts = np.flatnonzero(np.r_[True, f[1:] != f[:-1]])
-                slope = np.add.reduceat(error[order], starts, axis=0)
-                rows = f[starts]
-                sums[rows] += slope * slope
-                table[rows] -= rate * slope / np.sqrt(sums[rows] + 1)
+                slope = error.take(order[starts], axis=0)
+                times = np.diff(starts, append=len(f))
+                several = times > 1
+                if several.any():  # most features of a minibatch occur once and need no sum
+                    repeated = error.take(order[np.repeat(several, times)], axis=0)
+                    slope[several] = np.add.reduceat(repeated, np.r_[0, np.cumsum(times[several])[:-1]], axis=0)
+                f = f[starts]
+                squares = sums.take(f, axis=0)
+                squares += slope * slope
+                sums[f] = squares
+                squares += 1
+                slope *= rate
+                slope /= np.sqrt(squares, out=squares)
+                table[f] = table.take(f, axis=0) - slope
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("squares", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self.known = Ranks(self.ranks)
+        self.known = Numbers(self.ranks)
         self.squares = [np.zeros_like(self.weights), np.zeros_like(self.member_weights)]
 
 
-def start_model(counts: DataFrame, total: int) -> Model:
+def start_model(counts: DataFrame, total: int, distinct: int) -> Model:
     """A model of frequencies alone. Classes hold neighbours in frequency."""
+    classes, rows = sizes_for(distinct)
     top = counts.orderBy(F.desc("times"), "token").limit(COMMON).toArrow()
     times = top["times"].to_numpy().astype(float)
-    by_class = np.zeros(FREQUENT)
-    by_class[: len(times)] = times[:FREQUENT]
-    shares = np.r_[by_class.reshape(CLASSES, CLASSES).sum(axis=1), max(total - by_class.sum(), 0) + 1]
-    smoothed = np.maximum(by_class, 1e-9).reshape(CLASSES, CLASSES)
+    by_class = np.zeros(classes**2)
+    by_class[: len(times)] = times[: classes**2]
+    shares = np.r_[by_class.reshape(classes, classes).sum(axis=1), max(total - by_class.sum(), 0) + 1]
+    smoothed = np.maximum(by_class, 1e-9).reshape(classes, classes)
     return Model(
         {token: i for i, token in enumerate(top["token"].to_pylist())},
         times,
         np.log(np.maximum(shares, 1e-9) / shares.sum()).astype(np.float32),
         np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.zeros((BUCKETS, CLASSES + 1), np.float32),
-        np.zeros((BUCKETS, CLASSES), np.float32),
+        np.zeros((rows, classes + 1), np.float32),
+        np.zeros((rows, classes), np.float32),
     )
 
 
-def train_round(docs: DataFrame, model: Model, rate: float, batch_tokens: int = 1 << 15) -> None:
-    """Let every task learn from its part of ``docs`` and give ``model`` the average weights, by tokens learnt from."""
+def train_round(docs: DataFrame, tokens: int, model: Model, rate: float, batch_tokens: int = 1 << 15) -> None:
+    """Let every task learn from its part of ``docs`` and give ``model`` the average weights, by tokens learnt from.
+
+    ``tokens`` is about how many ``docs`` has.
+    Weights travel in half precision, which is far finer than a gradient step. Small parts are learnt from in one
+    task, with a token for every four weights or more, so that what travels stays in proportion to the texts.
+    """
+    size = model.weights.size + model.member_weights.size
+    slices = -(-size // SLICE)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
@@ -195,20 +236,20 @@ def train_round(docs: DataFrame, model: Model, rate: float, batch_tokens: int =
                     model.learn(ids, part, rate)
                 seen += len(at)
         if seen:
-            parts = np.array_split(np.r_[model.weights.ravel(), model.member_weights.ravel()], SLICES)
-            columns = [pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES, pa.int64())]
+            parts = np.array_split(np.r_[model.weights.ravel(), model.member_weights.ravel()].astype(np.float16), slices)
+            columns = [pa.array(range(slices), pa.int32()), pa.array([seen] * slices, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in parts])], ["slice", "seen", "weights"])
 
     def average(group: pa.Table) -> pa.Table:
         total, seen = 0.0, sum(group["seen"].to_pylist())
         for n, weights in zip(group["seen"], group["weights"], strict=True):
-            total = total + np.frombuffer(weights.as_py(), np.float32) * (n.as_py() / seen)
+            total = total + np.frombuffer(weights.as_py(), np.float16).astype(np.float32) * (n.as_py() / seen)
         return pa.table({"slice": group["slice"][:1], "weights": [total.astype(np.float32).tobytes()]})
 
-    learnt = docs.select("text").mapInArrow(learn, "slice int, seen long, weights binary")
-    slices = learnt.groupBy("slice").applyInArrow(average, "slice int, weights binary").collect()
-    if slices:
-        values = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(slices, key=lambda r: r["slice"])])
+    learnt = docs.select("text").coalesce(max(1, 4 * tokens // size)).mapInArrow(learn, "slice int, seen long, weights binary")
+    averages = learnt.groupBy("slice").applyInArrow(average, "slice int, weights binary").collect()
+    if averages:
+        values = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(averages, key=lambda r: r["slice"])])
         model.weights = values[: model.weights.size].reshape(model.weights.shape).copy()
         model.member_weights = values[model.weights.size :].reshape(model.member_weights.shape).copy()
 
@@ -231,10 +272,10 @@ def score_documents(
     counts = count_tokens(training)
     totals = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, distinct = totals["n"], totals["v"]
-    model = start_model(counts, total)
+    model = start_model(counts, total, distinct)
     for r in range(rounds):
-        train_round(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == r), model, rate)
-    frequent = min(FREQUENT, len(model.times))
+        train_round(training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == r), total // rounds, model, rate)
+    frequent = min(model.frequent, len(model.times))
     rest = np.log10(total - model.times[:frequent].sum() + distinct - frequent + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,9 +286,9 @@ def score_documents(
                 batch = whole.slice(first, 500)
                 ids, at, tokens, sizes = model.numbers(batch.column("text").to_pylist())
                 chance = np.concatenate([model.log_chances(ids, at[i : i + 8192]) for i in range(0, len(at), 8192)])
-                own = ids[at]
+                own = ids[at] & RANK
                 base = seen[own]
-                chance += np.where(own >= FREQUENT, base - rest, 0)
+                chance += np.where(own >= model.frequent, base - rest, 0)
                 starts = np.r_[0, np.cumsum(sizes)[:-1]]
                 rare: list[Counter] = [Counter() for _ in sizes]
                 missing = np.flatnonzero(own == COMMON)

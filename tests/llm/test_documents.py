@@ -208,3 +208,15 @@ def test_language_model_tells_words_of_a_class_apart_by_the_fourth_word_before(s
     rows += [(1001, text([("left", "east"), ("right", "west")] * 20), "x", None)]
     score = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
     assert score[1000] > score[1001] + 10
+
+
+def test_language_model_learns_from_rare_words_and_grows_with_the_vocabulary(spark):
+    draw = random.Random(5)
+    text = lambda words, swap=0: " ".join(f"w{w} {('west', 'east')[(w + swap) % 2]}" for w in words)
+    rows = [(i, text(draw.choices(range(3000), [5] * 1500 + [1] * 1500, k=100)), "x", None) for i in range(1500)]
+    rare = range(1500, 3000)
+    rows += [(2000, text(rare), "x", None), (2001, text(rare, swap=1), "x", None)]
+    score = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert score[2000] > score[2001] + 20
+    (classes, size), (more_classes, larger) = lm.sizes_for(10**6), lm.sizes_for(10**7)
+    assert more_classes > classes and larger > 3 * size
