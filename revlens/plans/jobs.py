@@ -23,6 +23,7 @@ from revlens.plans import publish
 from revlens.plans.model import RevenueModel
 from revlens.sources import landing, tables, workbooks
 from revlens.streaming import events as event_stream
+from revlens.streaming import progress
 from revlens.streaming import workbooks as workbook_stream
 
 AsOf = dt.date | str | None
@@ -421,26 +422,32 @@ def stream_source(location: str, name: str) -> str:
 def mrr_event_stream_landing(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
     """Land the MRR event feed as a stream (available data, then stop) and return the landed events.
 
-    Progress is kept per location, so a later run reads new files only.
+    Progress is kept per location, so a later run reads new files only. If a file was rewritten, all are landed anew.
     """
-    base = run_dir or session.state_dir(spark, "mrr_event_stream_landing", location)
     source = stream_source(location, "mrr_events")
+    base = progress.current_dir(spark, source, run_dir or session.state_dir(spark, "mrr_event_stream_landing", location))
     event_stream.land_event_stream(spark, source, f"{base}/events", f"{base}/checkpoint").awaitTermination()
     return event_stream.landed_events(spark, f"{base}/events")
 
 
 def stream_mrr_change(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
-    """Keep monthly movement totals from the event feed as a stream (available data, then stop); runs resume."""
-    base = run_dir or session.state_dir(spark, "stream_mrr_change", location)
+    """Keep monthly movement totals from the event feed as a stream (available data, then stop).
+
+    Runs resume, or start anew if a file was rewritten.
+    """
     source = stream_source(location, "mrr_events")
+    base = progress.current_dir(spark, source, run_dir or session.state_dir(spark, "stream_mrr_change", location))
     event_stream.stream_movement_totals(spark, source, base, f"{base}/checkpoint").awaitTermination()
     return event_stream.movement_totals(spark, base)
 
 
 def workbook_stream_landing(spark: SparkSession, location: str, run_dir: str | None = None) -> DataFrame:
-    """Land the sheet rows of exported workbooks as their files arrive (available data, then stop); runs resume."""
-    base = run_dir or session.state_dir(spark, "workbook_stream_landing", location)
+    """Land the sheet rows of exported workbooks as their files arrive (available data, then stop).
+
+    Runs resume, or start anew if a file was rewritten.
+    """
     source = stream_source(location, "workbook_files")
+    base = progress.current_dir(spark, source, run_dir or session.state_dir(spark, "workbook_stream_landing", location))
     workbook_stream.land_workbook_table_stream(
         spark, source, f"{base}/sheets", f"{base}/checkpoint"
     ).awaitTermination()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from revlens.operators.events import mrr_events_dedup
@@ -112,3 +113,18 @@ def test_workbook_table_lands_each_file_once(spark, scratch_dir):
         spark.createDataFrame([(f"{name}.xlsx", content)], "path string, content binary").write.mode("append").parquet(path)
         landed = jobs.workbook_stream_landing(spark, scratch_dir)
     assert landed.count() == 5 and landed.select("path").distinct().count() == 2
+
+
+def test_rewritten_exports_are_read_again(spark, scratch_dir):
+    events = spark.read.parquet(os.path.join(data_dir("sf0.001"), "mrr_events.parquet"))
+    for n in (40, 70):
+        pq.write_table(events.orderBy("event_id").limit(n).toArrow(), f"{scratch_dir}/mrr_events.parquet")
+        book = workbook_bytes([("plans", [["name"], *[["x"]] * n])])
+        files = spark.createDataFrame([("book.xlsx", bytearray(book))], "path string, content binary")
+        pq.write_table(files.toArrow(), f"{scratch_dir}/workbook_files.parquet")
+        expected = mrr_events_dedup(tables.load_mrr_events(spark, scratch_dir))
+        for _ in range(2):
+            assert jobs.mrr_event_stream_landing(spark, scratch_dir).count() == expected.count()
+            assert jobs.workbook_stream_landing(spark, scratch_dir).count() == n + 1
+            totals = jobs.stream_mrr_change(spark, scratch_dir).agg(F.sum("new_mrr")).first()
+            assert totals == expected.agg(*movement_sums()).select("new_mrr").first()
