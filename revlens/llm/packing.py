@@ -112,32 +112,46 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
     return [(filling, bins) for groups in open_bins.values() for filling, bins in groups]
 
 
-def fillings(counts: np.ndarray, room: int, width: int = 4, steps: int = 400) -> list[Filling]:
-    """The ``width`` least wasteful undominated ways to fill ``room``, best first.
-
-    Longer pieces are tried first, so a single piece stands for all shorter ones that it dominates. The search ends
-    at ``width`` fillings without waste, or after ``steps`` nodes once it has found any.
+def dominated(filling: Filling, other: Filling) -> bool:
+    """Whether the pieces of ``filling`` fit into the places of those of ``other``, which is then as good or better."""
+    places = [size for size, n in other for _ in range(n)]
+    for size, n in filling:
+        for _ in range(n):
+            at = min((i for i, place in enumerate(places) if place >= size), key=places.__getitem__, default=None)
+            if at is None:
+                return False
+            places[at] -= size
+    return True
+
+
+def fillings(counts: np.ndarray, room: int, steps: int = 400) -> Iterator[Filling]:
+    """The undominated ways to fill ``room``, least wasteful first.
+
+    Every length is taken as often as fits, and any fewer times. Longer pieces are tried first. The search ends after
+    ``steps`` nodes once it has found any filling.
     """
     sizes = np.flatnonzero(counts[: room + 1])[::-1]
     found: list[tuple[int, Filling]] = []
     stack: list[tuple[int, int, Filling]] = [(0, room, ())]
     visited = 0
-    while stack:
+    while stack and not (found and visited > steps):
         at, left, chosen = stack.pop()
         visited += 1
         at = max(at, int(np.searchsorted(-sizes, -left)))
         if at >= len(sizes):
             found.append((left, chosen))
-            if sum(waste == 0 for waste, _ in found) >= width or visited > steps:
-                break
             continue
         size = int(sizes[at])
-        if at + 1 < len(sizes) and visited <= steps:
-            stack.append((at + 1, left, chosen))
         most = min(left // size, int(counts[size]))
-        stack.append((at + 1, left - most * size, (*chosen, (size, most))))
+        fewest = 0 if at + 1 < len(sizes) and visited <= steps else most
+        for n in range(fewest, most + 1):
+            stack.append((at + 1, left - n * size, (*chosen, (size, n)) if n else chosen))
     found.sort(key=lambda x: (x[0], sum(n for _, n in x[1])))
-    return [filling for _, filling in found[:width]]
+    given: list[Filling] = []
+    for _, filling in found:
+        if not any(dominated(filling, other) for other in given):
+            given.append(filling)
+            yield filling
 
 
 def complete_bins(counts: np.ndarray, capacity: int, budget: int = 2_000) -> list[tuple[Filling, int]]:
@@ -150,7 +164,7 @@ def complete_bins(counts: np.ndarray, capacity: int, budget: int = 2_000) -> lis
     used = sum(n for _, n in best)
     total = int((np.arange(capacity + 1) * counts).sum())
     fewest = -(-total // capacity)
-    path: list[tuple[np.ndarray, int, int, list[tuple[Filling, int]], int, int]] = []
+    path: list[tuple[np.ndarray, int, int, Iterator[Filling], int, int]] = []
     state: tuple | None = (counts.copy(), 0, 0)
     chosen: list[tuple[Filling, int]] = []
     while used > fewest and budget > 0:
@@ -159,21 +173,22 @@ def complete_bins(counts: np.ndarray, capacity: int, budget: int = 2_000) -> lis
             longest = int(np.flatnonzero(left)[-1]) if left.any() else 0
             if not longest:
                 best, used = list(chosen), bins
-                options: list = []
+                options: Iterator[Filling] = iter(())
             else:
-                left[longest] -= 1
-                options = [((longest, 1), *f) for f in fillings(left, capacity - longest)]
-                left[longest] += 1
-            path.append((left, bins, waste, options[::-1], len(chosen), longest))
+                others = left.copy()
+                others[longest] -= 1
+                options = fillings(others, capacity - longest)
+            path.append((left, bins, waste, options, len(chosen), longest))
         if not path:
             break
         left, bins, waste, options, depth, longest = path[-1]
         del chosen[depth:]
-        if not options:
+        filling = next(options, None)
+        if filling is None:
             path.pop()
             state = None
             continue
-        filling, budget = options.pop(), budget - 1
+        filling, budget = ((longest, 1), *filling), budget - 1
         need: dict[int, int] = {}
         for size, n in filling:
             need[size] = need.get(size, 0) + n

@@ -178,6 +178,12 @@ def test_classifiers_separate_held_out_texts(spark):
         assert module.classify(docs, marks.limit(0)).count() == 602
 
 
+def test_packing_takes_a_length_fewer_times_than_fits():
+    counts = np.zeros(2049, np.int64)
+    counts[[840, 512, 389, 307]] = 2
+    assert sum(n for _, n in packing.complete_bins(counts, 2048)) == 2
+
+
 def test_maximal_segments_match_the_definition():
     assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]), 0.0) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
 
