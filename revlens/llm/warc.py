@@ -118,24 +118,36 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def inflate(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``at``, up to any damage, and where the member ends; None if it is damaged."""
+    member, parts, step = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data) and not member.eof:
+        before = member.copy() if step > 1 else member
+        try:
+            parts.append(member.decompress(data[at : at + step]))
+        except zlib.error:
+            if step == 1:
+                break
+            member, step = before, 1  # byte by byte up to the damage
+            continue
+        at = min(at + step, len(data))
+    return b"".join(parts), at - len(member.unused_data) if member.eof else None
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """(offset, length, headers, payload) of every readable record; headers are None for a gap of unreadable bytes.
 
     A gzip member counts as one stretch of the file; all records within it have its offset and length.
+    Records before the damage in a member are kept, with length 0, since all bytes of that member count as a gap.
     """
     at, gap = 0, None
     while at < len(data):
         found: list[tuple[dict[str, str] | None, bytes]] = []
         end = at
         if data.startswith(MEMBER, at):
-            member = zlib.decompressobj(31)
-            try:
-                inner = member.decompress(memoryview(data)[at:])
-                if member.eof:
-                    end = len(data) - len(member.unused_data)
-                    found = [(headers, payload) for _, _, headers, payload in salvage(inner)]
-            except zlib.error:
-                pass
+            inner, whole = inflate(data, at)
+            end = whole or at
+            found = [(headers, payload) for _, _, headers, payload in salvage(inner)]
         elif record := parse_record(data, at):
             end, found = record[0], [record[1:]]
         if end > at:
@@ -148,6 +160,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
             continue
         gap = at if gap is None else gap
         nexts = [n for n in (data.find(VERSION, at + 1), data.find(MEMBER, at + 1)) if n >= 0]
+        for headers, payload in found:
+            if headers is not None:
+                yield at, 0, headers, payload
         at = min(nexts, default=len(data))
     if gap is not None:
         yield gap, len(data) - gap, None, b""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import numpy as np
 
@@ -20,9 +21,9 @@ def test_salvage_goes_on_after_damage():
     damaged = records[1].replace(b"page 1", b"page X")  # made-up damage: the digest no longer fits
     plain = records[0] + damaged + b"junk" + records[2]
     packed = b"".join(map(gzip.compress, records[3:]))
-    broken = gzip.compress(records[1])[:-9]
+    broken = gzip.compress(records[1])[:-9]  # made-up damage after the whole record
     found = list(warc.salvage(plain + broken + packed))
-    assert [p for _, _, h, p in found if h] == [f"page {i} WARC/1.1 inside".encode() for i in (0, 2, 3, 4)]
+    assert [p for _, _, h, p in found if h] == [f"page {i} WARC/1.1 inside".encode() for i in (0, 2, 1, 3, 4)]
     gaps = [(a, a + n) for a, n, h, _ in found if h is None]
     assert gaps[0] == (len(records[0]), len(records[0]) + len(damaged) + 4) and len(gaps) == 2
     assert sum(n for _, n, _, _ in found) == len(plain + broken + packed)
@@ -68,3 +69,17 @@ def test_search_finds_the_true_neighbours(spark):
             assert all(abs(found[q, r][1] - scores[found[q, r][0]]) < 1e-9 for r in range(1, 11))
         assert hits >= 0.98 * 760
     assert neighbours.search(neighbours.build_index(table.limit(0)), index, 5).count() == 0
+
+
+def test_records_before_the_damage_in_a_shared_member_are_kept():
+    """The records and their damage are made up."""
+    draw = random.Random(1)
+    bodies = [bytes(draw.choices(b"abcdefgh", k=3000)) for _ in range(40)]
+    head = "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: 3000\r\n\r\n"
+    data = gzip.compress(b"".join((head % warc.digest(b)).encode() + b + b"\r\n\r\n" for b in bodies))
+    middle = len(data) // 2
+    for damaged in (data[:middle], data[:middle] + b"\xff" * 400 + data[middle + 400 :]):
+        found = list(warc.salvage(damaged + gzip.compress(b"")))
+        kept = [payload for _, _, headers, payload in found if headers is not None]
+        assert len(kept) >= 18 and kept == bodies[: len(kept)]
+        assert any(headers is None for _, _, headers, _ in found)
