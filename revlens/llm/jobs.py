@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     contamination,
+    language_id,
     language_model,
     neighbours,
     packing,
@@ -111,6 +112,11 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     return language_model.score_documents(read_table(spark, location, "documents"))
 
 
+def document_languages(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """The language of each document, learnt from three quarters of the ids; ``vocabulary`` as in ``language_id``."""
+    return language_id.identify(read_table(spark, location, "documents"), vocabulary)
+
+
 def repeated_text_report(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document repeats earlier ones, and the digest of what remains."""
     docs = read_table(spark, location, "documents").select("doc_id", "text")
