@@ -10,6 +10,7 @@ rows, and every piece looks up its sequence by its length and its number among t
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +35,13 @@ def byte_characters() -> dict[str, int]:
 class Encoder:
     """Token ids of a byte-level BPE tokenizer file.
 
-    A text that holds one of the file's special tokens goes through the ``tokenizers`` library. All others take the
-    same merges through ``tiktoken``, which gives the same ids several times faster.
+    A text that holds one of the file's special tokens, or white space so long that ``tiktoken`` runs out of stack, goes
+    through the ``tokenizers`` library. All others take the same merges through ``tiktoken``, which gives the same ids
+    several times faster.
     """
 
+    LONG_SPACE = re.compile(r"\s{10000}")
+
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, definition: str) -> None:
@@ -53,7 +57,7 @@ class Encoder:
         self.exact = Tokenizer.from_str(definition)
 
     def __call__(self, text: str) -> np.ndarray:
-        if any(t in text for t in self.special):
+        if any(t in text for t in self.special) or len(text) >= 10_000 and self.LONG_SPACE.search(text):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.fast.encode_ordinary(text), "<u4")
 
@@ -183,6 +187,11 @@ def complete_bins(counts: np.ndarray, capacity: int, budget: int = 2_000) -> lis
             break
         left, bins, waste, options, depth, longest = path[-1]
         del chosen[depth:]
+        limit = (used - 1) * capacity - total
+        if waste > limit:  # a better solution was found since
+            path.pop()
+            state = None
+            continue
         filling = next(options, None)
         if filling is None:
             path.pop()
@@ -194,8 +203,8 @@ def complete_bins(counts: np.ndarray, capacity: int, budget: int = 2_000) -> lis
             need[size] = need.get(size, 0) + n
         times = min(int(left[size]) // n for size, n in need.items())
         spare = capacity - sum(size * n for size, n in need.items())
-        if waste + spare * times > (used - 1) * capacity - total:
-            times = ((used - 1) * capacity - total - waste) // spare
+        if waste + spare * times > limit:
+            times = (limit - waste) // spare
         if times <= 0:
             state = None
             continue

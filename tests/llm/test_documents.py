@@ -184,6 +184,37 @@ def test_packing_takes_a_length_fewer_times_than_fits():
     assert sum(n for _, n in packing.complete_bins(counts, 2048)) == 2
 
 
+def test_packing_leaves_branches_that_a_better_solution_outdates():
+    by_length = {128: 2, 512: 4, 576: 4, 640: 4, 704: 1, 768: 2, 832: 4, 1024: 3, 1216: 2, 1600: 4, 1728: 3, 1856: 3, 1984: 1}
+    counts = np.zeros(2049, np.int64)
+    counts[list(by_length)] = list(by_length.values())
+    solution = packing.complete_bins(counts, 2048)
+    assert {s: sum(dict(f).get(s, 0) * n for f, n in solution) for s in by_length} == by_length
+    assert all(sum(size * n for size, n in filling) <= 2048 for filling, _ in solution)
+
+
+def test_packing_finds_the_fewest_sequences_of_small_sets():
+    def fewest(pieces: list[int], rooms: tuple[int, ...] = ()) -> int:
+        if not pieces:
+            return len(rooms)
+        size, rest = pieces[0], pieces[1:]
+        fits = {r: i for i, r in enumerate(rooms) if r >= size}
+        ways = [fewest(rest, (*rooms[:i], r - size, *rooms[i + 1 :])) for r, i in fits.items()]
+        return min([*ways, fewest(rest, (*rooms, 12 - size))])
+
+    rng = random.Random(8)
+    for _ in range(60):
+        pieces = sorted((rng.randint(1, 12) for _ in range(rng.randint(0, 8))), reverse=True)
+        solution = packing.complete_bins(np.bincount(pieces, minlength=13), 12)
+        assert sum(n for _, n in solution) == fewest(pieces), pieces
+
+
+def test_very_long_white_space_is_tokenised():
+    encode = packing.Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    for text in (" " * 1_000_000, "a" + "\n" * 300_000 + "b"):
+        assert encode.exact.decode(encode(text).tolist()) == text
+
+
 def test_maximal_segments_match_the_definition():
     assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]), 0.0) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
 

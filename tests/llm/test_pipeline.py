@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from revlens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -25,3 +29,41 @@ def test_pipeline_packs_what_its_stages_keep(spark):
             assert start == end
             end += length
     assert all(sum(length for _, length in runs) <= 2048 for runs in by_sequence.values())
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    location = data_dir("sf0.001")
+    names = ["row", "n_words", "matches", "n_removed", "component_id"]
+    docs = read_table(spark, location, "documents").withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, location)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", *names).collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+
+
+def test_other_splits_drop_the_same_documents(spark, scratch_dir):
+    """Executors may come or go between the search for copies and their removal, and Spark then splits files anew."""
+    texts = [f"invented text number {i % 60} of this test, " * 20 for i in range(460)]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(4)
+    rows.write.parquet(f"{scratch_dir}/documents")
+    docs = spark.read.parquet(f"{scratch_dir}/documents")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        left = [r.text for r in kept.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", largest)
+    assert len(left) == len(set(left)) > 0
+
+
+def test_runs_leave_only_their_result_behind(spark):
+    def folders() -> set[str]:
+        return set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "revlens-runs", "*", "*")))
+
+    before = folders()
+    packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    assert packed.count() > 0
+    new = folders() - before
+    assert len(new) == 1 and "/packing/" in new.pop()
