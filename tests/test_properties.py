@@ -151,6 +151,6 @@ def test_salted_hot_keys_give_the_same_rows(spark):
     known = plain.customers.select("customer_id").distinct()
     for how in ("inner", "left", "left_semi", "left_anti"):
         x = plain.subscriptions.join(known, "customer_id", how)
-        y = hot_key_join(plain.subscriptions, known, "customer_id", how, min_rows=3, buckets=4)
+        y = hot_key_join(plain.subscriptions, known, "customer_id", how, min_rows=3, rows_per_salt=2)
         assert sorted(map(tuple, x.collect()), key=repr) == sorted(map(tuple, y.select(*x.columns).collect()), key=repr), how
     assert subscriptions_quarantine(plain.subscriptions, plain.customers).count() > 0
