@@ -205,3 +205,51 @@ def segment_arr_bridge(events: DataFrame, spine: DataFrame, customers: DataFrame
             "net_new_arr"
         ),
     )
+
+
+def arpu_change_drivers(
+    spans: DataFrame, steps: DataFrame, dimension: DataFrame, last_month, columns: tuple[str, ...] = ("segment", "acquisition_channel")
+) -> DataFrame:
+    """Each month's change in revenue per customer, split into shifts between customer groups and changes within them.
+
+    ``spans`` and ``steps`` are customers' active months and revenue steps; ``dimension`` has one row per customer and
+    gives the group in each of ``columns``, where NULL, also of unknown customers, is a group too. ``mix_effect`` is the
+    change in a group's share of customers times how far its ARPU lies from the overall one, ``rate_effect`` the change
+    in its ARPU times its share, both with the mean of the two months. They add up to the change in overall ARPU exactly,
+    but for the rounding of doubles; effects under a millionth are 0. Months without customers, or after one, are left
+    out.
+    """
+    groups = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("group_value")) for c in columns])
+    keys = ["dimension", "group_value"]
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        known = rows.where("customer_id is not null").join(dimension.select("customer_id", *columns), "customer_id", "left")
+        return known.withColumn("group", F.explode(groups)).select("*", "group.*")
+
+    revenue = intervals.month_totals(grouped(steps), keys, last_month)
+    counts = intervals.distinct_counts(grouped(spans), keys, last_month, "n")
+    zero = F.lit(0).cast("decimal(38,2)")
+    months = revenue.select(*keys, "month_start", F.coalesce("mrr", zero).alias("mrr"), F.lit(0).cast("long").alias("n"))
+    months = months.unionAll(counts.select(*keys, "month_start", zero.alias("mrr"), "n"))
+    # Each month's figures also stand beside those of the month after it.
+    now = months.select(*keys, "month_start", "n", "mrr", F.lit(0).alias("n0"), zero.alias("mrr0"))
+    before = months.select(
+        *keys, F.add_months("month_start", 1).alias("month_start"), F.lit(0).alias("n"), zero.alias("mrr"),
+        F.col("n").alias("n0"), F.col("mrr").alias("mrr0"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("n", "mrr", "n0", "mrr0")]
+    rows = now.unionAll(before.where(F.col("month_start") <= last_month)).groupBy(*keys, "month_start").agg(*sums)
+    totals = rows.groupBy("dimension", "month_start").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "mrr", "n0", "mrr0")])
+    rows = rows.join(F.broadcast(totals.where("all_n > 0 and all_n0 > 0")), ["dimension", "month_start"])
+    share, share0 = ratio("n", "all_n"), ratio("n0", "all_n0")
+    arpu, arpu0 = F.coalesce(ratio("mrr", "n"), ratio("mrr0", "n0")), F.coalesce(ratio("mrr0", "n0"), ratio("mrr", "n"))
+    overall = (ratio("all_mrr", "all_n") + ratio("all_mrr0", "all_n0")) / 2
+    clear = lambda effect: F.when(F.abs(effect) < 1e-6, 0.0).otherwise(effect)
+    return rows.select(
+        "dimension",
+        "month_start",
+        "group_value",
+        F.col("n").cast("bigint").alias("customers"),
+        clear((share - share0) * ((arpu + arpu0) / 2 - overall)).alias("mix_effect"),
+        clear((arpu - arpu0) * (share + share0) / 2).alias("rate_effect"),
+    )

@@ -164,6 +164,18 @@ def bridge_reconciliation(spark: SparkSession, location: str, as_of: AsOf = None
     return revenue_model(spark, location, as_of).bridge_reconciliation()
 
 
+def bridge_gap_causes(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    return revenue_model(spark, location, as_of).bridge_gap_causes()
+
+
+def arpu_change_drivers(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    return revenue_model(spark, location, as_of, events=False).arpu_change_drivers()
+
+
+def kpi_corrected(spark: SparkSession, location: str, as_of: AsOf = None, gross_margin: float = 0.80) -> DataFrame:
+    return revenue_model(spark, location, as_of, gross_margin=gross_margin).kpi_corrected()
+
+
 # customer-level analytics
 def customer_monthly_mrr(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     return revenue_model(spark, location, as_of, events=False).customer_monthly_mrr()
@@ -239,6 +251,19 @@ def channel_realized_payback(
     return revenue_model(spark, location, as_of, events=False, gross_margin=gross_margin).channel_realized_payback()
 
 
+# looking ahead
+def churn_risk(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    return revenue_model(spark, location, as_of, events=False).churn_risk()
+
+
+def cohort_mrr_forecast(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    return revenue_model(spark, location, as_of, events=False).cohort_mrr_forecast()
+
+
+def arr_forecast(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
+    return revenue_model(spark, location, as_of, events=False).arr_forecast()
+
+
 # event log
 def late_event_restatement(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     return revenue_model(spark, location, as_of).late_event_restatement()

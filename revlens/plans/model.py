@@ -17,9 +17,10 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.operators import breakdowns, calendar, customers as cust, economics, events as ev
-from revlens.operators import intervals, quality, reports, retention, revenue
+from revlens.operators import breakdowns, calendar, customers as cust, economics, events as ev, forecasts
+from revlens.operators import intervals, quality, reconciliation, reports, retention, revenue
 
 
 class RevenueModel:
@@ -227,6 +228,35 @@ class RevenueModel:
     def bridge_reconciliation(self) -> DataFrame:
         return reports.bridge_reconciliation(self._bridge)
 
+    def bridge_gap_causes(self) -> DataFrame:
+        bounds = intervals.with_active_bounds(self.subscriptions.distinct(), self.as_of)
+        distinct_steps = intervals.steps(bounds, ["customer_id"], intervals.revenue_measures())
+        return reconciliation.bridge_gap_causes(
+            self.spine, self.weighted_steps, self.customer_steps, distinct_steps, self.events
+        )
+
+    def arpu_change_drivers(self) -> DataFrame:
+        return breakdowns.arpu_change_drivers(
+            self.customer_spans, self.customer_steps, self.customer_dimension(), self.last_month
+        )
+
+    def corrected(self) -> "RevenueModel":
+        """The same model over tables without repeated rows, one row per customer, and event types read leniently."""
+        customers = self.customer_dimension().select(self.customers.columns)
+        subscriptions = self.subscriptions.dropDuplicates(["subscription_id"])
+        events = self.events.dropDuplicates(["event_id"]).withColumn("event_type", F.lower(F.trim("event_type")))
+        return RevenueModel(
+            self.spark, customers, subscriptions, events, self.as_of, self.gross_margin, self.no_churn_months, self.hot_rows
+        )
+
+    def kpi_corrected(self) -> DataFrame:
+        """:meth:`kpi` as reported and over corrected tables, told apart by ``version``."""
+        versions = {"reported": self._kpi, "corrected": self.corrected()._kpi}
+        reported, corrected = (
+            df.select("month_start", F.lit(name).alias("version"), *df.columns[1:]) for name, df in versions.items()
+        )
+        return reported.unionAll(corrected)
+
     # customer-level
     @cached_property
     def _customer_monthly(self) -> DataFrame:
@@ -293,6 +323,16 @@ class RevenueModel:
             self._customer_monthly, self.customers, self.as_of, self.gross_margin
         )
 
+    # looking ahead
+    def churn_risk(self) -> DataFrame:
+        return forecasts.churn_risk(self._customer_monthly, self.spine, self.as_of)
+
+    def cohort_mrr_forecast(self) -> DataFrame:
+        return forecasts.cohort_mrr_forecast(self.retention_cohorts(), self.as_of)
+
+    def arr_forecast(self) -> DataFrame:
+        return forecasts.arr_forecast(self.balance_bridge(), self.as_of)
+
     # event log
     def late_event_restatement(self) -> DataFrame:
         return ev.late_event_restatement(self.events, self.spine)
