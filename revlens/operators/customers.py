@@ -260,9 +260,6 @@ def approx_customer_mrr_quantiles(customer_monthly: DataFrame, accuracy: int = 1
     )
 
 
-_OPEN_END = dt.date(9999, 12, 31)
-
-
 def active_spells(subscriptions: DataFrame) -> DataFrame:
     """Merge each customer's periods into continuous active spells separated by lapses.
 
@@ -277,9 +274,9 @@ def active_spells(subscriptions: DataFrame) -> DataFrame:
         & F.col("start_date").isNotNull()
         & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
     )
-    open_end = F.lit(_OPEN_END)
     per_day = valid.groupBy("customer_id", "start_date").agg(
-        F.max(F.coalesce(F.col("end_date"), open_end)).alias("end_date"),
+        F.max(F.coalesce(F.col("end_date"), F.lit(dt.date.max))).alias("end_date"),
+        F.max(F.col("end_date").isNull()).alias("open"),
         F.count(F.lit(1)).alias("periods"),
     )
     w = Window.partitionBy("customer_id").orderBy("start_date")
@@ -291,15 +288,14 @@ def active_spells(subscriptions: DataFrame) -> DataFrame:
     spells = numbered.groupBy("customer_id", "spell_no").agg(
         F.min("start_date").alias("spell_start"),
         F.max("end_date").alias("spell_end"),
+        F.max("open").alias("open"),
         F.sum("periods").alias("periods"),
     )
     return spells.select(
         "customer_id",
         F.col("spell_no").cast("int").alias("spell_no"),
         "spell_start",
-        F.when(F.col("spell_end") == open_end, F.lit(None).cast("date")).otherwise(F.col("spell_end")).alias(
-            "spell_end"
-        ),
+        F.when(~F.col("open"), F.col("spell_end")).alias("spell_end"),
         F.col("periods").cast("bigint").alias("periods"),
     )
 

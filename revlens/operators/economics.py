@@ -9,6 +9,7 @@ measures the payback a cohort actually achieved.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> Da
 def _payback(customer_monthly: DataFrame, profile: DataFrame, as_of: dt.date | str,
              gross_margin: float, keys: list[str]) -> DataFrame:
     """Cumulative cohort margin by age and the first age at which it covers the cohort's CAC."""
-    gm = F.lit(float(gross_margin))
+    gm = F.lit(Decimal(str(gross_margin)))  # exact, so that a margin equal to the CAC covers it
     cohorts = profile.groupBy(*keys, "cohort_month").agg(
         F.count(F.lit(1)).alias("customers"),
         money(F.coalesce(F.sum("cac"), F.lit(0))).alias("cohort_cac"),
@@ -137,16 +138,16 @@ def _payback(customer_monthly: DataFrame, profile: DataFrame, as_of: dt.date | s
     cum = _join_on(grid, revenue, [*key_cols, "month_start"], "left").select(
         *key_cols,
         "month_start",
-        (F.sum(F.coalesce("mrr", F.lit(0))).over(w).cast("double") * gm).alias("margin"),
+        (F.sum(F.coalesce("mrr", F.lit(0))).over(w).cast("decimal(28,2)") * gm).alias("margin"),
     )
     reached = _join_on(cum, cohorts.select(*key_cols, "cohort_cac"), key_cols, "inner").groupBy(*key_cols).agg(
         F.min(
             F.when(
-                F.col("margin") >= F.col("cohort_cac").cast("double"),
+                F.col("margin") >= F.col("cohort_cac"),
                 F.months_between("month_start", "cohort_month").cast("int"),
             )
         ).alias("payback_months"),
-        F.max_by("margin", "month_start").alias("realized_margin"),
+        F.max_by("margin", "month_start").cast("double").alias("realized_margin"),
     )
     out = _join_on(cohorts, reached, key_cols, "left")
     return out.select(

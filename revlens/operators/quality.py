@@ -126,7 +126,7 @@ def _events_grouped(
         .withColumn("__known", F.lit(True))
     )
     months = date_spine(customers, subscriptions, as_of).select(F.col("month_start").alias("__span_month"))
-    grouped = _grouped(events).join(known, "subscription_id", "left")
+    grouped = hot_key_join(_grouped(events), known, "subscription_id", "left")
     return grouped.join(months, F.trunc(grouped["event_date"], "month") == months["__span_month"], "left")
 
 

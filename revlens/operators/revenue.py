@@ -183,14 +183,13 @@ def arr_revenue_bridge(spine: DataFrame, arr_df: DataFrame, arr_change_df: DataF
     )
 
 
-def mrr_extension_month(
-    subscriptions: DataFrame,
-    customers: DataFrame,
-    month: dt.date,
-    as_of: dt.date | str,
-    hot_rows: int = 1_000_000,
-) -> DataFrame:
-    """The :func:`mrr_extension` rows of one month, without expanding other months.
+def with_attributes(subscriptions: DataFrame, customers: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Subscription rows with segment and channel, one for each of the customer's rows (one with NULLs if none)."""
+    return hot_key_join(subscriptions, customer_attributes(customers), "customer_id", "left", min_rows=hot_rows)
+
+
+def month_rows(periods: DataFrame, month: dt.date, as_of: dt.date | str) -> DataFrame:
+    """The :func:`mrr_extension` rows of one month, from :func:`with_attributes`, without expanding other months.
 
     The activity test on the month's last day is a plain filter on
     ``start_date`` and ``end_date``, so it reaches the Parquet scan. A month
@@ -198,19 +197,9 @@ def mrr_extension_month(
     """
     first = F.lit(month.replace(day=1))
     end = F.last_day(first)
-    active = subscriptions.where(
+    active = periods.where(
         (F.col("start_date") <= end)
         & (F.col("end_date").isNull() | (F.col("end_date") >= end))
         & (first <= as_of_month(as_of))
     )
-    joined = hot_key_join(active, customer_attributes(customers), "customer_id", "left", min_rows=hot_rows)
-    return joined.select(
-        first.alias("month_start"),
-        end.alias("month_end"),
-        "subscription_id",
-        "customer_id",
-        "segment",
-        "acquisition_channel",
-        "plan",
-        "price_mrr",
-    )
+    return active.select(first.alias("month_start"), end.alias("month_end"), *SUBSCRIPTION_MONTH_COLUMNS[2:])

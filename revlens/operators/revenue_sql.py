@@ -1,48 +1,7 @@
-"""Reference SQL (DuckDB dialect) for revenue movements and scheduled churn."""
+"""Reference SQL (DuckDB dialect) for scheduled churn."""
 
 from revlens.operators.calendar_sql import SPINE_CTES
 
-# Event movements per month, zero-filled over the spine.
-MOVES_CTES = """,
-moves as (
-    select date_trunc('month', event_date)::date as month_start,
-           sum(case when event_type = 'new' and delta_mrr > 0 then delta_mrr else 0 end) as new_mrr,
-           sum(case when event_type in ('upgrade', 'reactivation') and delta_mrr > 0
-                    then delta_mrr else 0 end) as expansion_mrr,
-           sum(case when event_type = 'downgrade' and delta_mrr < 0 then -delta_mrr else 0 end) as contraction_mrr,
-           sum(case when event_type = 'churn' and delta_mrr < 0 then -delta_mrr else 0 end) as churn_mrr
-    from mrr_events
-    where event_date is not null
-    group by 1
-),
-mrr_change as (
-    select s.month_start,
-           coalesce(m.new_mrr, 0)::decimal(38,2) as new_mrr,
-           coalesce(m.expansion_mrr, 0)::decimal(38,2) as expansion_mrr,
-           coalesce(m.contraction_mrr, 0)::decimal(38,2) as contraction_mrr,
-           coalesce(m.churn_mrr, 0)::decimal(38,2) as churn_mrr
-    from spine s left join moves m using (month_start)
-),
-arr_change as (
-    select month_start,
-           (new_mrr * 12)::decimal(38,2) as new_arr,
-           (expansion_mrr * 12)::decimal(38,2) as expansion_arr,
-           (contraction_mrr * 12)::decimal(38,2) as contraction_arr,
-           (churn_mrr * 12)::decimal(38,2) as churn_arr
-    from mrr_change
-)"""
-
-MRR_CHANGE = "with " + SPINE_CTES + MOVES_CTES + "\nselect * from mrr_change"
-
-ARR_CHANGE = "with " + SPINE_CTES + MOVES_CTES + "\nselect * from arr_change"
-
-QUICK_RATIO = "with " + SPINE_CTES + MOVES_CTES + """
-select month_start,
-       (new_mrr + expansion_mrr)::decimal(38,2) as gained_mrr,
-       (contraction_mrr + churn_mrr)::decimal(38,2) as lost_mrr,
-       (new_mrr + expansion_mrr)::double / nullif((contraction_mrr + churn_mrr)::double, 0) as quick_ratio
-from mrr_change"""
-
 SCHEDULED_CHURN = "with " + SPINE_CTES + """
 select date_trunc('month', end_date + 1)::date as drop_month,
        count(*)::bigint as subscriptions,

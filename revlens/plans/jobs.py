@@ -14,14 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import customers as customer_ops
 from revlens.operators import economics, quality
 from revlens.operators import events as event_ops
 from revlens import session
-from revlens.plans import publish
+from revlens.plans import publish, releases
 from revlens.plans.model import RevenueModel
-from revlens.sources import landing, tables, workbooks
+from revlens.sources import exports, landing, tables, workbooks
 from revlens.streaming import events as event_stream
 from revlens.streaming import progress
 from revlens.streaming import workbooks as workbook_stream
@@ -373,6 +374,20 @@ def workbook_landing(
     return landing.land_tables(spark, workbook_files(spark, location), schema, rename, mode)
 
 
+def workbook_kpi(
+    spark: SparkSession, location: str, as_of: AsOf = None, gross_margin: float = 0.80, schema: str = "raw"
+) -> DataFrame:
+    """Land all workbooks as raw tables, replacing earlier ones, and compute the monthly KPI summary from them."""
+    report = landing.land_tables(spark, workbook_files(spark, location), schema)
+    customers, subscriptions, events = (
+        exports.landed_export(spark, report, schema, table, columns)
+        for table, columns in (
+            ("customers", tables.CUSTOMERS), ("subscriptions", tables.SUBSCRIPTIONS), ("events", tables.MRR_EVENTS)
+        )
+    )
+    return RevenueModel(spark, customers, subscriptions, events, as_of=as_of, gross_margin=gross_margin).kpi()
+
+
 # An in-process Derby database: it needs no server and lives as long as the JVM.
 IN_PROCESS_DATABASE = "jdbc:derby:memory:revlens;create=true"
 
@@ -438,6 +453,29 @@ def snapshot_month_append(
     return publish.append_snapshot_month(model, close_month or model.as_of, table)
 
 
+def subscription_month_snapshot_history(
+    spark: SparkSession, location: str, as_of: AsOf = None, table: str = "stg.mrr_extension_history"
+) -> DataFrame:
+    """Build the subscription-month snapshot by closing every month in turn; returns the whole table."""
+    return publish.close_every_month(revenue_model(spark, location, as_of, events=False), table)
+
+
+def metric_releases(
+    spark: SparkSession, location: str, as_of: AsOf = None, gross_margin: float = 0.80, schema: str = "releases"
+) -> DataFrame:
+    """Release all metric results for the end of the month before ``as_of``, then for ``as_of``; returns their row counts."""
+    latest = revenue_model(spark, location, as_of, gross_margin=gross_margin)
+    before = latest.as_of.replace(day=1) - dt.timedelta(days=1)
+    for model in (revenue_model(spark, location, before, gross_margin=gross_margin), latest):
+        model.persist_core()
+        try:
+            releases.publish_release(model, schema)
+        finally:
+            model.release_core()
+    report = releases.release_report(spark, list(latest.PUBLISHED), schema)
+    return report.where(F.col("release_date").isin(before, latest.as_of))
+
+
 # streaming
 def stream_source(location: str, name: str) -> str:
     """A pattern for table ``name`` that file streams read whether it is one file or a folder of part files."""

@@ -9,11 +9,11 @@ does not stop the others; the per-table report says what happened.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,6 @@ class LandingFailed(RuntimeError):
 class LandedTable:
     name: str
     columns: list[tuple[str, str]] = field(default_factory=list)
-    rows: int = 0
 
 
 @dataclass
@@ -70,11 +69,10 @@ def plan_landing(files: DataFrame, rename: Mapping[str, str] | None = None) -> L
     """
     decoded = wb.decode_workbooks(files).persist(StorageLevel.MEMORY_AND_DISK)
     sheets = wb.landed_sheets(decoded, rename)
-    rows = sheets.groupBy("table_name").agg(F.sum(F.col("data_rows")).alias("rows"))
-    profile = wb.column_profiles(decoded, rename).join(rows, "table_name", "left")
+    profile = wb.column_profiles(decoded, rename)
     tables: dict[str, LandedTable] = {}
     for r in profile.orderBy("table_name", "position").collect():
-        t = tables.setdefault(r["table_name"], LandedTable(r["table_name"], rows=int(r["rows"] or 0)))
+        t = tables.setdefault(r["table_name"], LandedTable(r["table_name"]))
         t.columns.append((r["column_name"], r["data_type"]))
     if not tables:
         decoded.unpersist()
@@ -82,6 +80,13 @@ def plan_landing(files: DataFrame, rename: Mapping[str, str] | None = None) -> L
     return LandingPlan(decoded, sheets, list(tables.values()))
 
 
+def count_written(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
+    """``write`` the rows; returns how many went by."""
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")).write)
+    return seen.get["rows"]
+
+
 def land_tables(
     spark: SparkSession,
     files: DataFrame,
@@ -102,8 +107,11 @@ def land_tables(
     try:
         for table in plan.tables:
             try:
-                plan.frame(table).write.mode(mode).format("parquet").saveAsTable(f"`{schema}`.`{table.name}`")
-                report.append((table.name, table.rows, len(table.columns), None))
+                name = f"`{schema}`.`{table.name}`"
+                rows = count_written(
+                    plan.frame(table), lambda w, name=name: w.mode(mode).format("parquet").saveAsTable(name)
+                )
+                report.append((table.name, rows, len(table.columns), None))
             except Exception as exc:  # every table is tried; the failure goes into the report
                 report.append((table.name, 0, len(table.columns), f"{type(exc).__name__}: {exc}"))
     finally:
@@ -147,8 +155,11 @@ def write_jdbc(
     try:
         for table in plan.tables:
             try:
-                plan.frame(table).write.jdbc(url, f"{schema}.{table.name}", mode=mode, properties=props)
-                report.append((table.name, table.rows, None))
+                name = f"{schema}.{table.name}"
+                rows = count_written(
+                    plan.frame(table), lambda w, name=name: w.jdbc(url, name, mode=mode, properties=props)
+                )
+                report.append((table.name, rows, None))
             except Exception as exc:  # every table is tried; the failure goes into the report
                 report.append((table.name, 0, f"{type(exc).__name__}: {exc}"))
     finally:

@@ -8,6 +8,7 @@ filtered, deduplicated or trimmed here: cleaning is a separate, explicit step
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,3 +117,13 @@ def load_subscriptions(spark: SparkSession, location: str) -> DataFrame:
 def load_mrr_events(spark: SparkSession, location: str) -> DataFrame:
     """Every MRR event row, typed; ``delta_mrr`` is signed."""
     return conform(read_table(spark, location, "mrr_events"), MRR_EVENTS, "mrr_events")
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet rows stored at ``path``; none if nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

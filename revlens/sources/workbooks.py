@@ -243,6 +243,17 @@ def parse_date_text(value: Column) -> Column:
     )
 
 
+def number(value: Column) -> Column:
+    """A cell text as an exact number, NULL if it is none or has over 20 digits before the point."""
+    return F.when(value.rlike(_NUMBER), value.try_cast("decimal(38,18)"))
+
+
+def whole_number(value: Column) -> Column:
+    """A cell text as a bigint, NULL if it is no whole number or too large for one."""
+    exact = number(value)
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def column_profiles(decoded: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
     """Per landed table column: position, date decision and narrowest type.
 
@@ -258,7 +269,7 @@ def column_profiles(decoded: DataFrame, rename: Mapping[str, str] | None = None)
 
     v = F.col("value")
     present = v.isNotNull()
-    number = v.rlike(_NUMBER)
+    is_number = v.rlike(_NUMBER)
     as_double = v.try_cast("double")
     stats = (
         landed_cells(decoded, sheets)
@@ -266,20 +277,21 @@ def column_profiles(decoded: DataFrame, rename: Mapping[str, str] | None = None)
         .agg(
             F.count(v).alias("values"),
             F.count(F.when(present & parse_date_text(v).isNull(), 1)).alias("not_date"),
-            F.count(F.when(present & ~number, 1)).alias("not_number"),
-            F.count(F.when(present & number & (as_double != F.floor(as_double)), 1)).alias("fractional"),
+            F.count(F.when(present & ~is_number, 1)).alias("not_number"),
+            F.count(F.when(present & is_number & (as_double % 1 != 0), 1)).alias("fractional"),
+            F.count(F.when(present & is_number & whole_number(v).isNull(), 1)).alias("not_bigint"),
             F.count(F.when(present & ~v.isin("TRUE", "FALSE"), 1)).alias("not_boolean"),
         )
     )
     profile = columns.join(stats, ["table_name", "column_name"], "left").fillna(
-        0, ["values", "not_date", "not_number", "fractional", "not_boolean"]
+        0, ["values", "not_date", "not_number", "fractional", "not_bigint", "not_boolean"]
     )
     parsed = _date_like(F.col("column_name")) & (F.col("not_date") == 0)
     data_type = (
         F.when(parsed, "timestamp")
         .when(F.col("values") == 0, "string")
-        .when((F.col("not_number") == 0) & (F.col("fractional") == 0), "bigint")
-        .when(F.col("not_number") == 0, "double")
+        .when((F.col("not_number") == 0) & (F.col("not_bigint") == 0), "bigint")
+        .when((F.col("not_number") == 0) & (F.col("fractional") > 0), "double")
         .when(F.col("not_boolean") == 0, "boolean")
         .otherwise("string")
     )
@@ -303,7 +315,10 @@ def coerce_dates(decoded: DataFrame, rename: Mapping[str, str] | None = None) ->
 
 
 def narrow_types(decoded: DataFrame, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Every landed column with its narrowest type: timestamp, bigint, double, boolean or string."""
+    """Every landed column with its narrowest type: timestamp, bigint, double, boolean or string.
+
+    Whole numbers that a bigint can't hold, such as 20-digit account numbers, keep their column text, so no digit is lost.
+    """
     return column_profiles(decoded, rename).select("table_name", "position", "column_name", "data_type")
 
 
@@ -312,7 +327,7 @@ def typed_value(value: Column, data_type: str) -> Column:
     if data_type == "timestamp":
         return parse_date_text(value)
     if data_type == "bigint":
-        return value.try_cast("decimal(38,10)").cast("bigint")
+        return whole_number(value)
     if data_type == "double":
         return value.try_cast("double")
     if data_type == "boolean":

@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from revlens.functions.movements import movement_sums
-from revlens.sources.tables import MRR_EVENTS
+from revlens.sources.tables import MRR_EVENTS, stored_rows
 
-EVENT_COLUMNS = [f.name for f in MRR_EVENTS.fields]
+MOVEMENT_TOTALS = (
+    "month_start date, new_mrr decimal(38,2), expansion_mrr decimal(38,2), contraction_mrr decimal(38,2), churn_mrr decimal(38,2)"
+)
 
 
 def _event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -95,7 +97,7 @@ def land_event_stream(
 
 def landed_events(spark: SparkSession, target: str) -> DataFrame:
     """The landed events: one row per event id with the feed's columns."""
-    return spark.read.parquet(target).select(*EVENT_COLUMNS)
+    return stored_rows(spark, target, MRR_EVENTS)
 
 
 def stream_movement_totals(
@@ -135,6 +137,5 @@ def stream_movement_totals(
 
 
 def movement_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The current monthly movement totals written by :func:`stream_movement_totals`."""
-    totals = spark.read.parquet(f"{target}/totals")
-    return totals.select("month_start", "new_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr")
+    """The current monthly movement totals written by :func:`stream_movement_totals`; none if no event has a date."""
+    return stored_rows(spark, f"{target}/totals", MOVEMENT_TOTALS)

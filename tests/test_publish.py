@@ -54,9 +54,8 @@ def test_snapshot_appends_the_last_month_by_default(spark):
     assert added.exceptAll(month).count() == 0 and month.exceptAll(added).count() == 0
 
 
-def test_stream_jobs_match_reference_sql(spark):
+def test_landed_stream_matches_reference_sql(spark):
     location = data_dir("sf0.01")
-    assert_same_rows(jobs.stream_mrr_change(spark, location), events_sql.STREAM_MRR_CHANGE, location)
     assert_same_rows(jobs.mrr_event_stream_landing(spark, location), events_sql.MRR_EVENTS_DEDUP, location)
 
 

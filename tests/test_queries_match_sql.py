@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from revlens.operators import (
-    breakdowns_sql,
     calendar_sql,
     customers_sql,
     economics_sql,
@@ -24,10 +23,6 @@ CASES = {
     "load_mrr_events": (jobs.load_mrr_events, quality_sql.LOAD_MRR_EVENTS),
     "assumptions": (jobs.assumptions, economics_sql.ASSUMPTIONS),
     "date_spine": (jobs.date_spine, calendar_sql.DATE_SPINE),
-    "mrr_change": (jobs.mrr_change, revenue_sql.MRR_CHANGE),
-    "arr_change": (jobs.arr_change, revenue_sql.ARR_CHANGE),
-    "segment_arr_bridge": (jobs.segment_arr_bridge, breakdowns_sql.SEGMENT_ARR_BRIDGE),
-    "quick_ratio": (jobs.quick_ratio, revenue_sql.QUICK_RATIO),
     "scheduled_churn": (jobs.scheduled_churn, revenue_sql.SCHEDULED_CHURN),
     "customer_monthly_mrr": (jobs.customer_monthly_mrr, customers_sql.CUSTOMER_MONTHLY_MRR),
     "customer_mrr_movements": (jobs.customer_mrr_movements, customers_sql.CUSTOMER_MRR_MOVEMENTS),
@@ -42,7 +37,6 @@ CASES = {
     "trailing_nrr": (jobs.trailing_nrr, retention_sql.TRAILING_NRR),
     "realized_payback": (jobs.realized_payback, economics_sql.REALIZED_PAYBACK),
     "channel_realized_payback": (jobs.channel_realized_payback, economics_sql.CHANNEL_REALIZED_PAYBACK),
-    "late_event_restatement": (jobs.late_event_restatement, events_sql.LATE_EVENT_RESTATEMENT),
     "event_lateness_profile": (jobs.event_lateness_profile, events_sql.EVENT_LATENESS_PROFILE),
     "event_subscription_orphans": (jobs.event_subscription_orphans, events_sql.EVENT_SUBSCRIPTION_ORPHANS),
     "events_from_subscriptions": (jobs.events_from_subscriptions, events_sql.EVENTS_FROM_SUBSCRIPTIONS),
