@@ -38,7 +38,9 @@ def segments(weights: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
 
     Only tokens with a weight start or end a segment, so the scan steps from one to the next.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # Start, end, sum before, sum after, and which earlier one is the last to start lower. Following these links skips
+    # all that can't be joined, so the scan takes time in proportion to the tokens.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at in np.flatnonzero(weights).tolist():
         total -= cost * (at - last - 1)
@@ -46,15 +48,17 @@ def segments(weights: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
         total += float(weights[at]) - cost
         if total <= before:
             continue
-        start, end, low, high = at, at + 1, before, total
+        start, low, j = at, before, len(found) - 1
         while True:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][2] < low), None)
-            if j is None or found[j][3] >= high:
+            while j >= 0 and found[j][2] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, earlier = found[j]
             del found[j:]
-        found.append((start, end, low, high))
-    return [(start, end - start, high - low) for start, end, low, high in found]
+            j = earlier
+        found.append((start, at + 1, low, total, j))
+    return [(start, end - start, high - low) for start, end, low, high, _ in found]
 
 
 @dataclass
@@ -68,15 +72,18 @@ class Model:
     slope: float
     offset: float
 
+    def weights_of(self, words: list[bytes]) -> np.ndarray:
+        known, (first, second) = self.weights.get, STEMS
+        return np.array([known(w) or known(w[:first] + b"*") or known(w[:second] + b"*") or 0.0 for w in words])
+
     def passages(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """The evidence of a text, and its passages that clean text has by chance less than once in twenty texts."""
-        words, known = words_of(text), self.weights.get
-        first, second = STEMS
-        weights = np.array([known(w) or known(w[:first] + b"*") or known(w[:second] + b"*") or 0.0 for w in words])
+        """The evidence of a text, and its passages that clean text has by chance less than once in five texts."""
+        words = words_of(text)
+        weights = self.weights_of(words)
         if not (weights > self.cost).any():
             return 0.0, []
         chance = np.log(self.scale * len(words))
-        found = [(s, n, x) for s, n, x in segments(weights, self.cost) if self.decay * x - chance > np.log(20)]
+        found = [(s, n, x) for s, n, x in segments(weights, self.cost) if self.decay * x - chance > np.log(5)]
         return float(sum(self.decay * x - chance for _, _, x in found)), found
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
@@ -103,6 +110,26 @@ def chance_decay(weights: np.ndarray, clean: np.ndarray, cost: float) -> float:
     return low
 
 
+def chance_scale(clean: DataFrame, model: Model) -> float:
+    """How often, per word, clean text starts a segment: the maximum-likelihood scale of the extreme-value distribution.
+
+    A text of n words whose best segment scores x stays below it with probability exp(-scale * n * exp(-decay * x)).
+    Texts without any segment say nothing about how high segments score.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = []
+            for text in batch.column(0):
+                weights = model.weights_of(words_of(text.as_py()))
+                if found := segments(weights, model.cost):
+                    terms.append(len(weights) * np.exp(-model.decay * max(x for _, _, x in found)))
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.float64())], ["term"])
+
+    sums = clean.select("text").mapInArrow(best, "term double").agg(F.count("*"), F.sum("term")).first()
+    return float((sums[0] + 1) / ((sums[1] or 0) + 20))
+
+
 def scan(docs: DataFrame, model: Model, *others: str) -> DataFrame:
     """The columns ``others`` of ``docs`` with ``evidence`` and the toxic ``passages`` of the text."""
 
@@ -125,9 +152,11 @@ def fit(
     significance: float = 4.0,
     effect: float = 1.5,
     cost: float = 0.2,
-    most_terms: int = 100_000,
 ) -> Model:
-    """Fit on ``labelled`` (text, label 0 or 1). The prior counts as ``prior`` times the texts themselves. The model keeps the ``most_terms`` most frequent weighted tokens."""
+    """Fit on ``labelled`` (text, label 0 or 1), a bounded sample. The prior counts as ``prior`` times the texts themselves.
+
+    The model holds all tokens that differ significantly, so its size follows from that of the sample.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,15 +172,16 @@ def fit(
     tokens = saved(tokens.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "token-counts")
     totals = tokens.agg(F.sum("clean"), F.sum("toxic")).first()
     totals = np.array([totals[0] or 0, totals[1] or 0], float)
-    # A token needs some occurrences to differ significantly; the most frequent ones come first.
-    seen = tokens.where("toxic + clean >= 5").orderBy(F.desc(F.expr("toxic + clean")), "token").limit(most_terms).toArrow()
+    # A token needs some occurrences to differ significantly.
+    seen = tokens.where("toxic + clean >= 5").toArrow()
     counts = np.stack([seen["clean"].to_numpy(), seen["toxic"].to_numpy()], 1).astype(float).reshape(-1, 2)
     counts = np.vstack([counts, np.maximum(0, totals - counts.sum(axis=0))])  # the rest counts as one token
     weights = token_weights(counts, prior, significance, effect) if totals.min() > 0 else np.zeros(len(counts))
     weights[-1] = 0
     decay = chance_decay(weights, counts[:, 0] + 1e-9, cost)
     chosen = {t: float(w) for t, w in zip(seen["token"].to_pylist(), weights, strict=False) if w}
-    model = Model(chosen, cost, decay, 0.05, 1.0, -1.0)
+    model = Model(chosen, cost, decay, 1.0, 1.0, -1.0)
+    model.scale = chance_scale(rows.where("label = 0"), model)
     bins = scan(rows, model, "label").groupBy("label", F.round(F.log1p("evidence") * 4).alias("bin")).count().collect()
     x, y, n = (np.array([r[c] for r in bins], float) for c in ("bin", "label", "count"))
     model.slope, model.offset = logistic(x / 4, y, n)

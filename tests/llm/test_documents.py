@@ -219,6 +219,24 @@ def test_maximal_segments_match_the_definition():
     assert toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]), 0.0) == [(0, 1, 4.0), (2, 1, 3.0), (4, 7, 7.0)]
 
 
+def test_random_segments_are_the_best_ones_and_those_beside_them():
+    def plain(scores: list[float], start: int = 0) -> list[tuple[int, int, float]]:
+        """The best stretch, then the same on both sides of it."""
+        sums = np.r_[0, np.cumsum(scores)]
+        best = max(((sums[j] - sums[i], i, j) for i in range(len(scores)) for j in range(i + 1, len(sums))), default=(0,))
+        if best[0] <= 0:
+            return []
+        total, i, j = best
+        return [*plain(scores[:i], start), (start + i, j - i, total), *plain(scores[j:], start + j)]
+
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        weights = draw.normal(0.1, 1, draw.integers(0, 40)) * (draw.random() < 0.9)
+        found, expected = toxicity.segments(weights, 0.1), plain(list(weights - 0.1))
+        assert [f[:2] for f in found] == [e[:2] for e in expected]
+        assert np.allclose([f[2] for f in found], [e[2] for e in expected])
+
+
 def test_language_model_beats_frequencies_on_held_out_texts(spark):
     draw = random.Random(7)
     after = {w: draw.sample("one two three four five six".split(), 2) for w in "one two three four five six".split()}
