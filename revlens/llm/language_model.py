@@ -160,7 +160,7 @@ class Model:
         return np.log10(np.maximum(chance, 1e-30))
 
     def learn(self, ids: np.ndarray, at: np.ndarray, rate: float) -> None:
-        """One gradient step on a minibatch, each weight with its own step size."""
+        """One gradient step on a minibatch, each row of weights with its own step size."""
         target, n = ids[at] & RANK, len(at)
         rows, classes, frequent, own, hashed, members = self.chances(self.features(ids, at), target)
         classes[np.arange(n), np.minimum(target // self.classes, self.classes)] -= 1
@@ -181,13 +181,9 @@ class Model:
                     repeated = error.take(order[np.repeat(several, times)], axis=0)
                     slope[several] = np.add.reduceat(repeated, np.r_[0, np.cumsum(times[several])[:-1]], axis=0)
                 f = f[starts]
-                squares = sums.take(f, axis=0)
-                squares += slope * slope
-                sums[f] = squares
-                squares += 1
-                slope *= rate
-                slope /= np.sqrt(squares, out=squares)
-                table[f] = table.take(f, axis=0) - slope
+                sums[f] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+                slope *= (rate / np.sqrt(1 + sums[f]))[:, None]
+                table[f] = np.subtract(table.take(f, axis=0), slope, out=slope)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("squares", "known")}
@@ -195,7 +191,7 @@ class Model:
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self.known = Numbers(self.ranks)
-        self.squares = [np.zeros_like(self.weights), np.zeros_like(self.member_weights)]
+        self.squares = [np.zeros(len(self.weights), np.float32) for _ in range(2)]
 
 
 def start_model(counts: DataFrame, total: int, distinct: int) -> Model:
