@@ -120,10 +120,11 @@ def load_mrr_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The Parquet rows stored at ``path``; none if nothing was stored yet."""
+    """The columns of ``schema`` of the Parquet rows stored at ``path``; no rows if nothing was stored yet."""
+    none = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*none.columns)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return none
