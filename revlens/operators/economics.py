@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.money import money, ratio
@@ -40,6 +40,14 @@ def monthly_acquisition(customers: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_value(gross_margin: float = GROSS_MARGIN, no_churn_months: int = NO_CHURN_MONTHS) -> Column:
+    """LTV from ``arpu`` and ``churn_rate``: margin over churn rate, or ``no_churn_months`` of margin without churn."""
+    margin = F.col("arpu") * F.lit(float(gross_margin))
+    return F.when(F.col("churn_rate") == 0, margin * F.lit(float(no_churn_months))).otherwise(
+        F.try_divide(margin, F.col("churn_rate"))
+    )
+
+
 def unit_economics(
     spine: DataFrame,
     customers: DataFrame,
@@ -61,9 +69,6 @@ def unit_economics(
         "month_start", "mrr", "nrr", "grr", "churn_rate", ratio("mrr", "active_customers").alias("arpu")
     )
     joined = spine.join(monthly_acquisition(customers), "month_start", "left").join(months, "month_start", "left")
-    ltv = F.when(F.col("churn_rate") == 0, F.col("arpu") * gm * F.lit(float(no_churn_months))).otherwise(
-        F.try_divide(F.col("arpu") * gm, F.col("churn_rate"))
-    )
     return joined.select(
         "month_start",
         F.col("new_customers").cast("bigint").alias("new_customers"),
@@ -72,7 +77,7 @@ def unit_economics(
         "arpu",
         gm.alias("gross_margin"),
         "churn_rate",
-        ltv.alias("ltv"),
+        lifetime_value(gross_margin, no_churn_months).alias("ltv"),
         (F.try_divide(F.col("cac_per_customer"), F.col("arpu")) * gm).alias("payback_period"),
         "mrr",
         "nrr",

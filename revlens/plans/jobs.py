@@ -16,9 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import customer_sets
 from revlens.operators import customers as customer_ops
 from revlens.operators import economics, quality
 from revlens.operators import events as event_ops
+from revlens.operators import labels as label_ops
 from revlens import session
 from revlens.plans import publish, releases
 from revlens.plans.model import RevenueModel
@@ -177,6 +179,10 @@ def kpi_corrected(spark: SparkSession, location: str, as_of: AsOf = None, gross_
     return revenue_model(spark, location, as_of, gross_margin=gross_margin).kpi_corrected()
 
 
+def kpi_error_ranges(spark: SparkSession, location: str, as_of: AsOf = None, gross_margin: float = 0.80) -> DataFrame:
+    return revenue_model(spark, location, as_of, gross_margin=gross_margin).kpi_error_ranges()
+
+
 # customer-level analytics
 def customer_monthly_mrr(spark: SparkSession, location: str, as_of: AsOf = None) -> DataFrame:
     return revenue_model(spark, location, as_of, events=False).customer_monthly_mrr()
@@ -327,6 +333,25 @@ def customer_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return quality.customer_conflicts(tables.load_customers(spark, location))
 
 
+def standard_labels(spark: SparkSession, location: str, schema: str = "clean") -> DataFrame:
+    """The standard label of every spelling of segment, channel and plan.
+
+    Also replaces ``<schema>.customers_standard`` and ``<schema>.subscriptions_standard`` with both tables under these
+    labels, and ``<schema>.standard_labels``, from which the result is read.
+    """
+    customers, subscriptions = tables.load_customers(spark, location), tables.load_subscriptions(spark, location)
+    values = label_ops.spellings(customers, "segment")
+    values = values.unionAll(label_ops.spellings(customers, "acquisition_channel"))
+    values = values.unionAll(label_ops.spellings(subscriptions, "plan"))
+    publish.write_table(spark, label_ops.standard_labels(values), f"{schema}.standard_labels")
+    labels = spark.table(f"{schema}.standard_labels")
+    for name, df, columns in (
+        ("customers", customers, ["segment", "acquisition_channel"]), ("subscriptions", subscriptions, ["plan"])
+    ):
+        publish.write_table(spark, label_ops.with_standard_labels(df, labels, columns), f"{schema}.{name}_standard")
+    return labels
+
+
 # workbook ingest
 def workbook_files(spark: SparkSession, location: str) -> DataFrame:
     """The exported workbook files (path, content, ...), spread over tasks by path.
@@ -441,6 +466,14 @@ def dashboard_refresh(
         model.release_core()
 
 
+def customer_set_overlap(
+    spark: SparkSession, location: str, as_of: AsOf = None, table: str = "stg.customer_sets"
+) -> DataFrame:
+    """Store each month's customers by segment as summaries in ``table``; returns what any two months share, from these."""
+    publish.write_table(spark, revenue_model(spark, location, as_of, events=False).customer_set_summaries(), table)
+    return customer_sets.overlaps(spark.table(table))
+
+
 def snapshot_month_append(
     spark: SparkSession,
     location: str,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import breakdowns, calendar, customers as cust, economics, events as ev, forecasts
-from revlens.operators import intervals, quality, reconciliation, reports, retention, revenue
+from revlens.operators import customer_sets, intervals, quality, reconciliation, reports, resampling, retention, revenue
 
 
 class RevenueModel:
@@ -257,6 +257,13 @@ class RevenueModel:
         )
         return reported.unionAll(corrected)
 
+    def kpi_error_ranges(self, draws: int = 1000) -> DataFrame:
+        amounts = resampling.customer_amounts(self.weighted_steps, self.customer_spans, self.events)
+        ids = [df.select("customer_id") for df in (self.customers, self.subscriptions, self.events)]
+        totals = resampling.drawn_totals(amounts, ids[0].unionAll(ids[1]).unionAll(ids[2]), self.spine, draws)
+        metrics = resampling.drawn_metrics(totals, self.gross_margin, self.no_churn_months)
+        return resampling.kpi_error_ranges(self._kpi, metrics)
+
     # customer-level
     @cached_property
     def _customer_monthly(self) -> DataFrame:
@@ -290,6 +297,9 @@ class RevenueModel:
     def approx_active_customers(self) -> DataFrame:
         return cust.approx_active_customers(self.bounds)
 
+    def customer_set_summaries(self) -> DataFrame:
+        return customer_sets.summaries(self.customer_spans, self.customer_dimension())
+
     def approx_customer_mrr_quantiles(self) -> DataFrame:
         return cust.approx_customer_mrr_quantiles(self._customer_monthly)
 
