@@ -2,15 +2,16 @@
 
 The binary Golay code puts every 23-bit word within three bits of exactly one codeword. Two words that differ in one
 bit therefore decode to the same codeword, or each lies four bits from the other's. A 64-bit fingerprint is cut into
-three segments; if two fingerprints differ in at most three bits, two of the segments differ in at most one bit each.
-So for each pair of segments every fingerprint gets keys from the codeword of one segment and the codewords near the
-other, on one side of a join, and the other way round on the other side. Candidates are then verified bit by bit.
+three segments. If two fingerprints differ in at most three bits, then one segment is equal and another differs in at
+most one bit, or each of the three differs in exactly one. So keys are made of one segment and the codeword of another,
+and of the codewords of all three; where one side of the join takes the nearest codeword of a segment, the other takes
+all nearby ones. Keys have 33 bits or more, so unrelated fingerprints rarely meet. Candidates are verified bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -77,19 +78,34 @@ def near_errors() -> np.ndarray:
     return table
 
 
+def combined(tag: int, parts: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) for every choice of one value from each part; parts are (values by row, bits), -1 marks no value."""
+    keys = np.full((len(parts[0][0]), 1), tag, np.int64)
+    for values, bits in parts:
+        known = (keys[:, :, None] >= 0) & (values[:, None, :] >= 0)
+        keys = np.where(known, keys[:, :, None] << bits | values[:, None, :], -1).reshape(len(values), -1)
+    row, column = np.nonzero(keys >= 0)
+    return row, keys[row, column]
+
+
 def fuzzy_keys(prints: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """(row, key) for either side of the join; fingerprints within three bits meet in at least one key."""
-    errors, codes = near_errors(), []
+    errors, same, near, nearest = near_errors(), [], [], []
     for first, width in SEGMENTS:
-        word = (prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64) << (23 - width)
-        near = errors[syndrome(word)]
-        codes.append(np.where(near >= 0, (word[:, None] ^ near) >> 11, -1))
+        segment = (prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)[:, None]
+        word = segment << (23 - width)
+        error = errors[syndrome(word[:, 0])]
+        codes = np.where(error >= 0, (word ^ error) >> 11, -1)
+        same.append((segment, width))
+        near.append((codes, 12))
+        nearest.append((codes[:, :1], 12))
     sides: tuple[list, list] = ([], [])
-    for pair, (a, b) in enumerate(combinations(range(3), 2)):
-        for side, (many, one, many_shift) in enumerate(((a, b, 12), (b, a, 0))):
-            row, column = np.nonzero(codes[many] >= 0)
-            key = pair << 24 | codes[many][row, column] << many_shift | codes[one][row, 0] << (12 - many_shift)
-            sides[side].append((row, key))
+    for tag, (equal, other) in enumerate(permutations(range(3), 2)):
+        for side in (0, 1):
+            codes = near if (equal < other) == (side == 0) else nearest
+            sides[side].append(combined(tag, [same[equal], codes[other]]))
+    sides[0].append(combined(6, [near[0], near[1], nearest[2]]))
+    sides[1].append(combined(6, [nearest[0], nearest[1], near[2]]))
     left, right = ([np.concatenate(x) for x in zip(*side, strict=True)] for side in sides)
     return tuple(left), tuple(right)
 
@@ -119,9 +135,9 @@ def links(classes: DataFrame, bits: int = MOST_BITS) -> DataFrame:
             for batch in batches:
                 row, key = fuzzy_keys(batch.column(1).to_numpy().view(np.uint64))[side]
                 taken = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(key.astype(np.int32))], ["id", "fp", "key"])
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(key)], ["id", "fp", "key"])
 
-        return classes.select("id", "fingerprint").mapInArrow(scan, "id long, fp long, key int")
+        return classes.select("id", "fingerprint").mapInArrow(scan, "id long, fp long, key long")
 
     left, right = keys(0).alias("l"), keys(1).alias("r")
     close = (F.col("l.fp") < F.col("r.fp")) & (F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= bits)

@@ -11,6 +11,7 @@ import base64
 import gzip
 import hashlib
 import logging
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -108,12 +109,26 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | No
     payload = data[blank + 4 : end]
     if headers.get("content-type", "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
-    claimed = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and claimed.startswith("sha1:") and claimed[5:] != digest(payload):
+    claimed = stated_sha1(headers)
+    if headers.get("warc-type") != "revisit" and claimed and claimed != digest(payload):
         return None
     return end + 4, headers, payload
 
 
+def stated_sha1(headers: dict[str, str]) -> str | None:
+    """The payload's SHA-1 by the headers, in upper-case base32; None without one.
+
+    Archives also write it in lower case or as hexadecimal digits. Other algorithms and forms are not checked.
+    """
+    algorithm, _, value = headers.get("warc-payload-digest", "").partition(":")
+    if algorithm.strip().lower() not in ("sha1", "sha-1"):
+        return None
+    value = value.strip().upper()
+    if re.fullmatch("[0-9A-F]{40}", value):
+        return base64.b32encode(bytes.fromhex(value)).decode()
+    return value if re.fullmatch("[A-Z2-7]{32}", value) else None
+
+
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -192,10 +207,10 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
                         rows.append((file, offset, length, "gap", *[None] * 6))
                         continue
                     kind, revisit = headers.get("warc-type"), headers.get("warc-type") == "revisit"
-                    known = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+                    known = stated_sha1(headers)
                     rows.append((
                         file, offset, length, kind, headers.get("warc-record-id"), headers.get("warc-refers-to"),
-                        headers.get("warc-target-uri"), known if revisit else known or digest(body),
+                        headers.get("warc-target-uri"), known or (headers.get("warc-payload-digest") if revisit else digest(body)),
                         None if revisit else len(body), body if payload and not revisit else None,
                     ))
                     held += len(body) if payload else 0
@@ -218,9 +233,11 @@ def with_revisited_sizes(records: DataFrame) -> DataFrame:
 
 
 def log_gaps(scanned: DataFrame) -> DataFrame:
-    """The gaps of a scan (file, offset, length), with a warning in the log if there are any."""
+    """The gaps of a scan (file, offset, length), each with a warning in the log, and one for their total."""
     gaps = scanned.where("record_type = 'gap'").select("file", "offset", "length")
     found = gaps.agg(F.count("*").alias("n"), F.sum("length").alias("bytes")).first()
     if found["n"]:
+        for gap in gaps.toLocalIterator():
+            LOG.warning("Unreadable: %d bytes at %d in %s", gap["length"], gap["offset"], gap["file"])
         LOG.warning("Quarantined %d gaps with %d unreadable bytes", found["n"], found["bytes"])
     return gaps

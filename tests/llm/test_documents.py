@@ -90,6 +90,8 @@ def test_fuzzy_keys_meet_within_three_bits():
     fuzzy = simhash.fuzzy_keys(prints)[0], simhash.fuzzy_keys(near)[1]
     keys = [[set(side[1][side[0] == i]) for i in range(len(prints))] for side in fuzzy]
     assert all(a & b for a, b in zip(*keys, strict=True))
+    others = set(simhash.fuzzy_keys(draw.integers(0, 1 << 64, 5000, np.uint64))[1][1])
+    assert sum(k in others for k in fuzzy[0][1]) <= 2
 
 
 def test_near_duplicate_groups_match_brute_force(spark):

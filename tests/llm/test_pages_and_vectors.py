@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
 
 import numpy as np
@@ -30,6 +31,25 @@ def test_salvage_goes_on_after_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_digests_are_read_in_every_common_form():
+    payload = b"some page"
+    own = record(1, payload)
+    base32, hexadecimal = warc.digest(payload).encode(), hashlib.sha1(payload).hexdigest().encode()
+    for form in (base32.lower(), hexadecimal, hexadecimal.upper(), b"of no known form"):
+        found = list(warc.salvage(own.replace(base32, form)))
+        assert [p for _, _, _, p in found] == [payload]
+    wrong = own.replace(base32, hexadecimal[::-1])  # made-up damage: another payload's digest
+    assert [h for _, _, h, _ in warc.salvage(wrong)] == [None]
+
+
+def test_gaps_are_logged_one_by_one(spark, scratch_dir, caplog):
+    lost = b"made-up damage"
+    with open(f"{scratch_dir}/a.warc", "wb") as file:
+        file.write(record(1, b"x") + lost + record(2, b"y") + lost)
+    assert warc.log_gaps(warc.read_archives(spark, scratch_dir)).count() == 2
+    assert f"{len(lost)} bytes at {len(record(1, b'x'))} in file:" in caplog.text
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [(3, "u\r\n3", "same é"), (1, None, "same é"), (2, "u", None), (5, "u", ""), (None, "u", "alone"), (6, "u", "x\r\n\r\ny" * 999)]
     path = scratch_dir + "/archives"
