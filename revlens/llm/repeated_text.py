@@ -186,7 +186,7 @@ def earliest(text: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def parts_of(rows: np.ndarray, group: np.ndarray, sizes: np.ndarray, most: int = 2_000_000) -> Iterator[np.ndarray]:
+def parts_of(rows: np.ndarray, group: np.ndarray, sizes: np.ndarray, most: int = 500_000) -> Iterator[np.ndarray]:
     """``rows``, ordered by ``group``, in parts of whole groups with about ``most`` bytes."""
     if len(rows):
         part = np.cumsum(sizes[rows]) // most
