@@ -141,7 +141,8 @@ def links(classes: DataFrame, bits: int = MOST_BITS) -> DataFrame:
 
     left, right = keys(0).alias("l"), keys(1).alias("r")
     close = (F.col("l.fp") < F.col("r.fp")) & (F.bit_count(F.col("l.fp").bitwiseXOR(F.col("r.fp"))) <= bits)
-    pairs = left.join(right, (F.col("l.key") == F.col("r.key")) & close)
+    # Each row has dozens of keys, of which Spark's size estimates know nothing: it would send one side to every task.
+    pairs = left.join(right.hint("merge"), (F.col("l.key") == F.col("r.key")) & close)
     return contracted(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
 from itertools import combinations
 
 import numpy as np
@@ -114,6 +115,15 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(map(repr, ((r.doc_id, r.component_id) for r in got))) == sorted(map(repr, expected))
 
 
+def test_fingerprint_keys_are_never_sent_whole_to_every_task(spark, capsys):
+    classes = spark.createDataFrame([(1, 5), (2, 7)], "id long, fingerprint long").coalesce(1)
+    path = tempfile.mkdtemp() + "/classes"
+    classes.write.parquet(path)
+    simhash.links(spark.read.parquet(path)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_packing_keeps_every_token_and_wastes_little(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [*texts(5), (500, "it's  two spaces\n\n and <|endoftext|> in text", "x", "y"), (501, " lead\t tabs  ", "x", "y")]
