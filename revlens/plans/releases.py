@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.plans.model import RevenueModel
+from revlens.sources.tables import in_free_folder
 
 LOG = "release_log"
 
@@ -25,6 +26,11 @@ def results_table(schema: str, name: str) -> str:
     return f"`{schema}`.`{name}_publications`"
 
 
+def append(rows: DataFrame, table: str, *partitions: str) -> None:
+    writer = rows.write.mode("append").format("parquet").partitionBy(*partitions)
+    in_free_folder(rows.sparkSession, table, lambda o: writer.saveAsTable(table, **o))
+
+
 def publish_release(model: RevenueModel, schema: str = "releases") -> None:
     """Store all results of ``model`` and then make them the current release, for its as-of date."""
     spark = model.spark
@@ -33,11 +39,11 @@ def publish_release(model: RevenueModel, schema: str = "releases") -> None:
     results = model.published()
     for name, df in results.items():
         rows = df.withColumn("publication", F.lit(publication))
-        rows.write.mode("append").format("parquet").partitionBy("publication").saveAsTable(results_table(schema, name))
+        append(rows, results_table(schema, name), "publication")
     entry = spark.range(1).select(
         F.lit(time.time_ns()).alias("logged"), F.lit(model.as_of).alias("release_date"), F.lit(publication).alias("publication")
     )
-    entry.write.mode("append").format("parquet").saveAsTable(f"`{schema}`.{LOG}")
+    append(entry, f"`{schema}`.{LOG}")
     for name, df in results.items():
         columns = ", ".join(f"`{c}`" for c in df.columns)
         spark.sql(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.sources import workbooks as wb
+from revlens.sources.tables import in_free_folder
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -108,10 +109,11 @@ def land_tables(
         for table in plan.tables:
             try:
                 name = f"`{schema}`.`{table.name}`"
-                rows = count_written(
-                    plan.frame(table), lambda w, name=name: w.mode(mode).format("parquet").saveAsTable(name)
-                )
-                report.append((table.name, rows, len(table.columns), None))
+
+                def store(options: dict[str, str], rows: DataFrame = plan.frame(table), name: str = name) -> int:
+                    return count_written(rows, lambda w: w.mode(mode).format("parquet").saveAsTable(name, **options))
+
+                report.append((table.name, in_free_folder(spark, name, store), len(table.columns), None))
             except Exception as exc:  # every table is tried; the failure goes into the report
                 report.append((table.name, 0, len(table.columns), f"{type(exc).__name__}: {exc}"))
     finally:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from revlens.operators import events_sql
-from revlens.plans import jobs, publish
+from revlens.plans import jobs, publish, releases
 from revlens.plans.model import RevenueModel
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -72,3 +72,18 @@ def test_quarantine_jobs_write_clean_tables(spark):
     jobs.subscriptions_quarantine(spark, location, clean_table="clean_t.subscriptions")
     subs = spark.table("clean_t.subscriptions")
     assert subs.where(F.col("customer_id").isNull() | (F.col("price_mrr") < 0)).count() == 0
+
+
+def test_tables_are_written_where_a_forgotten_table_left_its_files(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    numbers = spark.range(3)
+    for name in ("whole", "months_forgotten", "kpi_publications"):
+        numbers.write.parquet(f"{warehouse}/forgotten.db/{name}")  # as an ended session leaves them
+    for n in (5, 4):
+        assert publish.write_table(spark, spark.range(n), "forgotten.whole") == n
+        assert spark.table("forgotten.whole").count() == n
+    stored = jobs.snapshot_month_append(spark, data_dir("sf0.001"), table="forgotten.months_forgotten")
+    assert stored.count() == spark.table("forgotten.months_forgotten").count() > 0
+    releases.append(spark.range(2).withColumn("publication", F.lit("a")), "`forgotten`.`kpi_publications`", "publication")
+    assert spark.table("forgotten.kpi_publications").count() == 2
+    assert spark.read.parquet(f"{warehouse}/forgotten.db/whole").count() == 3

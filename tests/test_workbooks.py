@@ -144,6 +144,14 @@ def test_landing_unions_sheets_by_name_and_replaces_on_rerun(spark):
     assert spark.table("raw_test.customers").count() == 1
 
 
+def test_landing_works_where_a_forgotten_table_left_its_files(spark):
+    spark.range(3).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/raw_forgotten.db/customers")
+    files = files_frame(spark, {"/x/a.xlsx": workbook_bytes([("Customers", [["Customer ID"], [1], [2]])])})
+    report = landing.land_tables(spark, files, schema="raw_forgotten").collect()
+    assert [(r.table_name, r.rows_written, r.error) for r in report] == [("customers", 2, None)]
+    assert spark.table("raw_forgotten.customers").count() == 2
+
+
 def test_jdbc_landing_round_trip(spark):
     url = "jdbc:derby:memory:revlens_test;create=true"
     a = workbook_bytes([("Plans", [["Plan", "Price"], ["pro", 10], ["growth", 20.5]])])
