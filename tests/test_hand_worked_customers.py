@@ -224,3 +224,27 @@ def test_one_row_per_customer_and_its_conflicts(spark):
         "customer_id rows distinct_rows segments cac_values",
         [(2, 2, 2, ["SMB", "SMB "], 1)],
     )
+
+
+def sorted_months(df, capsys) -> list[str]:
+    """The windows by customer in the plan of ``df`` that sort one row per customer and month."""
+    df.explain()
+    lines = capsys.readouterr().out.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*(0123456789)")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        inside = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        if "Window" in line and "customer_id" in line and any("sequence(" in x for x in lines[i + 1 : inside]):
+            found.append(line)
+    return found
+
+
+@pytest.mark.parametrize(
+    "metric",
+    ["customer_mrr_movements", "balance_bridge", "arr_forecast", "churned_customers"],
+)
+def test_customer_windows_sort_runs_of_months_and_not_months(spark, capsys, metric):
+    customers = spark.createDataFrame([(1, dt.date(2024, 1, 5), "SMB", "ads", None)], CUSTOMERS)
+    periods = spark.createDataFrame([(7, 1, "pro", None, dt.date(2024, 1, 5), None)], SUBSCRIPTIONS)
+    model = RevenueModel(spark, customers, periods, as_of="2025-03-31")
+    assert sorted_months(getattr(model, metric)(), capsys) == []
