@@ -241,7 +241,7 @@ def sorted_months(df, capsys) -> list[str]:
 
 @pytest.mark.parametrize(
     "metric",
-    ["customer_mrr_movements", "balance_bridge", "arr_forecast", "churned_customers", "trailing_nrr"],
+    ["customer_mrr_movements", "balance_bridge", "arr_forecast", "churned_customers", "trailing_nrr", "churn_risk"],
 )
 def test_customer_windows_sort_runs_of_months_and_not_months(spark, capsys, metric):
     customers = spark.createDataFrame([(1, dt.date(2024, 1, 5), "SMB", "ads", None)], CUSTOMERS)
