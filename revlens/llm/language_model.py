@@ -38,7 +38,6 @@ SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, chance double, "
     "rare array<struct<token: long, times: long>>"
 )
-RARE_TOKEN = pa.struct([("token", pa.int64()), ("times", pa.int64())])
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -52,6 +51,18 @@ def key_of(token: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def rare_tokens(tokens: list[bytes], bounds: np.ndarray) -> pa.ListArray:
+    """Key and count of each text's distinct ``tokens``; text i has those from ``bounds[i]`` up to the next bound."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    keys = np.fromiter(map(key_of, tokens), np.int64, len(tokens))
+    order = np.lexsort((keys, text))
+    keys, text = keys[order], text[order]
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)])
+    times = np.diff(first, append=len(keys))
+    counted = pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(times)], ["token", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, bounds), pa.int32()), counted)
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """(token, times) over all rows of ``docs``, written once."""
 
@@ -76,9 +87,33 @@ def sizes_for(vocabulary: int) -> tuple[int, int]:
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
-    """Probabilities by row. The bounds, far beyond trained weights, keep sums of single-precision powers finite."""
-    z = np.exp(np.clip(z, -80, 80))
-    return z / (z @ np.ones(z.shape[1], z.dtype))[:, None]
+    """Probabilities by row, in place. The bounds, far beyond trained weights, keep sums of single-precision powers finite."""
+    np.exp(np.clip(z, -80, 80, out=z), out=z)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
+    return z
+
+
+def add_rows(z: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``z`` plus the rows of ``table`` that each feature selects, in place."""
+    for f in rows:
+        z += table.take(f, axis=0)
+    return z
+
+
+def group_sums(rows: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``at``, the next ``sizes[i]`` for group i: pairs are added until each group has one row."""
+    sums, left = np.empty((len(sizes), rows.shape[1]), rows.dtype), np.arange(len(sizes))
+    while len(left):
+        pairs = sizes + 1 >> 1
+        ends = np.cumsum(pairs)
+        first = 2 * np.arange(ends[-1]) + np.repeat(np.cumsum(sizes) - sizes - 2 * (ends - pairs), pairs)
+        second = rows.take(at.take(first + 1, mode="clip"), axis=0)
+        second[ends[sizes % 2 == 1] - 1] = 0  # the last row of an odd group has no partner
+        second += rows.take(at[first], axis=0)
+        done = pairs == 1
+        sums[left[done]] = second[ends[done] - 1]
+        rows, at, sizes, left = second, np.flatnonzero(np.repeat(~done, pairs)), pairs[~done], left[~done]
+    return sums
 
 
 class Numbers(dict):
@@ -143,11 +178,11 @@ class Model:
     def chances(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities of every position, and member probabilities of those with a frequent token."""
         rows = self.rows(features)
-        classes = softmax(self.bias + sum(self.weights.take(f, axis=0) for f in rows))
+        classes = softmax(add_rows(np.tile(self.bias, (len(target), 1)), self.weights, rows))
         frequent = np.flatnonzero(target < self.frequent)
         own = target[frequent] // self.classes
         hashed = self.members(features[:, frequent], own)
-        members = self.member_bias.take(own, axis=0) + sum(self.member_weights.take(f, axis=0) for f in hashed)
+        members = add_rows(self.member_bias.take(own, axis=0), self.member_weights, hashed)
         return rows, classes, frequent, own, hashed, softmax(members)
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -178,8 +213,7 @@ class Model:
                 times = np.diff(starts, append=len(f))
                 several = times > 1
                 if several.any():  # most features of a minibatch occur once and need no sum
-                    repeated = error.take(order[np.repeat(several, times)], axis=0)
-                    slope[several] = np.add.reduceat(repeated, np.r_[0, np.cumsum(times[several])[:-1]], axis=0)
+                    slope[several] = group_sums(error, order[np.repeat(several, times)], times[several])
                 f = f[starts]
                 sums[f] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
                 slope *= (rate / np.sqrt(1 + sums[f]))[:, None]
@@ -217,11 +251,13 @@ def train_round(docs: DataFrame, tokens: int, model: Model, rate: float, batch_t
     """Let every task learn from its part of ``docs`` and give ``model`` the average weights, by tokens learnt from.
 
     ``tokens`` is about how many ``docs`` has.
+    Few texts are learnt from in smaller minibatches, since a round of one or two steps would change little.
     Weights travel in half precision, which is far finer than a gradient step. Small parts are learnt from in one
     task, with a token for every four weights or more, so that what travels stays in proportion to the texts.
     """
     size = model.weights.size + model.member_weights.size
     slices = -(-size // SLICE)
+    batch_tokens = min(batch_tokens, max(256, tokens // 16))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
@@ -286,16 +322,13 @@ def score_documents(
                 base = seen[own]
                 chance += np.where(own >= model.frequent, base - rest, 0)
                 starts = np.r_[0, np.cumsum(sizes)[:-1]]
-                rare: list[Counter] = [Counter() for _ in sizes]
                 missing = np.flatnonzero(own == COMMON)
-                for i, doc in zip(missing.tolist(), (np.searchsorted(starts, missing, "right") - 1).tolist(), strict=True):
-                    rare[doc][tokens[i]] += 1
-                lists = [[{"token": key_of(t), "times": n} for t, n in c.items()] for c in rare]
+                rare = rare_tokens([tokens[i] for i in missing.tolist()], np.searchsorted(missing, np.r_[starts, len(own)]))
                 columns = [
                     pa.array(range(row, row + len(batch)), pa.int64()), batch.column("doc_id"), batch.column("held_out"),
                     pa.array(sizes), pa.array(np.add.reduceat((own < COMMON).astype(np.int64), starts)),
                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(chance, starts)),
-                    pa.array(lists, pa.list_(RARE_TOKEN)),
+                    rare,
                 ]
                 row += len(batch)
                 yield pa.RecordBatch.from_arrays(

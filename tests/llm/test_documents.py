@@ -287,3 +287,18 @@ def test_language_model_learns_from_rare_words_and_grows_with_the_vocabulary(spa
     assert score[2000] > score[2001] + 20
     (classes, size), (more_classes, larger) = lm.sizes_for(10**6), lm.sizes_for(10**7)
     assert more_classes > classes and larger > 3 * size
+
+
+def test_group_sums_add_the_rows_of_each_group():
+    sizes = np.array([1, 2, 7, 1, 64, 3])
+    rows, at = np.arange(200.0).reshape(-1, 2), np.random.default_rng(1).integers(0, 100, sizes.sum())
+    expected = [rows[part].sum(axis=0) for part in np.split(at, np.cumsum(sizes)[:-1])]
+    assert np.array_equal(lm.group_sums(rows, at, sizes), expected)
+
+
+def test_rare_tokens_are_counted_by_text():
+    found = lm.rare_tokens([b"b", b"a", b"b", b"b", b"a"], np.array([0, 0, 3, 5, 5])).to_pylist()
+    counts = [{r["token"]: r["times"] for r in text} for text in found]
+    a, b = lm.key_of(b"a"), lm.key_of(b"b")
+    assert counts == [{}, {a: 1, b: 2}, {a: 1, b: 1}, {}]
+    assert lm.rare_tokens([], np.array([0, 0])).to_pylist() == [[]]
