@@ -51,6 +51,26 @@ def test_export_history_keeps_changes_once(spark, scratch_dir):
         assert bag(known.select(*SUBSCRIPTIONS.names)) == Counter(rows)
 
 
+def test_exports_are_compared_with_the_history_without_shuffling(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 7, "pro", money(i), d("01-05"), None) for i in range(50)] * 2, SUBSCRIPTIONS)
+    dealt = history.by_key(rows, 3).persist()
+    plans, difference = [], history.difference
+
+    def seen(*compared):
+        found = difference(*compared)
+        plans.append(found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return found
+
+    monkeypatch.setattr(history, "difference", seen)
+    path = f"{scratch_dir}/it's new"
+    for month, least, parts in ((JAN, 10, 3), (FEB, 0, 5), (MAR, 20, None)):  # the history keeps its first number of buckets
+        history.take_in(dealt.where(F.col("subscription_id") >= least), month, path, parts=parts)
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans[1:])  # the first one fills the cache
+    found = Counter((r.valid_from, r.valid_to) for r in history.versions(rows, path).collect())
+    assert found == {(JAN, MAR): 10, (JAN, None): 30, (FEB, MAR): 10}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("history")]
+
+
 def test_a_release_is_seen_whole_or_not_at_all(spark, model, monkeypatch):
     schema = "released"
     releases.publish_release(model, schema)
