@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 from collections import Counter
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import customer_sets, labels, resampling
 from revlens.plans import jobs
@@ -161,3 +163,16 @@ def test_every_draw_takes_all_picks():
     drawn = np.concatenate([resampling.times_drawn(sizes, b, sizes[b], 2000, 7) for b in known], axis=1)
     assert (drawn.sum(axis=1) == sizes.sum()).all()
     assert abs(drawn.var(axis=0).mean() - (1 - 1 / sizes.sum())) < 0.05
+
+
+def test_more_customers_are_drawn_in_more_tasks(spark, monkeypatch):
+    ids = spark.range(5000).withColumnRenamed("id", "customer_id")
+    month = F.lit("2024-01-01").cast("date").alias("month_start")
+    amounts = ids.select("customer_id", month, *[F.lit(1).cast("bigint").alias(c) for c in resampling.AMOUNTS])
+    spine = spark.range(1).select(month)
+    few = resampling.drawn_totals(amounts, ids, spine, draws=20)
+    monkeypatch.setattr(resampling, "TASK_CUSTOMERS", 700)
+    many = resampling.drawn_totals(amounts, ids, spine, draws=20)
+    tasks = [re.findall(r"hashpartitioning\(block\S*, (\d+)\)", df._jdf.queryExecution().executedPlan().toString()) for df in (few, many)]
+    assert tasks == [[str(spark.sparkContext.defaultParallelism)], ["8"]]
+    assert sorted(few.collect()) == sorted(many.collect()) and {r.mrr for r in many.collect()} == {5000}
