@@ -5,7 +5,8 @@ class times that of the token within it. Both are softmax models over hashed fea
 of the last few at its distance (skip features) and the last two together (n-gram). Every token counts as context,
 however rare, and the classes and weights grow with the vocabulary. Tokens of the last class follow their smoothed
 frequency. Weights start at the frequencies and learn by gradient steps on all parts of the training
-texts at once; after each round the parts' weights are averaged in slices.
+texts at once; after each round the parts' weights are averaged in slices, written to the shared folder and fetched from
+there by each machine, so that they never pass through the driver's memory.
 
 Rare tokens are too many to send to every task. A task therefore reports the rare tokens of its documents, and their
 frequencies come from a join.
@@ -14,18 +15,19 @@ frequencies come from a join.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.storage import saved
+from revlens.llm.storage import saved, sent_to_executors
 
 DISTANCES = (1, 2, 3, 4)
 END = b"\n"  # white space, so never a word
@@ -33,28 +35,40 @@ COMMON = 1 << 17  # tokens whose counts every task holds
 RANK = (1 << 18) - 1  # the bits of a token's number that hold its rank; the others are a hash of its text
 HALF = (1 << 32) - 1
 MIX = 0x1E3779B97F4A7C15
+BLOCK = 1 << 10  # rows of weights that are worked on together
 SLICE = 1 << 17  # weights that are averaged together, apart from all others
+FILE = 1 << 21  # weights in a file, about
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, chance double, "
     "rare array<struct<token: long, times: long>>"
 )
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case, and the end token."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def tokens_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct tokens of ``texts``, which of these each token is, text after text, and how many tokens each text has.
+
+    Tokens are words between ASCII white space, A-Z in lower case, and an end token after each text.
+    """
+    lower = pc.binary_join_element_wise(pc.ascii_lower(texts), " ", "", null_handling="replace", null_replacement="")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(lower))  # the space at the end leaves an empty last word
+    words = split.flatten().dictionary_encode()
+    distinct = [word or END for word in words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()]
+    return distinct, words.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+
+
+def keys_of(tokens: list[bytes]) -> np.ndarray:
+    """64 bits that stand for each token; two of a billion tokens share them with a chance of about 3 %."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
 
 
 def key_of(token: bytes) -> int:
-    """64 bits that stand for a token; two of a billion tokens share them with a chance of about 3 %."""
-    value = xxhash.xxh3_64_intdigest(token)
-    return value - (1 << 64) if value >> 63 else value
+    return int(keys_of([token])[0])
 
 
 def rare_tokens(tokens: list[bytes], bounds: np.ndarray) -> pa.ListArray:
     """Key and count of each text's distinct ``tokens``; text i has those from ``bounds[i]`` up to the next bound."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    keys = np.fromiter(map(key_of, tokens), np.int64, len(tokens))
+    keys = keys_of(tokens)
     order = np.lexsort((keys, text))
     keys, text = keys[order], text[order]
     first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)])
@@ -68,10 +82,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.column("text"):
-                counts.update(tokens_of(text.as_py()))
-            columns = [pa.array(map(key_of, counts), pa.int64()), pa.array(counts.values(), pa.int64())]
+            distinct, which, _ = tokens_of(batch.column("text"))
+            columns = [pa.array(keys_of(distinct)), pa.array(np.bincount(which, minlength=len(distinct)))]
             yield pa.RecordBatch.from_arrays(columns, ["token", "times"])
 
     counted = docs.select("text").mapInArrow(count, "token long, times long")
@@ -93,42 +105,53 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return z
 
 
-def add_rows(z: np.ndarray, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``z`` plus the rows of ``table`` that each feature selects, in place."""
-    for f in rows:
-        z += table.take(f, axis=0)
-    return z
+def chances_of(bias: np.ndarray, table: np.ndarray, rows: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+    """Softmax over the sum of the rows of ``table`` that each feature selects and ``bias``, or its rows ``own``.
 
+    Positions are taken in blocks that stay in the processor's cache.
+    """
+    z = np.empty((rows.shape[1], table.shape[1]), table.dtype)
+    taken = np.empty((min(len(z), BLOCK), z.shape[1]), z.dtype)
+    for start in range(0, len(z), BLOCK):
+        block = z[start : start + BLOCK]
+        block[:] = bias if own is None else bias.take(own[start : start + BLOCK], axis=0)
+        for f in rows[:, start : start + BLOCK]:
+            block += table.take(f, axis=0, out=taken[: len(block)], mode="clip")
+        softmax(block)
+    return z
 
-def group_sums(rows: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of the rows ``at``, the next ``sizes[i]`` for group i: pairs are added until each group has one row."""
-    sums, left = np.empty((len(sizes), rows.shape[1]), rows.dtype), np.arange(len(sizes))
-    while len(left):
-        pairs = sizes + 1 >> 1
-        ends = np.cumsum(pairs)
-        first = 2 * np.arange(ends[-1]) + np.repeat(np.cumsum(sizes) - sizes - 2 * (ends - pairs), pairs)
-        second = rows.take(at.take(first + 1, mode="clip"), axis=0)
-        second[ends[sizes % 2 == 1] - 1] = 0  # the last row of an odd group has no partner
-        second += rows.take(at[first], axis=0)
-        done = pairs == 1
-        sums[left[done]] = second[ends[done] - 1]
-        rows, at, sizes, left = second, np.flatnonzero(np.repeat(~done, pairs)), pairs[~done], left[~done]
-    return sums
 
+def group_sums(rows: np.ndarray, at: np.ndarray, sizes: np.ndarray, long: int = 32) -> np.ndarray:
+    """Sums of the rows ``at``, the next ``sizes[i]`` for group i.
 
-class Numbers(dict):
-    """Rank and hash in one number by token text, remembered for tokens seen early, which are the frequent ones."""
+    Groups of ``long`` rows or more are summed one by one, the others together: first rows, then second rows, and so on.
+    """
+    sums, starts = np.empty((len(sizes), rows.shape[1]), rows.dtype), np.cumsum(sizes) - sizes
+    for i in np.flatnonzero(sizes >= long).tolist():
+        sums[i] = np.ones(sizes[i], rows.dtype) @ rows.take(at[starts[i] : starts[i] + sizes[i]], axis=0, mode="clip")
+    short = np.flatnonzero(sizes < long)
+    short = short[np.argsort(-sizes[short].astype(np.int16), kind="stable")]  # those with a row left come first
+    left = len(short) - np.cumsum(np.bincount(sizes[short], minlength=1))
+    for start in range(0, len(short), BLOCK):
+        own = short[start : start + BLOCK]
+        total = rows.take(at[starts[own]], axis=0, mode="clip")
+        taken = np.empty_like(total)
+        for k in range(1, sizes[own[0]]):
+            n = min(left[k] - start, len(own))
+            total[:n] += rows.take(at[starts[own[:n]] + k], axis=0, out=taken[:n], mode="clip")
+        sums[own] = total
+    return sums
 
-    def __init__(self, by_key: dict[int, int], most: int = 300_000) -> None:
-        super().__init__()
-        self.by_key, self.most = by_key, most
 
-    def __missing__(self, token: bytes) -> int:
-        key = key_of(token)
-        number = (key & (1 << 45) - 1) << 18 | self.by_key.get(key, COMMON)
-        if len(self) < self.most:
-            self[token] = number
-        return number
+def descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    """A gradient step of different ``rows``, each with a step size that falls with the sum of its squared slopes."""
+    width = slope.shape[1]
+    sums = squares[rows] + (slope * slope) @ np.full(width, 1 / width, slope.dtype)
+    squares[rows] = sums
+    slope *= (rate / np.sqrt(1 + sums))[:, None]
+    np.subtract(table.take(rows, axis=0, mode="clip"), slope, out=slope)
+    whole = np.dtype((np.void, slope.itemsize * width))  # rows are copied whole, not number by number
+    np.put(table.view(whole), rows, slope.view(whole), mode="clip")
 
 
 @dataclass
@@ -138,30 +161,50 @@ class Model:
     The first ``frequent`` tokens belong to class ``rank // classes``.
     """
 
-    ranks: dict[int, int]
+    keys: np.ndarray
     times: np.ndarray
     bias: np.ndarray  # log frequency of the classes, the last for rare tokens
     member_bias: np.ndarray  # log frequency of the members of each class
-    weights: np.ndarray  # by feature and class
-    member_weights: np.ndarray  # by feature with class, and member
+    height: int  # rows of weights of either softmax
+    files: list[str] = field(default_factory=list)  # these hold the weights; none do before the first round
+
+    def load(self) -> None:
+        """Take the weights from this machine's copy of the files."""
+        values = np.zeros(self.size, np.float32)
+        for name in self.files:
+            table = pq.read_table(SparkFiles.get(name))
+            for at, weights in zip(table["slice"].to_pylist(), table["weights"], strict=True):
+                part = np.frombuffer(weights.as_buffer(), np.float32)
+                values[at * SLICE : at * SLICE + len(part)] = part
+        by_class, by_member = np.split(values, [self.height * (self.classes + 1)])
+        self.weights = by_class.reshape(self.height, -1)  # by feature and class
+        self.member_weights = by_member.reshape(self.height, -1)  # by feature with class, and member
+        self.squares = [np.zeros(self.height, np.float32) for _ in range(2)]
+        self.ranks = np.r_[np.argsort(self.keys), COMMON]
+        self.sorted_keys = np.r_[np.sort(self.keys), np.iinfo(np.int64).max]
+
+    @property
+    def size(self) -> int:
+        return self.height * (2 * self.classes + 1)
 
     @property
     def classes(self) -> int:
-        return self.member_weights.shape[1]
+        return self.member_bias.shape[1]
 
     @property
     def frequent(self) -> int:
         return self.classes**2
 
-    def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-        """Numbers of all tokens with start marks before each text; where the tokens are; tokens; text sizes."""
-        split = [tokens_of(text) for text in texts]
-        tokens = [t for own in split for t in own]
-        sizes = np.array([len(own) for own in split], np.int64)
-        at = np.arange(len(tokens)) + np.repeat(np.arange(1, len(texts) + 1) * DISTANCES[-1], sizes)
-        ids = np.full(len(tokens) + (len(texts) + 1) * DISTANCES[-1], -1, np.int64)
-        ids[at] = np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens))
-        return ids, at, tokens, sizes
+    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+        """Numbers of all tokens with start marks before each text; where the tokens are; what :func:`tokens_of` returns."""
+        distinct, which, sizes = tokens_of(texts)
+        at = np.arange(len(which)) + np.repeat(np.arange(1, len(texts) + 1) * DISTANCES[-1], sizes)
+        ids = np.full(len(which) + (len(texts) + 1) * DISTANCES[-1], -1, np.int64)
+        keys = keys_of(distinct)
+        found = np.searchsorted(self.sorted_keys, keys)
+        ranks = np.where(self.sorted_keys[found] == keys, self.ranks[found], COMMON)
+        ids[at] = ((keys & (1 << 45) - 1) << 18 | ranks)[which]
+        return ids, at, distinct, which, sizes
 
     def features(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """32-bit hashes of the tokens before each position ``at``: a row for each feature."""
@@ -170,7 +213,7 @@ class Model:
         return np.stack([m >> 32 & HALF for m in [*mixed, (mixed[0] >> 20) * MIX + mixed[1]]])
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes * len(self.weights) >> 32
+        return hashes * self.height >> 32
 
     def members(self, features: np.ndarray, own: np.ndarray) -> np.ndarray:
         return self.rows(features * 1_640_531_527 + own * 1_000_000_007 & HALF)
@@ -178,12 +221,12 @@ class Model:
     def chances(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
         """Class probabilities of every position, and member probabilities of those with a frequent token."""
         rows = self.rows(features)
-        classes = softmax(add_rows(np.tile(self.bias, (len(target), 1)), self.weights, rows))
+        classes = chances_of(self.bias, self.weights, rows)
         frequent = np.flatnonzero(target < self.frequent)
         own = target[frequent] // self.classes
         hashed = self.members(features[:, frequent], own)
-        members = add_rows(self.member_bias.take(own, axis=0), self.member_weights, hashed)
-        return rows, classes, frequent, own, hashed, softmax(members)
+        members = chances_of(self.member_bias, self.member_weights, hashed, own)
+        return rows, classes, frequent, own, hashed, members
 
     def log_chances(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log10 probability of each token; for rare ones, of their class only."""
@@ -204,28 +247,18 @@ class Model:
             (self.weights, self.squares[0], rows, classes), (self.member_weights, self.squares[1], hashed, members),
         ):
             for f in where:
-                if not len(f):
-                    continue
                 both = np.sort(f << 32 | np.arange(len(f)))  # rows of one feature together
                 order, f = both & 0xFFFFFFFF, both >> 32
-                starts = np.flatnonzero(np.r_[True, f[1:] != f[:-1]])
-                slope = error.take(order[starts], axis=0)
+                starts = np.flatnonzero(np.r_[True, f[1:] != f[:-1]][: len(f)])
                 times = np.diff(starts, append=len(f))
                 several = times > 1
-                if several.any():  # most features of a minibatch occur once and need no sum
-                    slope[several] = group_sums(error, order[np.repeat(several, times)], times[several])
-                f = f[starts]
-                sums[f] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-                slope *= (rate / np.sqrt(1 + sums[f]))[:, None]
-                table[f] = np.subtract(table.take(f, axis=0), slope, out=slope)
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("squares", "known")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.known = Numbers(self.ranks)
-        self.squares = [np.zeros(len(self.weights), np.float32) for _ in range(2)]
+                if several.any():
+                    slope = group_sums(error, order[np.repeat(several, times)], times[several])
+                    descend(table, sums, f[starts[several]], slope, rate)
+                once = starts[~several]  # most features of a minibatch, which need no sum
+                for start in range(0, len(once), BLOCK):
+                    part = once[start : start + BLOCK]
+                    descend(table, sums, f[part], error.take(order[part], axis=0, mode="clip"), rate)
 
 
 def start_model(counts: DataFrame, total: int, distinct: int) -> Model:
@@ -238,12 +271,11 @@ def start_model(counts: DataFrame, total: int, distinct: int) -> Model:
     shares = np.r_[by_class.reshape(classes, classes).sum(axis=1), max(total - by_class.sum(), 0) + 1]
     smoothed = np.maximum(by_class, 1e-9).reshape(classes, classes)
     return Model(
-        {token: i for i, token in enumerate(top["token"].to_pylist())},
+        top["token"].to_numpy(),
         times,
         np.log(np.maximum(shares, 1e-9) / shares.sum()).astype(np.float32),
         np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.zeros((rows, classes + 1), np.float32),
-        np.zeros((rows, classes), np.float32),
+        rows,
     )
 
 
@@ -252,24 +284,25 @@ def train_round(docs: DataFrame, tokens: int, model: Model, rate: float, batch_t
 
     ``tokens`` is about how many ``docs`` has.
     Few texts are learnt from in smaller minibatches, since a round of one or two steps would change little.
-    Weights travel in half precision, which is far finer than a gradient step. Small parts are learnt from in one
+    Learnt weights travel in half precision, which is far finer than a gradient step. Small parts are learnt from in one
     task, with a token for every four weights or more, so that what travels stays in proportion to the texts.
     """
-    size = model.weights.size + model.member_weights.size
-    slices = -(-size // SLICE)
+    size = model.size
     batch_tokens = min(batch_tokens, max(256, tokens // 16))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
+        model.load()
         for whole in batches:
             for start in range(0, len(whole), 500):
-                ids, at, _, _ = model.numbers(whole.column("text").slice(start, 500).to_pylist())
+                ids, at, *_ = model.numbers(whole.column("text").slice(start, 500))
                 for part in np.array_split(at, -(-len(at) // batch_tokens)):
                     model.learn(ids, part, rate)
                 seen += len(at)
         if seen:
-            parts = np.array_split(np.r_[model.weights.ravel(), model.member_weights.ravel()].astype(np.float16), slices)
-            columns = [pa.array(range(slices), pa.int32()), pa.array([seen] * slices, pa.int64())]
+            weights = np.r_[model.weights.ravel(), model.member_weights.ravel()].astype(np.float16)
+            parts = [weights[i : i + SLICE] for i in range(0, size, SLICE)]
+            columns = [pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in parts])], ["slice", "seen", "weights"])
 
     def average(group: pa.Table) -> pa.Table:
@@ -279,11 +312,10 @@ def train_round(docs: DataFrame, tokens: int, model: Model, rate: float, batch_t
         return pa.table({"slice": group["slice"][:1], "weights": [total.astype(np.float32).tobytes()]})
 
     learnt = docs.select("text").coalesce(max(1, 4 * tokens // size)).mapInArrow(learn, "slice int, seen long, weights binary")
-    averages = learnt.groupBy("slice").applyInArrow(average, "slice int, weights binary").collect()
-    if averages:
-        values = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(averages, key=lambda r: r["slice"])])
-        model.weights = values[: model.weights.size].reshape(model.weights.shape).copy()
-        model.member_weights = values[model.weights.size :].reshape(model.member_weights.shape).copy()
+    averages = learnt.groupBy("slice").applyInArrow(average, "slice int, weights binary")
+    averages = saved(averages.repartition(-(-size // FILE)), "language-model")
+    if not averages.isEmpty():
+        model.files = sent_to_executors(averages)
 
 
 def score_documents(
@@ -313,20 +345,22 @@ def score_documents(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         seen = np.r_[np.log10(model.times + 1), np.zeros(COMMON + 1 - len(model.times))]
+        model.load()
         for whole in batches:
             for first in range(0, len(whole), 500):
                 batch = whole.slice(first, 500)
-                ids, at, tokens, sizes = model.numbers(batch.column("text").to_pylist())
+                ids, at, distinct, which, sizes = model.numbers(batch.column("text"))
                 chance = np.concatenate([model.log_chances(ids, at[i : i + 8192]) for i in range(0, len(at), 8192)])
                 own = ids[at] & RANK
                 base = seen[own]
                 chance += np.where(own >= model.frequent, base - rest, 0)
                 starts = np.r_[0, np.cumsum(sizes)[:-1]]
                 missing = np.flatnonzero(own == COMMON)
-                rare = rare_tokens([tokens[i] for i in missing.tolist()], np.searchsorted(missing, np.r_[starts, len(own)]))
+                tokens = [distinct[i] for i in which[missing].tolist()]
+                rare = rare_tokens(tokens, np.searchsorted(missing, np.r_[starts, len(own)]))
                 columns = [
                     pa.array(range(row, row + len(batch)), pa.int64()), batch.column("doc_id"), batch.column("held_out"),
-                    pa.array(sizes), pa.array(np.add.reduceat((own < COMMON).astype(np.int64), starts)),
+                    pa.array(sizes, pa.int64()), pa.array(np.add.reduceat((own < COMMON).astype(np.int64), starts)),
                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(chance, starts)),
                     rare,
                 ]

@@ -27,6 +27,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_to_executors(table: DataFrame) -> list[str]:
+    """Have every executor fetch the files of a saved ``table``; ``SparkFiles.get`` finds them by the names returned.
+
+    Tasks that each need the whole table get it this way without a copy in the driver's memory.
+    """
+    paths = table.inputFiles()
+    for path in paths:
+        table.sparkSession.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
+
+
 @contextmanager
 def written_tables() -> Iterator[list[str]]:
     """The folders that :func:`saved` writes meanwhile, for :func:`remove` once nothing reads them any more."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import tempfile
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -289,6 +291,27 @@ def test_language_model_learns_from_rare_words_and_grows_with_the_vocabulary(spa
     assert more_classes > classes and larger > 3 * size
 
 
+def test_language_model_keeps_its_weights_out_of_the_driver(spark):
+    texts = [(i, "left west right east " * 20, "x", None) for i in range(50)]
+    docs = spark.createDataFrame(texts, DOCS)
+    model = lm.Model(lm.keys_of([b"left", b"west"]), np.ones(2), np.zeros(33, np.float32), np.zeros((32, 32), np.float32), 1 << 13)
+    before = len(pickle.dumps(model))
+    lm.train_round(docs, 4050, model, 0.15)
+    assert len(pickle.dumps(model)) < before + 1000 < model.size
+    model.load()
+    assert model.weights.any() and model.member_weights.any()
+    files = model.files
+    lm.train_round(docs.limit(0), 4050, model, 0.15)
+    assert model.files == files  # nothing to learn from leaves the weights as they are
+
+
+def test_language_model_tokens_are_those_of_plain_splitting():
+    texts = ["", " ", None, "One\ttwo  ONE\n", "\x0b\u00c4b\u00a0c\x1cd\x0c", "x"]
+    distinct, which, sizes = lm.tokens_of(pa.array(texts)[1:])
+    plain = [[*(text or "").encode().lower().split(), lm.END] for text in texts[1:]]
+    assert [distinct[i] for i in which] == sum(plain, []) and sizes.tolist() == [len(own) for own in plain]
+
+
 def test_group_sums_add_the_rows_of_each_group():
     sizes = np.array([1, 2, 7, 1, 64, 3])
     rows, at = np.arange(200.0).reshape(-1, 2), np.random.default_rng(1).integers(0, 100, sizes.sum())
